@@ -188,3 +188,171 @@ FULFILLMENT_INGEST_SQL = (
     "shipped_date_utc FROM fulfillments"
 )
 ORDER_INGEST_SQL = f"SELECT {', '.join(ORDERS.fieldNames())} FROM shop_orders"
+
+# -- audits --------------------------------------------------------------------------------
+DUPLICATE_FULFILLMENTS_SQL = (
+    "SELECT order_id, tracking_number, count(*) AS n FROM fulfillments "
+    "GROUP BY order_id, tracking_number HAVING count(*) > 1"
+)
+DUPLICATE_ORDERS_SQL = "SELECT id, count(*) AS n FROM shop_orders GROUP BY id HAVING count(*) > 1"
+ROLLUP_GRAIN_CHECK_SQL = _with(_CLEAN, _JOINED, _ROLLUP) + """SELECT count(*) AS rollup_rows,
+  count(DISTINCT order_id) + max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS distinct_order_ids,
+  count(*) = count(DISTINCT order_id) + max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS one_row_per_order
+FROM rollup"""
+DISTINCT_DC_LISTS_SQL = _with(_CLEAN, _JOINED) + "SELECT DISTINCT dc_list FROM joined ORDER BY dc_list"
+LATEST_FULFILLMENT_UPDATES_SQL = FULFILLMENT_INGEST_SQL + " ORDER BY updated_date_utc DESC NULLS LAST"
+ORDERS_WITHOUT_SHIPMENTS_SQL = _with(_CLEAN) + """SELECT o.id, coalesce(r.n, 0) AS raw_shipment_rows
+FROM (SELECT DISTINCT id FROM shop_orders WHERE id IS NOT NULL) o
+LEFT JOIN (SELECT order_id, count(*) AS n FROM fulfillments GROUP BY order_id) r ON r.order_id = o.id
+WHERE o.id NOT IN (SELECT order_id FROM clean WHERE order_id IS NOT NULL)"""
+ORPHAN_FULFILLMENTS_SQL = _with(_CLEAN) + """SELECT order_id, count(*) AS shipment_rows,
+  min(created_date_utc) AS first_created
+FROM clean WHERE order_id IS NOT NULL
+  AND order_id NOT IN (SELECT id FROM shop_orders WHERE id IS NOT NULL)
+GROUP BY order_id"""
+UNKNOWN_CENTER_IDS_SQL = _with(_CLEAN) + """SELECT distribution_center_id, count(*) AS rows,
+  count(DISTINCT order_id) AS orders FROM clean WHERE dc IS NULL GROUP BY distribution_center_id"""
+SHIPPING_COUNTRY_SPELLINGS_SQL = """SELECT shipping_country, count(*) AS order_rows,
+  lower(shipping_country) NOT IN ('us', 'united states', 'united states of america') AS international
+FROM shop_orders GROUP BY shipping_country"""
+
+
+def _over(name: str, expr: str, width: int) -> str:
+    return f"CASE WHEN length({expr}) > {width} THEN '{name}' END"
+
+
+TRUNCATION_RISK_ORDERS_SQL = _with(_CLEAN, _JOINED) + """, flagged AS (
+  SELECT order_id, list_sort(list_filter([
+    """ + ",\n    ".join([
+    _over("tracking_number_list", "tracking_raw", 250),
+    _over("delivery_status_list", "delivery_status_list", 100),
+    _over("shipping_carrier_list", "shipping_carrier_list", 100),
+    _over("external_fulfillment_status_list", "external_fulfillment_status_list", 100),
+    _over("dc_list", "dc_list", 250),
+]) + """], lambda x: x IS NOT NULL)) AS cut_lists,
+    contains(lower(external_fulfillment_status_list), 'fail')
+      AND NOT contains(lower(substr(external_fulfillment_status_list, 1, 100)), 'fail') AS hides_fail,
+    contains(lower(dc_list), 'soss') AND NOT contains(lower(substr(dc_list, 1, 250)), 'soss') AS hides_soss
+  FROM joined)
+SELECT * FROM flagged WHERE len(cut_lists) > 0"""
+
+INVALID_SHIPPED_DATES_SQL = """SELECT shipped_date_utc, count(*) AS rows FROM fulfillments
+WHERE shipped_date_utc IS NOT NULL AND NOT coalesce(
+  (regexp_full_match(shipped_date_utc, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+     AND try_strptime(shipped_date_utc, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+  OR (regexp_full_match(shipped_date_utc, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z?')
+     AND try_strptime(rtrim(shipped_date_utc, 'Z'), '%Y-%m-%dT%H:%M:%S') IS NOT NULL)
+  OR (regexp_full_match(shipped_date_utc, '\\d{2}/\\d{2}/\\d{4}')
+     AND try_strptime(shipped_date_utc, '%m/%d/%Y') IS NOT NULL), false)
+GROUP BY shipped_date_utc"""
+
+FULFILLMENT_EXACT_DEDUP_SQL = f"SELECT DISTINCT * FROM ({FULFILLMENT_INGEST_SQL})"
+
+FULFILLMENT_VALIDATION_SQL = f"""WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, created_date_utc, updated_date_utc,
+    delivery_status, tracking_number, shipping_carrier, shipping_class, distribution_center_id,
+    external_fulfillment_status, shipped_date_utc) AS copy_no
+  FROM ({FULFILLMENT_INGEST_SQL})),
+reasoned AS (
+  SELECT * EXCLUDE (copy_no), list_sort(list_filter([
+    CASE WHEN order_id IS NULL THEN 'missing_order_id' END,
+    CASE WHEN created_date_utc IS NULL THEN 'missing_created' END,
+    CASE WHEN updated_date_utc < created_date_utc THEN 'updated_before_created' END,
+    CASE WHEN copy_no > 1 THEN 'repeated_row' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM numbered)
+SELECT *, len(reasons) = 0 AS valid FROM reasoned"""
+
+ORDER_VALIDATION_SQL = """WITH counted AS (
+  SELECT id, total_price, shipping_country,
+         CASE WHEN id IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY id) END AS n
+  FROM shop_orders),
+reasoned AS (
+  SELECT id, list_sort(list_filter([
+    CASE WHEN id IS NULL THEN 'missing_id' END,
+    CASE WHEN n > 1 THEN 'repeated_id' END,
+    CASE WHEN total_price < 0 THEN 'negative_total' END,
+    CASE WHEN shipping_country IS NULL OR trim(shipping_country, ' ') = '' THEN 'missing_country' END],
+    lambda x: x IS NOT NULL)) AS reasons
+  FROM counted)
+SELECT id, reasons, len(reasons) = 0 AS valid FROM reasoned"""
+
+# -- changes against the snapshot -----------------------------------------------------------
+_ROLLUP_VIEWS = _with(_CLEAN, _JOINED, _ROLLUP)
+VANISHED_SNAPSHOT_ORDERS_SQL = _ROLLUP_VIEWS + """SELECT order_id, tracking_number_count,
+  external_fulfillment_status_list FROM order_snapshot s
+WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rollup r WHERE r.order_id = s.order_id)"""
+NEW_ORDERS_SINCE_SNAPSHOT_SQL = _ROLLUP_VIEWS + """SELECT * FROM rollup r
+WHERE NOT EXISTS (SELECT 1 FROM order_snapshot s WHERE s.order_id = r.order_id)"""
+TRACKING_COUNT_CHANGES_SQL = _ROLLUP_VIEWS + """SELECT r.order_id, s.tracking_number_count AS count_existing,
+  r.tracking_number_count AS count_now, r.tracking_number_count - s.tracking_number_count AS delta
+FROM rollup r JOIN order_snapshot s ON r.order_id = s.order_id
+WHERE r.tracking_number_count <> s.tracking_number_count"""
+FULFILLMENT_STATUS_CHANGES_SQL = _ROLLUP_VIEWS + """SELECT r.order_id,
+  s.external_fulfillment_status_list AS status_existing,
+  r.external_fulfillment_status_list AS status_now,
+  contains(lower(r.external_fulfillment_status_list), 'fail')
+    AND NOT contains(lower(s.external_fulfillment_status_list), 'fail') AS became_failed
+FROM rollup r JOIN order_snapshot s ON r.order_id = s.order_id
+WHERE r.external_fulfillment_status_list IS DISTINCT FROM s.external_fulfillment_status_list"""
+
+# -- monitoring --------------------------------------------------------------------------------
+CENTER_DAILY_SHIPMENTS_SQL = _with(_CLEAN) + """SELECT CAST(created_date_utc AS DATE) AS day, dc,
+  count(*) AS shipment_rows, count(DISTINCT order_id) AS orders, count(tracking_number) AS tracked
+FROM clean GROUP BY ALL"""
+CARRIER_CENTER_MIX_SQL = _with(_CLEAN) + """, counted AS (
+  SELECT dc, upper(trim(shipping_carrier, ' ')) AS carrier, count(*) AS shipment_rows
+  FROM clean GROUP BY ALL)
+SELECT dc, carrier, shipment_rows, shipment_rows / sum(shipment_rows) OVER (PARTITION BY dc) AS share
+FROM counted"""
+FAILURE_RATE_BY_CENTER_SQL = _with(_CLEAN) + """SELECT dc, count(*) AS shipment_rows,
+  count(*) FILTER (WHERE contains(lower(external_fulfillment_status), 'fail')) AS failed_rows,
+  count(*) FILTER (WHERE contains(lower(external_fulfillment_status), 'fail')) / count(*) AS failure_rate
+FROM clean GROUP BY dc"""
+_LAGS = """lags AS (
+  SELECT c.dc, (epoch_us(c.created_date_utc) - epoch_us(o.ordered_at)) / 3600000000.0 AS lag_hours
+  FROM clean c JOIN (SELECT id, min(created_date_utc) AS ordered_at FROM shop_orders
+                     WHERE id IS NOT NULL AND created_date_utc IS NOT NULL GROUP BY id) o
+    ON c.order_id = o.id
+  WHERE c.tracking_number IS NOT NULL AND c.created_date_utc IS NOT NULL)"""
+SHIP_LAG_BY_CENTER_SQL = _with(_CLEAN, _LAGS) + """, ranked AS (
+  SELECT dc, lag_hours, row_number() OVER (PARTITION BY dc ORDER BY lag_hours) AS pos,
+         count(*) OVER (PARTITION BY dc) AS n FROM lags)
+SELECT dc, any_value(n) AS shipments,
+  max(lag_hours) FILTER (WHERE pos = (n + 1) // 2) AS p50_lag_hours,
+  max(lag_hours) FILTER (WHERE pos = (9 * n + 9) // 10) AS p90_lag_hours
+FROM ranked GROUP BY dc"""
+MULTI_CENTER_ORDERS_SQL = _with(_CLEAN) + """SELECT order_id, list_sort(list(DISTINCT dc)) AS centers,
+  count(*) AS shipment_rows
+FROM clean WHERE order_id IS NOT NULL AND dc IS NOT NULL
+GROUP BY order_id HAVING count(DISTINCT dc) >= 2"""
+HEAVIEST_ORDERS_SQL = _with(_CLEAN) + """SELECT CAST(row_number() OVER (ORDER BY shipment_rows DESC, order_id) AS INTEGER) AS rank,
+  order_id, shipment_rows, tracking_number_count FROM (
+  SELECT order_id, count(*) AS shipment_rows, count(tracking_number) AS tracking_number_count
+  FROM clean WHERE order_id IS NOT NULL GROUP BY order_id)
+ORDER BY shipment_rows DESC, order_id LIMIT 20"""
+SHARED_TRACKING_NUMBERS_SQL = """SELECT tracking_number, count(DISTINCT order_id) AS order_count,
+  list_sort(list(DISTINCT order_id)) AS order_ids
+FROM fulfillments WHERE tracking_number IS NOT NULL AND tracking_number <> '' AND order_id IS NOT NULL
+GROUP BY tracking_number HAVING count(DISTINCT order_id) >= 2"""
+
+# -- alert-set summaries ---------------------------------------------------------------------
+CENTER_UNSHIPPED_BACKLOG_SQL = _with(_RUN_DAY, _CLEAN, _JOINED) + f""", flagged AS (
+  SELECT order_id FROM joined AS cmp, params WHERE order_id IS NOT NULL AND {_UNSHIPPED})
+SELECT dc, count(*) AS pending_rows, count(DISTINCT order_id) AS orders
+FROM clean WHERE order_id IN (SELECT order_id FROM flagged) GROUP BY dc"""
+CUSTOMER_NOTICE_RECIPIENTS_SQL = (
+    "SELECT DISTINCT order_id, buyer_email_address, tracking_number_list, tracking_number_count "
+    f"FROM ({ADDITIONAL_PACKAGES_SQL})"
+)
+_RULE_NAMES = "rules AS (SELECT unnest([" + ", ".join(f"'{n}'" for n in DAILY_RULE_PREDICATES) + "]) AS rule)"
+_WITH_MATCHES = _PIPELINE.rstrip("\n") + ",\n" + _MATCHES + ",\n" + _RULE_NAMES + "\n"
+ALERT_COUNTS_BY_RULE_SQL = _WITH_MATCHES + """SELECT r.rule, count(m.rule) AS matched_rows,
+  count(DISTINCT m.order_id) AS distinct_orders
+FROM rules r LEFT JOIN matches m ON m.rule = r.rule GROUP BY r.rule"""
+ALERT_VALUE_BY_RULE_SQL = _WITH_MATCHES + """SELECT r.rule,
+  CAST(coalesce(sum(m.total_price), 0) AS DECIMAL(20, 2)) AS total_value,
+  count(m.total_price) AS priced_rows
+FROM rules r LEFT JOIN matches m ON m.rule = r.rule GROUP BY r.rule"""
+RULE_OVERLAP_ORDERS_SQL = _WITH_MATCHES + """SELECT order_id, list_sort(list(DISTINCT rule)) AS rules,
+  CAST(count(DISTINCT rule) AS INTEGER) AS rule_count
+FROM matches GROUP BY order_id HAVING count(DISTINCT rule) >= 2"""
