@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.config import Config
 from parcelwatch.operators import rules
+from parcelwatch.operators.audit import distinct_dc_lists
 from parcelwatch.operators.compare import compare_to_snapshot, enrich_with_orders
 from parcelwatch.operators.rollup import rollup_orders
 from parcelwatch.plans.context import JobContext
@@ -97,22 +98,27 @@ def watched_center_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- whole runs -----------------------------------------------------------------------
+def daily_run(ctx: JobContext, save_snapshot: bool = True) -> DataFrame:
+    """The daily job in the run folder of ``ctx``; rerunning it in the same folder resumes
+    from the latest complete snapshot and republishes every rule table."""
+    return run_alerts(ctx.clean, ctx.clean_orders, ctx.snapshot_store(), ctx.tables,
+                      ctx.scratch, ctx.cfg, save_snapshot=save_snapshot)
+
+
 def fulfillment_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job: six published rule tables, then the next snapshot version."""
-    ctx = JobContext(spark, data_dir, job="fulfillment_alert_run")
-    return run_alerts(ctx.clean, ctx.clean_orders, ctx.snapshot_store(), ctx.tables,
-                      ctx.scratch, ctx.cfg)
+    return daily_run(JobContext(spark, data_dir, job="fulfillment_alert_run"))
 
 
 def alert_preview_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job without saving a snapshot, so reruns repeat the same alerts."""
-    ctx = JobContext(spark, data_dir, job="alert_preview_run")
-    return run_alerts(ctx.clean, ctx.clean_orders, ctx.snapshot_store(), ctx.tables,
-                      ctx.scratch, ctx.cfg, save_snapshot=False)
+    return daily_run(JobContext(spark, data_dir, job="alert_preview_run"), save_snapshot=False)
 
 
 def shipment_only_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier job: collapsed roll-up, no order data, three rules, then the snapshot."""
     ctx = JobContext(spark, data_dir, job="shipment_only_alert_run")
-    return run_alerts(ctx.clean, None, ctx.snapshot_store(), ctx.tables, ctx.scratch, ctx.cfg,
-                      rule_set=rules.SHIPMENT_ONLY_RULES, collapse=True)
+    matches = run_alerts(ctx.clean, None, ctx.snapshot_store(), ctx.tables, ctx.scratch, ctx.cfg,
+                         rule_set=rules.SHIPMENT_ONLY_RULES, collapse=True)
+    ctx.tables.publish("distinct_dc_lists", distinct_dc_lists(ctx.scratch.read("current_rollup")))
+    return matches

@@ -356,3 +356,56 @@ FROM rules r LEFT JOIN matches m ON m.rule = r.rule GROUP BY r.rule"""
 RULE_OVERLAP_ORDERS_SQL = _WITH_MATCHES + """SELECT order_id, list_sort(list(DISTINCT rule)) AS rules,
   CAST(count(DISTINCT rule) AS INTEGER) AS rule_count
 FROM matches GROUP BY order_id HAVING count(DISTINCT rule) >= 2"""
+
+# -- snapshot lifecycle and whole runs ---------------------------------------------------
+SNAPSHOT_BOOTSTRAP_SQL = ORDER_ROLLUP_SQL
+SNAPSHOT_COMMIT_SQL = ORDER_ROLLUP_SQL
+LATEST_SNAPSHOT_SQL = (
+    "SELECT order_id, tracking_number_count, tracking_number_list, "
+    "external_fulfillment_status_list FROM order_snapshot"
+)
+
+_COLLAPSED = """collapsed AS (
+  SELECT order_id, created_date_utc_min, tracking_number_count, external_fulfillment_status_list
+  FROM joined)"""
+_SHIPMENT_ONLY_CMP = """cmp AS (
+  SELECT c.*, s.tracking_number_count AS tracking_number_count_existing,
+         s.external_fulfillment_status_list AS external_fulfillment_status_list_existing
+  FROM collapsed c LEFT JOIN order_snapshot s ON c.order_id = s.order_id)"""
+SHIPMENT_ONLY_ALERT_RUN_SQL = _with(_RUN_DAY, _CLEAN, _JOINED, _COLLAPSED, _SHIPMENT_ONLY_CMP) + (
+    f"SELECT DISTINCT rule, order_id FROM (\n"
+    f"  SELECT 'multitracks' AS rule, order_id FROM cmp, params WHERE {_MULTITRACKS}\n"
+    f"  UNION ALL SELECT 'unshipped_warning', order_id FROM cmp, params WHERE {_UNSHIPPED}\n"
+    f"  UNION ALL SELECT 'fail_warning', order_id FROM cmp, params WHERE {_NEWLY_FAILED})"
+)
+
+# -- rules replayed over run days (brute force: one roll-up per day) --------------------------
+UNSHIPPED_WEEK_CALENDAR_SQL = _with(_RUN_DAY, _CLEAN) + """, days AS (
+  SELECT CAST(unnest(generate_series(as_of - 6, as_of, INTERVAL 1 DAY)) AS DATE) AS as_of FROM params),
+activity AS (
+  SELECT order_id, CAST(min(created_date_utc) AS DATE) AS created_date_utc_min,
+         count(tracking_number) AS tracking_number_count FROM clean GROUP BY order_id)
+SELECT DISTINCT d.as_of, a.order_id FROM days d, activity a
+WHERE a.tracking_number_count = 0 AND a.created_date_utc_min >= d.as_of - 30
+  AND a.created_date_utc_min <= d.as_of - (2 + CASE isodow(d.as_of) WHEN 1 THEN 2 WHEN 2 THEN 3
+      WHEN 3 THEN 0 WHEN 4 THEN 0 WHEN 5 THEN 0 END)"""
+
+ALERT_BACKFILL_REPLAY_SQL = _with(_RUN_DAY, _CLEAN) + """, days AS (
+  SELECT CAST(unnest(generate_series(as_of - 29, as_of, INTERVAL 1 DAY)) AS DATE) AS as_of FROM params),
+state AS (
+  SELECT d.as_of, c.order_id, count(c.tracking_number) AS n,
+         CAST(min(c.created_date_utc) AS DATE) AS first_day,
+         bool_or(coalesce(contains(lower(c.external_fulfillment_status), 'fail'), false)) AS failed
+  FROM (SELECT as_of FROM days UNION SELECT min(as_of) - 1 FROM days) d
+  JOIN clean c ON c.updated_date_utc < CAST(d.as_of AS TIMESTAMP) AND c.order_id IS NOT NULL
+  GROUP BY d.as_of, c.order_id)
+SELECT DISTINCT * FROM (
+  SELECT cur.as_of, 'multitracks' AS rule, cur.order_id
+  FROM days JOIN state cur ON cur.as_of = days.as_of
+  JOIN state prev ON prev.order_id = cur.order_id AND prev.as_of = cur.as_of - 1
+  WHERE prev.n >= 1 AND cur.n > prev.n AND cur.first_day >= cur.as_of - 30
+  UNION ALL
+  SELECT cur.as_of, 'fail_warning', cur.order_id
+  FROM days JOIN state cur ON cur.as_of = days.as_of
+  JOIN state prev ON prev.order_id = cur.order_id AND prev.as_of = cur.as_of - 1
+  WHERE cur.failed AND NOT prev.failed AND cur.first_day >= cur.as_of - 2)"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from parcelwatch.plans import alerts, reference_sql, views
+from parcelwatch.plans import alerts, history, reference_sql, state, views
 from tests.compare import assert_same_bag, duck_rows, spark_rows
 from tests.conftest import duck
 
@@ -27,6 +27,12 @@ CASES = {
     "watched_center_orders": (alerts.watched_center_orders, reference_sql.WATCHED_CENTER_ORDERS_SQL),
     "fulfillment_alert_run": (alerts.fulfillment_alert_run, reference_sql.FULFILLMENT_ALERT_RUN_SQL),
     "alert_preview_run": (alerts.alert_preview_run, reference_sql.FULFILLMENT_ALERT_RUN_SQL),
+    "shipment_only_alert_run": (alerts.shipment_only_alert_run, reference_sql.SHIPMENT_ONLY_ALERT_RUN_SQL),
+    "snapshot_bootstrap": (state.snapshot_bootstrap, reference_sql.SNAPSHOT_BOOTSTRAP_SQL),
+    "snapshot_commit": (state.snapshot_commit, reference_sql.SNAPSHOT_COMMIT_SQL),
+    "latest_snapshot": (state.latest_snapshot, reference_sql.LATEST_SNAPSHOT_SQL),
+    "unshipped_week_calendar": (history.unshipped_week_calendar, reference_sql.UNSHIPPED_WEEK_CALENDAR_SQL),
+    "alert_backfill_replay": (history.alert_backfill_replay, reference_sql.ALERT_BACKFILL_REPLAY_SQL),
 }
 
 
