@@ -409,3 +409,16 @@ SELECT DISTINCT * FROM (
   FROM days JOIN state cur ON cur.as_of = days.as_of
   JOIN state prev ON prev.order_id = cur.order_id AND prev.as_of = cur.as_of - 1
   WHERE cur.failed AND NOT prev.failed AND cur.first_day >= cur.as_of - 2)"""
+
+# -- streaming jobs (their final tables) --------------------------------------------------------
+STREAM_ORDER_ROLLUP_SQL = ORDER_ROLLUP_SQL
+STREAM_DEDUP_FULFILLMENTS_SQL = FULFILLMENT_EXACT_DEDUP_SQL
+STREAM_FIRST_FAILURE_SQL = _with(_CLEAN) + """SELECT order_id, min(created_date_utc) AS first_fail_created,
+  count(*) AS fail_rows FROM clean
+WHERE order_id IS NOT NULL AND contains(lower(external_fulfillment_status), 'fail') GROUP BY order_id"""
+STREAM_HOURLY_CARRIER_COUNTS_SQL = """SELECT date_trunc('hour', created_date_utc) AS window_start,
+  shipping_carrier, count(*) AS shipments FROM fulfillments
+WHERE created_date_utc IS NOT NULL GROUP BY ALL"""
+STREAM_WATCHED_CENTER_ALERTS_SQL = _with(_CLEAN) + """SELECT order_id,
+  min(created_date_utc) AS first_seen_created FROM clean
+WHERE order_id IS NOT NULL AND dc = 'SOSS inFlow' GROUP BY order_id"""

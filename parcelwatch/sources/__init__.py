@@ -2,12 +2,13 @@
 
 from parcelwatch.sources.feeds import conform, read_fulfillments, read_orders, read_snapshot_file
 from parcelwatch.sources.sinks import TableSink
-from parcelwatch.sources.snapshots import SnapshotExistsError, SnapshotStore
+from parcelwatch.sources.snapshots import SnapshotExistsError, SnapshotStore, VersionedTable
 
 __all__ = [
     "SnapshotExistsError",
     "SnapshotStore",
     "TableSink",
+    "VersionedTable",
     "conform",
     "read_fulfillments",
     "read_orders",

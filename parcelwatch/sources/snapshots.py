@@ -1,9 +1,9 @@
-"""Versioned per-order snapshot shared between runs.
+"""Versioned tables: each save writes a new version folder and then a commit record.
 
-Each save writes a new version folder and only then appends a commit record, so a
-reader never sees a half-written version and a run never overwrites the version it
-reads. An optional seed table stands for version 0, for example a snapshot saved by an
-older job.
+A reader only sees committed versions, so a half-written version is never read and a
+job never overwrites the version it reads. Saving a version that is already committed
+is refused, which makes a replayed save (for example a repeated streaming micro-batch)
+detectable. An optional seed table stands for version 0.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from parcelwatch import schemas
@@ -27,16 +26,16 @@ _COMMITS = StructType(
 
 
 class SnapshotExistsError(RuntimeError):
-    """Raised when a first snapshot is requested but a version already exists."""
+    """Raised when a version that is already committed would be written again."""
 
 
-class SnapshotStore:
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, seed: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
         self.seed = seed
 
-    # -- layout -----------------------------------------------------------------
     def version_path(self, version: int) -> str:
         if version == 0 and self.seed is not None:
             return self.seed
@@ -46,7 +45,6 @@ class SnapshotStore:
     def _commit_path(self) -> str:
         return f"{self.root}/_commits"
 
-    # -- reading ----------------------------------------------------------------
     def committed_versions(self) -> list[int]:
         """Complete versions, ascending; the seed counts as version 0."""
         versions = [0] if self.seed is not None else []
@@ -57,28 +55,23 @@ class SnapshotStore:
         rows = log.select("version").distinct().orderBy("version").collect()
         return versions + [r.version for r in rows]
 
+    def is_committed(self, version: int) -> bool:
+        return version in self.committed_versions()
+
     def latest_version(self) -> int | None:
         versions = self.committed_versions()
         return versions[-1] if versions else None
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The eight roll-up columns of ``version`` (default: the latest complete one).
-
-        With no complete version this is an empty table of the same shape.
-        """
+        """Rows of ``version`` (default: the latest committed), or an empty table."""
         if version is None:
             version = self.latest_version()
         if version is None:
-            return self.spark.createDataFrame([], schemas.ROLLUP)
-        return conform(self.spark.read.parquet(self.version_path(version)), schemas.ROLLUP)
-
-    def read_for_comparison(self, version: int | None = None) -> DataFrame:
-        """The key and the three saved values that the comparison reads."""
-        return self.read(version).select(*schemas.SNAPSHOT_READ.fieldNames())
+            return self.spark.createDataFrame([], self.schema)
+        return conform(self.spark.read.parquet(self.version_path(version)), self.schema)
 
-    # -- writing ----------------------------------------------------------------
-    def save(self, rollup: DataFrame, version: int | None = None) -> int:
-        """Write ``rollup`` as the next version and mark it complete; return its number.
+    def save(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as ``version`` (default: next after the latest) and commit it.
 
         A folder left by an interrupted save of the same version is replaced: it was never
         committed, so nobody reads it.
@@ -86,25 +79,28 @@ class SnapshotStore:
         if version is None:
             latest = self.latest_version()
             version = 1 if latest is None else latest + 1
-        if version in self.committed_versions():
-            raise SnapshotExistsError(f"snapshot version {version} is already committed")
-        (
-            rollup.select(*schemas.ROLLUP.fieldNames())
-            .write.mode("overwrite")
-            .parquet(self.version_path(version))
-        )
+        if self.is_committed(version):
+            raise SnapshotExistsError(f"version {version} of {self.root} is already committed")
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.version_path(version))
         record = self.spark.createDataFrame(
             [(version, dt.datetime.now(dt.UTC).replace(tzinfo=None))], _COMMITS
         )
         record.coalesce(1).write.mode("append").parquet(self._commit_path)
         return version
 
+
+class SnapshotStore(VersionedTable):
+    """The per-order snapshot shared between runs of the alert job."""
+
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+        super().__init__(spark, root, schemas.ROLLUP, seed)
+
+    def read_for_comparison(self, version: int | None = None) -> DataFrame:
+        """The key and the three saved values that the comparison reads."""
+        return self.read(version).select(*schemas.SNAPSHOT_READ.fieldNames())
+
     def bootstrap(self, rollup: DataFrame) -> int:
         """Save the first version; refuse if any version exists."""
         if self.committed_versions():
             raise SnapshotExistsError("a snapshot version already exists; bootstrap refused")
         return self.save(rollup, version=1)
-
-
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema).select(*[F.col(n) for n in schema.fieldNames()])
