@@ -422,3 +422,18 @@ WHERE created_date_utc IS NOT NULL GROUP BY ALL"""
 STREAM_WATCHED_CENTER_ALERTS_SQL = _with(_CLEAN) + """SELECT order_id,
   min(created_date_utc) AS first_seen_created FROM clean
 WHERE order_id IS NOT NULL AND dc = 'SOSS inFlow' GROUP BY order_id"""
+
+TRACKING_LINK_CLUSTERS_SQL = """WITH RECURSIVE pairs AS (
+  SELECT DISTINCT tracking_number, order_id FROM fulfillments
+  WHERE order_id IS NOT NULL AND tracking_number IS NOT NULL AND tracking_number <> ''),
+shared AS (
+  SELECT * FROM pairs WHERE tracking_number IN (
+    SELECT tracking_number FROM pairs GROUP BY tracking_number HAVING count(*) >= 2)),
+links AS (
+  SELECT DISTINCT a.order_id AS src, b.order_id AS dst FROM shared a JOIN shared b USING (tracking_number)),
+reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src)
+SELECT src AS order_id, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size
+FROM reach GROUP BY src"""

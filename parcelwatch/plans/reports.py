@@ -213,3 +213,14 @@ def alert_value_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order value behind each alert set."""
     ctx = _ctx(spark, data_dir, "alert_value_by_rule")
     return rule_reports.alert_value(alerts.comparison(ctx), ctx.cfg)
+
+
+def tracking_link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders connected through shared tracking numbers, with their group's smallest id and size."""
+    from parcelwatch.operators.graph import connected_orders, shared_number_links
+
+    ctx = _ctx(spark, data_dir, "tracking_link_clusters")
+    return connected_orders(
+        shared_number_links(ctx.fulfillments),
+        lambda df, round_no: ctx.scratch.publish(f"labels_round_{round_no}", df),
+    )

@@ -38,6 +38,7 @@ CASES = {
     "alert_counts_by_rule": (reports.alert_counts_by_rule, sql.ALERT_COUNTS_BY_RULE_SQL),
     "rule_overlap_orders": (reports.rule_overlap_orders, sql.RULE_OVERLAP_ORDERS_SQL),
     "alert_value_by_rule": (reports.alert_value_by_rule, sql.ALERT_VALUE_BY_RULE_SQL),
+    "tracking_link_clusters": (reports.tracking_link_clusters, sql.TRACKING_LINK_CLUSTERS_SQL),
 }
 
 ORDERED = {"distinct_dc_lists", "heaviest_orders"}
