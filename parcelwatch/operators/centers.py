@@ -21,12 +21,22 @@ def daily_shipments(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_orders(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct orders per (creation day, center)."""
+# log2 of the HLL sketch size: about 0.8% relative standard error on large groups, while
+# small groups stay in the sketch's exact list mode.
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(c: Column | str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Mergeable HLL sketch estimate of the distinct non-NULL values of ``c``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_daily_orders(clean: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Sketch estimate of distinct orders per (creation day, center)."""
     return (
         clean.where(F.col("order_id").isNotNull())
         .groupBy(F.to_date("created_date_utc").alias("day"), "dc")
-        .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("orders_estimate"))
+        .agg(distinct_estimate("order_id", lg_k).alias("orders_estimate"))
     )
 
 
@@ -94,14 +104,20 @@ def approx_ship_lag_percentiles(clean: DataFrame, orders: DataFrame, accuracy: i
     )
 
 
-def approx_distinct_tracking(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and an HyperLogLog++ estimate of distinct tracking numbers per carrier."""
+def approx_distinct_tracking(raw: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Rows and a sketch estimate of distinct tracking numbers per carrier."""
     return raw.groupBy("shipping_carrier").agg(
         F.count(F.lit(1)).alias("shipment_rows"),
-        F.approx_count_distinct("tracking_number", rsd).cast("double").alias("distinct_tracking_estimate"),
+        F.coalesce(distinct_estimate(_sketch_text("tracking_number"), lg_k), F.lit(0.0))
+        .alias("distinct_tracking_estimate"),
     )
 
 
+def _sketch_text(c: str) -> Column:
+    """The text with a fixed one-character prefix: the sketch ignores '', which is a value here."""
+    return F.concat(F.lit("#"), F.col(c))
+
+
 def multi_center_orders(clean: DataFrame) -> DataFrame:
     """Orders whose clean rows come from two or more distinct center names."""
     per_center = (

@@ -224,3 +224,19 @@ def tracking_link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         shared_number_links(ctx.fulfillments),
         lambda df, round_no: ctx.scratch.publish(f"labels_round_{round_no}", df),
     )
+
+
+def failure_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned chance of a failed fulfilment for recent orders without a failure yet."""
+    from parcelwatch.operators.scoring import failure_risk
+
+    ctx = _ctx(spark, data_dir, "failure_risk_scoring")
+    return failure_risk(ctx.clean, ctx.orders, ctx.cfg)
+
+
+def unshipped_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned chance that a recent untracked order is still untracked after its grace."""
+    from parcelwatch.operators.scoring import unshipped_risk
+
+    ctx = _ctx(spark, data_dir, "unshipped_risk_scoring")
+    return unshipped_risk(ctx.clean, ctx.orders, ctx.cfg)
