@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,22 +31,39 @@ def run_alerts(
 ) -> DataFrame:
     """Run the whole job and return one row per distinct (rule, order_id) match.
 
-    Steps: roll the clean shipments up (written once to ``scratch`` so that the alerts and
-    the next snapshot come from one view of the input), attach order data unless
+    Steps: roll the clean shipments up (written once, as the uncommitted next snapshot
+    version or to ``scratch``, so that the alerts and the next snapshot come from one view
+    of the input), attach order data unless
     ``orders`` is None, compare with the latest complete snapshot, publish one table per
-    rule, and only then save the roll-up as the next snapshot version. A stop before the
+    rule (as concurrent jobs), and only then commit the next snapshot version. A stop before the
     save leaves the old snapshot in place, so a retry repeats alerts instead of losing
     them.
     """
-    current = scratch.publish("current_rollup", rollup_orders(clean, collapse=collapse))
+    rollup = rollup_orders(clean, collapse=collapse)
+    if save_snapshot:
+        # The roll-up is written straight into the next snapshot version, committed last.
+        version = store.next_version()
+        current = store.stage(rollup, version)
+    else:
+        current = scratch.publish("current_rollup", rollup)
     base = current if orders is None else enrich_with_orders(current, orders)
-    comparison = scratch.publish("comparison", compare_to_snapshot(base, store.read_for_comparison()))
-    matches = []
-    for name, condition in rule_set.items():
-        published = tables.publish(rules.OUTPUT_TABLE_PREFIX + name, comparison.where(condition(cfg)))
-        matches.append(published.select(F.lit(name).alias("rule"), "order_id"))
+    # The comparison is reused by every rule. Its lineage is short (the written roll-up and
+    # immutable inputs), so a cached copy that loses blocks is rebuilt identically.
+    comparison = compare_to_snapshot(base, store.read_for_comparison()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        comparison.count()
+        published = tables.publish_all(
+            {rules.OUTPUT_TABLE_PREFIX + name: comparison.where(condition(cfg))
+             for name, condition in rule_set.items()}
+        )
+    finally:
+        comparison.unpersist()
+    matches = [
+        published[rules.OUTPUT_TABLE_PREFIX + name].select(F.lit(name).alias("rule"), "order_id")
+        for name in rule_set
+    ]
     if save_snapshot:
-        store.save(current)
+        store.commit(version)
     return reduce(DataFrame.unionByName, matches).distinct()
 
 
@@ -120,5 +138,6 @@ def shipment_only_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir, job="shipment_only_alert_run")
     matches = run_alerts(ctx.clean, None, ctx.snapshot_store(), ctx.tables, ctx.scratch, ctx.cfg,
                          rule_set=rules.SHIPMENT_ONLY_RULES, collapse=True)
-    ctx.tables.publish("distinct_dc_lists", distinct_dc_lists(ctx.scratch.read("current_rollup")))
+    store = ctx.snapshot_store()
+    ctx.tables.publish("distinct_dc_lists", distinct_dc_lists(store.read(store.latest_version())))
     return matches

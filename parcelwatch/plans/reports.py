@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelwatch.operators import audit, centers, changes, rule_reports, rules
 from parcelwatch.operators.rollup import rollup_orders
@@ -83,19 +85,35 @@ def fulfillment_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def fulfillment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw shipment row with its reasons; valid rows and quarantined rows are published."""
     ctx = _ctx(spark, data_dir, "fulfillment_validation")
-    checked = ctx.scratch.publish("checked_fulfillments", audit.validate_fulfillments(ctx.fulfillments))
-    ctx.tables.publish("validated_fulfillments", checked.where("valid").drop("reasons", "valid"))
-    ctx.tables.publish("quarantined_fulfillments", checked.where("NOT valid").drop("valid"))
-    return checked
+    valid, quarantined = _split_by_validity(ctx, "fulfillments", audit.validate_fulfillments(ctx.fulfillments))
+    return valid.select("*", F.array().cast("array<string>").alias("reasons"), F.lit(True).alias("valid")) \
+        .unionByName(quarantined.withColumn("valid", F.lit(False)))
 
 
 def order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order row's id, reasons and verdict; valid and doubtful rows are published."""
     ctx = _ctx(spark, data_dir, "order_validation")
-    checked = ctx.scratch.publish("checked_orders", audit.validate_orders(ctx.orders))
-    ctx.tables.publish("validated_orders", checked.where("valid").drop("reasons", "valid"))
-    ctx.tables.publish("quarantined_orders", checked.where("NOT valid").drop("valid"))
-    return checked.select("id", "reasons", "valid")
+    valid, quarantined = _split_by_validity(ctx, "orders", audit.validate_orders(ctx.orders))
+    return valid.select("id", F.array().cast("array<string>").alias("reasons"), F.lit(True).alias("valid")) \
+        .unionByName(quarantined.select("id", "reasons", F.lit(False).alias("valid")))
+
+
+def _split_by_validity(ctx: JobContext, name: str, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Publish the valid rows and the quarantined rows (with reasons); return both read back.
+
+    The checked rows are computed once and cached while the two tables are written; a lost
+    block is recomputed from the immutable input.
+    """
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.count()
+        out = ctx.tables.publish_all({
+            f"validated_{name}": checked.where("valid").drop("reasons", "valid"),
+            f"quarantined_{name}": checked.where("NOT valid").drop("valid"),
+        })
+    finally:
+        checked.unpersist()
+    return out[f"validated_{name}"], out[f"quarantined_{name}"]
 
 
 # -- changes against the snapshot --------------------------------------------------------

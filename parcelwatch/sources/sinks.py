@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,3 +28,12 @@ class TableSink:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+    def publish_all(self, tables: Mapping[str, DataFrame], parallelism: int = 8) -> dict[str, DataFrame]:
+        """Publish several tables as concurrent Spark jobs; return them read back.
+
+        Returns only when every table is written, so a later step can rely on all of them.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+            futures = {name: pool.submit(self.publish, name, df) for name, df in tables.items()}
+            return {name: future.result() for name, future in futures.items()}

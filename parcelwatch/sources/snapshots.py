@@ -70,22 +70,34 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return conform(self.spark.read.parquet(self.version_path(version)), self.schema)
 
-    def save(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as ``version`` (default: next after the latest) and commit it.
+    def next_version(self) -> int:
+        latest = self.latest_version()
+        return 1 if latest is None else latest + 1
+
+    def stage(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as ``version`` without committing it; return it read back.
 
-        A folder left by an interrupted save of the same version is replaced: it was never
-        committed, so nobody reads it.
+        Readers keep seeing the previous version until ``commit``. A folder left by an
+        interrupted attempt at the same version is replaced: it was never committed.
         """
-        if version is None:
-            latest = self.latest_version()
-            version = 1 if latest is None else latest + 1
         if self.is_committed(version):
             raise SnapshotExistsError(f"version {version} of {self.root} is already committed")
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.version_path(version))
+        return conform(self.spark.read.parquet(self.version_path(version)), self.schema)
+
+    def commit(self, version: int) -> None:
+        """Mark a staged version complete by appending its commit record."""
         record = self.spark.createDataFrame(
             [(version, dt.datetime.now(dt.UTC).replace(tzinfo=None))], _COMMITS
         )
         record.coalesce(1).write.mode("append").parquet(self._commit_path)
+
+    def save(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as ``version`` (default: next after the latest) and commit it."""
+        if version is None:
+            version = self.next_version()
+        self.stage(df, version)
+        self.commit(version)
         return version
 
 
