@@ -27,7 +27,12 @@ SNAPSHOT_FILE = "order_snapshot.parquet"
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for job state: ``spark.checkpoint.dir`` if set."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:  # a session without a local SparkContext (Spark Connect)
+            folder = None
     if not folder:
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
