@@ -125,26 +125,48 @@ def orphan_fulfillments(clean: DataFrame, orders: DataFrame) -> DataFrame:
 
 def truncation_risk(clean: DataFrame, widths: dict[str, int], failure_marker: str,
                     watched_marker: str) -> DataFrame:
-    """Orders whose full lists exceed the legacy widths, and whether a cut hides a marker."""
-    fields = [source for _, source in schemas.LIST_SOURCES]
-    lists = ordered_lists(clean, fields)
-    name_of = dict((source, name) for name, source in schemas.LIST_SOURCES)
-    over = [(name_of[f], F.char_length(f) > F.lit(widths[name_of[f]])) for f in fields]
-    efs, dc = F.col("external_fulfillment_status"), F.col("dc")
-    efs_width = widths["external_fulfillment_status_list"]
-    dc_width = widths["dc_list"]
-    return (
-        lists.select("order_id", _reasons(*over).alias("cut_lists"), efs, dc)
+    """Orders whose full lists exceed the legacy widths, and whether a cut hides a marker.
+
+    A joined list's length is the sum of its values' lengths plus the separators, so the
+    lengths come from one combinable aggregation. Ordered lists are built only for orders
+    whose cut could hide a failure or the watched center, since only a list's prefix needs
+    the row order.
+    """
+    name_of = {source: name for name, source in schemas.LIST_SOURCES}
+    fields = list(name_of)
+    efs, dc = "external_fulfillment_status", "dc"
+    stats = clean.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(F.char_length(F.coalesce(F.col(f), F.lit("")))).alias(f"_len_{f}") for f in fields],
+        F.max(F.coalesce(F.lower(efs).contains(failure_marker), F.lit(False))).alias("_any_fail"),
+        F.max(F.coalesce(F.lower(dc).contains(watched_marker), F.lit(False))).alias("_any_watched"),
+    )
+    over = {f: (F.col(f"_len_{f}") + F.col("_rows") - 1) > F.lit(widths[name_of[f]]) for f in fields}
+    flagged = (
+        stats.select("*", _reasons(*[(name_of[f], over[f]) for f in fields]).alias("cut_lists"))
         .where(F.size("cut_lists") > 0)
         .select(
-            "order_id",
-            "cut_lists",
-            (F.lower(efs).contains(failure_marker)
-             & ~F.lower(F.substring(efs, 1, efs_width)).contains(failure_marker)).alias("hides_fail"),
-            (F.lower(dc).contains(watched_marker)
-             & ~F.lower(F.substring(dc, 1, dc_width)).contains(watched_marker)).alias("hides_soss"),
+            "order_id", "cut_lists",
+            (over[efs] & F.col("_any_fail")).alias("_fail_at_risk"),
+            (over[dc] & F.col("_any_watched")).alias("_watched_at_risk"),
         )
     )
+    at_risk = flagged.where(F.col("_fail_at_risk") | F.col("_watched_at_risk")).select(
+        F.col("order_id").alias("_key")
+    )
+    rows = clean.join(at_risk, clean["order_id"].eqNullSafe(at_risk["_key"]), "left_semi")
+    prefixes = ordered_lists(rows, [efs, dc]).select(
+        F.col("order_id").alias("_key"),
+        F.lower(F.substring(efs, 1, widths[name_of[efs]])).contains(failure_marker).alias("_fail_shown"),
+        F.lower(F.substring(dc, 1, widths[name_of[dc]])).contains(watched_marker).alias("_watched_shown"),
+    )
+    joined = flagged.join(prefixes, flagged["order_id"].eqNullSafe(prefixes["_key"]), "left")
+    return joined.select(
+        "order_id",
+        "cut_lists",
+        (F.col("_fail_at_risk") & ~F.coalesce(F.col("_fail_shown"), F.lit(True))).alias("hides_fail"),
+        (F.col("_watched_at_risk") & ~F.coalesce(F.col("_watched_shown"), F.lit(True))).alias("hides_soss"),
+    )
 
 
 def validate_fulfillments(raw: DataFrame) -> DataFrame:
