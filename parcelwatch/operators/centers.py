@@ -160,3 +160,30 @@ def shared_tracking_numbers(raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("order_count"), F.sort_array(F.collect_list("order_id")).alias("order_ids"))
         .where(F.col("order_count") >= 2)
     )
+
+
+def late_records(clean: DataFrame, orders: DataFrame, min_days: int) -> DataFrame:
+    """Clean shipment rows created ``min_days`` days or more after their order time.
+
+    The order time is the earliest non-NULL order creation time of the id. Such rows can
+    fall outside the rules' lookback window although they are new.
+    """
+    times = order_times(orders)
+    rows = clean.where(F.col("created_date_utc").isNotNull())
+    joined = rows.join(times, rows["order_id"] == times["_order_key"])
+    days = F.timestamp_diff("MICROSECOND", F.col("_ordered_at"), F.col("created_date_utc")) / F.lit(86_400_000_000.0)
+    return joined.where(days >= min_days).select(
+        "order_id",
+        F.col("_ordered_at").alias("ordered_at"),
+        "created_date_utc",
+        days.alias("days_after_order"),
+        "dc",
+        "tracking_number",
+    )
+
+
+def carrier_spellings(raw: DataFrame) -> DataFrame:
+    """Every stored carrier text with its row count and its normalized name."""
+    return raw.groupBy("shipping_carrier").agg(F.count(F.lit(1)).alias("shipment_rows")).withColumn(
+        "carrier", normalized_carrier("shipping_carrier")
+    )

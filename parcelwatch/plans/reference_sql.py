@@ -437,3 +437,15 @@ reach(src, dst) AS (
   SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src)
 SELECT src AS order_id, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size
 FROM reach GROUP BY src"""
+
+LATE_SHIPMENT_RECORDS_SQL = _with(_CLEAN) + """, times AS (
+  SELECT id, min(created_date_utc) AS ordered_at FROM shop_orders
+  WHERE id IS NOT NULL AND created_date_utc IS NOT NULL GROUP BY id),
+late AS (
+  SELECT c.order_id, t.ordered_at, c.created_date_utc,
+         (epoch_us(c.created_date_utc) - epoch_us(t.ordered_at)) / 86400000000.0 AS days_after_order,
+         c.dc, c.tracking_number
+  FROM clean c JOIN times t ON c.order_id = t.id WHERE c.created_date_utc IS NOT NULL)
+SELECT * FROM late WHERE days_after_order >= 20"""
+CARRIER_NAME_SPELLINGS_SQL = """SELECT shipping_carrier, count(*) AS shipment_rows,
+  upper(trim(shipping_carrier, ' ')) AS carrier FROM fulfillments GROUP BY shipping_carrier"""

@@ -258,3 +258,17 @@ def unshipped_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ctx = _ctx(spark, data_dir, "unshipped_risk_scoring")
     return unshipped_risk(ctx.clean, ctx.orders, ctx.cfg)
+
+
+LATE_RECORD_DAYS = 20
+
+
+def late_shipment_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean shipment rows created 20 days or more after their order."""
+    ctx = _ctx(spark, data_dir, "late_shipment_records")
+    return centers.late_records(ctx.clean, ctx.orders, LATE_RECORD_DAYS)
+
+
+def carrier_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored carrier spellings with row counts and the normalized carrier name."""
+    return centers.carrier_spellings(_ctx(spark, data_dir, "carrier_name_spellings").fulfillments)

@@ -39,6 +39,8 @@ CASES = {
     "rule_overlap_orders": (reports.rule_overlap_orders, sql.RULE_OVERLAP_ORDERS_SQL),
     "alert_value_by_rule": (reports.alert_value_by_rule, sql.ALERT_VALUE_BY_RULE_SQL),
     "tracking_link_clusters": (reports.tracking_link_clusters, sql.TRACKING_LINK_CLUSTERS_SQL),
+    "late_shipment_records": (reports.late_shipment_records, sql.LATE_SHIPMENT_RECORDS_SQL),
+    "carrier_name_spellings": (reports.carrier_name_spellings, sql.CARRIER_NAME_SPELLINGS_SQL),
 }
 
 ORDERED = {"distinct_dc_lists", "heaviest_orders"}
