@@ -190,21 +190,22 @@ def validate_fulfillments(raw: DataFrame) -> DataFrame:
 def validate_orders(orders: DataFrame) -> DataFrame:
     """Every raw order row with its sorted ``reasons`` and ``valid``.
 
-    Rows with a NULL id skip the repeat check, so they never meet in one join partition.
+    Only the ids held by more than one row are joined back. That side is usually small,
+    so adaptive execution can broadcast it after measuring it and the wide order rows are
+    not shuffled; when it is large the join stays a sort-merge join. Rows with a NULL id
+    never match, so they do not meet in one join partition.
     """
-    counts = (
+    repeated = (
         orders.where(F.col("id").isNotNull())
         .groupBy(F.col("id").alias("_key"))
         .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .select("_key", F.lit(True).alias("_repeated"))
     )
-    keyed = orders.where(F.col("id").isNotNull()).join(counts, F.col("id") == F.col("_key"), "left")
-    unkeyed = orders.where(F.col("id").isNull()).select(
-        "*", F.lit(None).cast("bigint").alias("_key"), F.lit(1).cast("bigint").alias("_rows")
-    )
-    rows = keyed.unionByName(unkeyed)
+    rows = orders.join(repeated, orders["id"] == repeated["_key"], "left")
     reasons = _reasons(
         ("missing_id", F.col("id").isNull()),
-        ("repeated_id", F.col("_rows") > 1),
+        ("repeated_id", F.coalesce(F.col("_repeated"), F.lit(False))),
         ("negative_total", F.col("total_price") < 0),
         ("missing_country",
          F.col("shipping_country").isNull() | (F.trim(F.col("shipping_country")) == "")),

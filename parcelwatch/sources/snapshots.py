@@ -52,8 +52,9 @@ class VersionedTable:
             log = self.spark.read.schema(_COMMITS).parquet(self._commit_path)
         except AnalysisException:
             return versions
-        rows = log.select("version").distinct().orderBy("version").collect()
-        return versions + [r.version for r in rows]
+        # One small record per committed version: read them without a shuffle.
+        committed = {r.version for r in log.select("version").collect()}
+        return versions + sorted(committed - set(versions))
 
     def is_committed(self, version: int) -> bool:
         return version in self.committed_versions()
