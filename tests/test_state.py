@@ -11,7 +11,7 @@ from parcelwatch.operators.clean import clean_fulfillments, clean_orders
 from parcelwatch.operators.compare import compare_to_snapshot
 from parcelwatch.operators.rollup import rollup_orders
 from parcelwatch.plans import alerts
-from parcelwatch.plans.context import JobContext
+from parcelwatch.plans.context import JobContext, shared_folder
 from parcelwatch.sources import SnapshotExistsError, SnapshotStore, TableSink
 from tests import golden
 
@@ -106,7 +106,7 @@ def test_commit_forgets_vanished_orders(spark, seeded):
 def test_job_context_uses_shared_folder(spark, tmp_folder):
     folder = golden.write_data_dir(spark, tmp_folder)
     ctx = JobContext(spark, folder, job="unit", cfg=golden.CFG)
-    assert ctx.run_folder.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert ctx.run_folder.startswith(shared_folder(spark))
     out = alerts.daily_run(ctx)
     assert ("multitracks", 1) in pairs(out)
     published = spark.read.parquet(ctx.tables.path("fulf_detector_output_multitracks"))
