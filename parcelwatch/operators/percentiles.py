@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,18 +66,20 @@ def exact_percentiles(
     """
     ranked = number_within_groups(df.where(F.col(value).isNotNull()), group, value, materialize)
     sizes = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+    # One (group, name, rank) row per wanted percentile; joining on (group, position)
+    # spreads the lookup over all partitions instead of sending a group to one task.
     targets = []
     for name, p in percentiles.items():
         frac = Fraction(p).limit_denominator(1_000_000)
-        num, den = frac.numerator, frac.denominator
-        exact = F.col("n").cast("decimal(38,0)") * num + (den - 1)
-        rank = F.floor(exact / F.lit(den).cast("decimal(38,0)")).cast("bigint")
-        targets.append((name, rank))
-    sizes = sizes.select(group, "n", *[r.alias(f"_rank_{name}") for name, r in targets])
-    s = sizes.withColumnRenamed(group, "_s_group")
-    picked = ranked.join(s, ranked[group].eqNullSafe(s["_s_group"]))
-    return picked.groupBy(group).agg(
-        F.first("n").alias("n"),
-        *[F.max(F.when(F.col("_pos") == F.col(f"_rank_{name}"), F.col(value))).alias(name)
-          for name, _ in targets],
+        exact = F.col("n").cast("decimal(38,0)") * frac.numerator + (frac.denominator - 1)
+        rank = F.floor(exact / F.lit(frac.denominator).cast("decimal(38,0)")).cast("bigint")
+        targets.append(sizes.select(F.col(group).alias("_t_group"), "n", F.lit(name).alias("_name"),
+                                    rank.alias("_rank")))
+    wanted = reduce(DataFrame.unionByName, targets)
+    picked = ranked.join(
+        wanted, ranked[group].eqNullSafe(wanted["_t_group"]) & (ranked["_pos"] == wanted["_rank"])
+    ).select(F.col("_t_group").alias(group), "n", "_name", value)
+    found = picked.groupBy(group, "n").pivot("_name", list(percentiles)).agg(F.first(value))
+    return sizes.join(found.drop("n"), sizes[group].eqNullSafe(found[group]), "left").select(
+        sizes[group], sizes["n"], *[found[name] for name in percentiles]
     )
