@@ -5,12 +5,15 @@ first, then the tracking number, delivery status, carrier, fulfilment status and
 name, each with NULL read as '' and compared by code point. The order depends only on
 row content, so results do not depend on partitioning or arrival order.
 
-Skew: one order may hold a large share of all rows. The roll-up therefore aggregates in
-two levels. Level one groups by (order, hour of creation): each chunk's rows are sorted
-and joined in their own task, with map-side partial aggregation. Level two groups the
-chunks by order and concatenates the pre-joined pieces in hour order, which equals the
+Skew: one order may hold a large share of all rows. A cheap counting pass (one
+combinable aggregate) finds the heavy orders: those with more than ``heavy_min_rows`` rows
+and more than 1/``heavy_share`` of all rows, so there are at most ``heavy_share`` of them
+and their ids can be broadcast. Ordinary orders roll up with one shuffle on the order id.
+Heavy orders roll up in two levels: level one groups by (order, hour of creation), so
+each chunk's rows are sorted and joined in their own task after map-side partial
+aggregation; level two concatenates the pre-joined pieces in hour order, which equals the
 row order because creation time leads the sort key. No task sorts more than one hour of
-one order's rows.
+one heavy order's rows.
 """
 
 from __future__ import annotations
@@ -33,6 +36,9 @@ ROW_ORDER_FIELDS = (
 )
 
 DEFAULT_CHUNK_UNIT = "hour"
+# An order is heavy above this many rows and above this fraction (1/n) of all rows.
+HEAVY_MIN_ROWS = 10_000
+HEAVY_SHARE = 100_000
 
 
 def _field_of(array: str, field: str) -> Column:
@@ -48,11 +54,31 @@ def _join(values: Column, skip_nulls: bool) -> Column:
     return joined
 
 
+def heavy_orders(rows: DataFrame, heavy_min_rows: int = HEAVY_MIN_ROWS,
+                 heavy_share: int = HEAVY_SHARE) -> DataFrame:
+    """Order ids (NULL included) holding more than max(``heavy_min_rows``, total /
+    ``heavy_share``) rows; at most ``heavy_share`` ids by construction."""
+    counts = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
+    total = rows.count()
+    threshold = max(heavy_min_rows, total // heavy_share)
+    return counts.where(F.col("_rows") > threshold).select(F.col("order_id").alias("_heavy_key"))
+
+
+def _collect_entries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.min("created_date_utc").alias("first_created"),
+        F.count("tracking_number").alias("tracked"),
+        F.sort_array(F.collect_list("entry")).alias("entries"),
+    )
+
+
 def ordered_lists(
     rows: DataFrame,
     fields: Sequence[str],
     skip_nulls: bool = False,
     chunk_unit: str = DEFAULT_CHUNK_UNIT,
+    heavy_min_rows: int = HEAVY_MIN_ROWS,
+    heavy_share: int = HEAVY_SHARE,
 ) -> DataFrame:
     """Per ``order_id``: earliest creation time, tracking-number count and joined lists.
 
@@ -66,44 +92,44 @@ def ordered_lists(
         *[F.coalesce(F.col(f), F.lit("")).alias(f"k_{f}") for f in ROW_ORDER_FIELDS],
         *[value(f).alias(f"v_{f}") for f in fields],
     )
-    chunks = (
-        rows.select(
-            "order_id",
-            F.date_trunc(chunk_unit, "created_date_utc").alias("chunk"),
-            "created_date_utc",
-            "tracking_number",
-            entry.alias("entry"),
-        )
-        .groupBy("order_id", "chunk")
-        .agg(
-            F.min("created_date_utc").alias("first_created"),
-            F.count("tracking_number").alias("tracked"),
-            F.sort_array(F.collect_list("entry")).alias("entries"),
-        )
-        .select(
-            "order_id",
-            "first_created",
-            "tracked",
-            F.struct(
-                F.col("chunk"),
-                *[_join(_field_of("entries", f"v_{f}"), skip_nulls).alias(f) for f in fields],
-            ).alias("piece"),
-        )
+    keyed = rows.select("order_id", "created_date_utc", "tracking_number", entry.alias("entry"))
+    heavy = F.broadcast(heavy_orders(rows, heavy_min_rows, heavy_share))
+    is_heavy = keyed["order_id"].eqNullSafe(heavy["_heavy_key"])
+
+    ordinary = _collect_entries(keyed.join(heavy, is_heavy, "left_anti"), ["order_id"]).select(
+        "order_id", "first_created", "tracked",
+        *[_join(_field_of("entries", f"v_{f}"), skip_nulls).alias(f) for f in fields],
     )
-    return (
+
+    chunks = _collect_entries(
+        keyed.join(heavy, is_heavy, "left_semi").withColumn(
+            "chunk", F.date_trunc(chunk_unit, "created_date_utc")
+        ),
+        ["order_id", "chunk"],
+    ).select(
+        "order_id",
+        "first_created",
+        "tracked",
+        F.struct(
+            F.col("chunk"),
+            *[_join(_field_of("entries", f"v_{f}"), skip_nulls).alias(f) for f in fields],
+        ).alias("piece"),
+    )
+    heavy_lists = (
         chunks.groupBy("order_id")
         .agg(
             F.min("first_created").alias("first_created"),
-            F.sum("tracked").alias("tracked"),
+            F.sum("tracked").cast("bigint").alias("tracked"),
             F.sort_array(F.collect_list("piece")).alias("pieces"),
         )
         .select(
             "order_id",
             "first_created",
-            F.col("tracked").cast("bigint").alias("tracked"),
+            "tracked",
             *[_join(_field_of("pieces", f), skip_nulls).alias(f) for f in fields],
         )
     )
+    return ordinary.unionByName(heavy_lists)
 
 
 def rollup_orders(
@@ -111,6 +137,8 @@ def rollup_orders(
     collapse: bool = False,
     widths: Mapping[str, int] | None = None,
     chunk_unit: str = DEFAULT_CHUNK_UNIT,
+    heavy_min_rows: int = HEAVY_MIN_ROWS,
+    heavy_share: int = HEAVY_SHARE,
 ) -> DataFrame:
     """One row per ``order_id`` (NULL is one key) with the eight roll-up columns.
 
@@ -121,7 +149,8 @@ def rollup_orders(
     """
     widths = widths or {}
     fields = [source for _, source in schemas.LIST_SOURCES]
-    lists = ordered_lists(clean, fields, chunk_unit=chunk_unit)
+    lists = ordered_lists(clean, fields, chunk_unit=chunk_unit, heavy_min_rows=heavy_min_rows,
+                          heavy_share=heavy_share)
 
     def finish(list_name: str, source: str) -> Column:
         c = F.col(source)

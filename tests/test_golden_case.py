@@ -92,12 +92,18 @@ def test_unshipped_by_weekday(spark, as_of, expected):
     assert ids(rules.unshipped_orders(cmp, cfg)) == expected
 
 
-def test_rollup_ignores_partitioning(case):
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_rollup_ignores_partitioning_and_heavy_path(case):
     clean = case["clean"]
-    a = sorted(map(tuple, rollup_orders(clean).collect()), key=repr)
-    b = sorted(map(tuple, rollup_orders(clean.repartition(7).sortWithinPartitions("order_id")).collect()), key=repr)
-    c = sorted(map(tuple, rollup_orders(clean, chunk_unit="day").collect()), key=repr)
-    assert a == b == c
+    plain = _rows(rollup_orders(clean))
+    assert plain == _rows(rollup_orders(clean.repartition(7).sortWithinPartitions("order_id")))
+    # Every order heavy (two levels by hour or by day), and only orders above two rows heavy.
+    assert plain == _rows(rollup_orders(clean, heavy_min_rows=0, heavy_share=10**9))
+    assert plain == _rows(rollup_orders(clean, chunk_unit="day", heavy_min_rows=0, heavy_share=10**9))
+    assert plain == _rows(rollup_orders(clean, heavy_min_rows=2, heavy_share=10**9))
 
 
 def test_counts_sum_to_tracked_rows(case):

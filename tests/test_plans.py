@@ -19,11 +19,21 @@ def static_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_rollup_two_level_shuffle_and_no_python(spark, tiny_dir, static_plans):
+def test_rollup_shuffles_and_no_python(spark, tiny_dir, static_plans):
     plan = _plan(views.order_rollup(spark, tiny_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange hashpartitioning(order_id") == 2
-    assert "hashpartitioning(order_id#" in plan
+    # Ordinary orders: one shuffle on the order id. Heavy orders: (order, hour), then order.
+    assert "Exchange hashpartitioning(order_id#" in plan
+    assert plan.count("hashpartitioning(order_id") == 4
+    assert "BroadcastExchange" in plan
+
+
+def test_heavy_orders_are_bounded(spark, odd_dir):
+    from parcelwatch.operators.rollup import heavy_orders
+    clean = JobContext(spark, odd_dir, job="heavy").clean
+    assert heavy_orders(clean).count() == 0
+    heavy = [r._heavy_key for r in heavy_orders(clean, heavy_min_rows=100, heavy_share=10).collect()]
+    assert heavy == [2199999993]
 
 
 def test_rule_query_prunes_and_pushes_filters(spark, tiny_dir, static_plans):
