@@ -43,7 +43,7 @@ def run_alerts(
     if save_snapshot:
         # The roll-up is written straight into the next snapshot version, committed last.
         version = store.next_version()
-        current = store.stage(rollup, version)
+        staged, current = store.stage(rollup, version)
     else:
         current = scratch.publish("current_rollup", rollup)
     base = current if orders is None else enrich_with_orders(current, orders)
@@ -63,7 +63,7 @@ def run_alerts(
         for name in rule_set
     ]
     if save_snapshot:
-        store.commit(version)
+        store.commit(version, staged)
     return reduce(DataFrame.unionByName, matches).distinct()
 
 

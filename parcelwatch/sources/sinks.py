@@ -1,4 +1,4 @@
-"""Published tables: each one is replaced in full on every run."""
+"""Published tables: each publish replaces the table's content by a new committed version."""
 
 from __future__ import annotations
 
@@ -7,27 +7,31 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelwatch.sources.snapshots import VersionedTable
+
 
 class TableSink:
-    """A folder of Parquet tables, one sub-folder per table name.
+    """A folder of published tables, one sub-folder per table name.
 
-    ``publish`` replaces a table in full (drop and refill), keeping the schema even when
-    the new content is empty, and returns the table as read back from storage.
+    ``publish`` replaces a table in full: it writes a new version and commits it, so
+    readers switch from the old content to the new one at once, an empty result keeps
+    its schema, and nothing written before is deleted. ``read`` gives the latest content.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}")
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+        table = self.table(name)
+        version = table.save(df)
+        return table.read(version)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.table(name).read()
 
     def publish_all(self, tables: Mapping[str, DataFrame], parallelism: int = 8) -> dict[str, DataFrame]:
         """Publish several tables as concurrent Spark jobs; return them read back.

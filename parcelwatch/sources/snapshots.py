@@ -1,18 +1,22 @@
-"""Versioned tables: each save writes a new version folder and then a commit record.
-
-A reader only sees committed versions, so a half-written version is never read and a
-job never overwrites the version it reads. Saving a version that is already committed
-is refused, which makes a replayed save (for example a repeated streaming micro-batch)
-detectable. An optional seed table stands for version 0.
+"""Versioned tables: write-once attempt folders and a log of commit records.
+
+Each save writes its rows into a new attempt folder of the version and then appends a
+commit record naming that folder. Readers only see committed attempts, so a
+half-written version is never read, a job never overwrites the version it reads, and
+nothing that an earlier run wrote is ever deleted: an interrupted attempt simply stays
+uncommitted. Saving a version that is already committed is refused, which makes a
+replayed save (for example a repeated streaming micro-batch) detectable. An optional
+seed table stands for version 0.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from parcelwatch import schemas
 from parcelwatch.sources.feeds import conform
@@ -20,6 +24,7 @@ from parcelwatch.sources.feeds import conform
 _COMMITS = StructType(
     [
         StructField("version", LongType(), False),
+        StructField("path", StringType(), False),
         StructField("committed_at", TimestampNTZType(), False),
     ]
 )
@@ -30,66 +35,83 @@ class SnapshotExistsError(RuntimeError):
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, seed: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None,
+                 seed: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.seed = seed
 
-    def version_path(self, version: int) -> str:
-        if version == 0 and self.seed is not None:
-            return self.seed
-        return f"{self.root}/version={version}"
-
     @property
     def _commit_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def committed_versions(self) -> list[int]:
-        """Complete versions, ascending; the seed counts as version 0."""
-        versions = [0] if self.seed is not None else []
+    def new_attempt_path(self, version: int) -> str:
+        return f"{self.root}/version={version}/attempt={uuid.uuid4().hex}"
+
+    def committed(self) -> dict[int, str]:
+        """Committed versions and the folder holding each; the seed is version 0."""
+        found = {0: self.seed} if self.seed is not None else {}
         try:
             log = self.spark.read.schema(_COMMITS).parquet(self._commit_path)
         except AnalysisException:
-            return versions
+            return found
         # One small record per committed version: read them without a shuffle.
-        committed = {r.version for r in log.select("version").collect()}
-        return versions + sorted(committed - set(versions))
+        for r in sorted(log.select("version", "path", "committed_at").collect(),
+                        key=lambda r: (r.version, r.committed_at)):
+            found.setdefault(r.version, r.path)
+        return found
+
+    def committed_versions(self) -> list[int]:
+        return sorted(self.committed())
 
     def is_committed(self, version: int) -> bool:
-        return version in self.committed_versions()
+        return version in self.committed()
 
     def latest_version(self) -> int | None:
         versions = self.committed_versions()
         return versions[-1] if versions else None
 
+    def next_version(self) -> int:
+        latest = self.latest_version()
+        return 1 if latest is None else latest + 1
+
+    def version_path(self, version: int) -> str:
+        """Folder of a committed version."""
+        return self.committed()[version]
+
+    def _read_path(self, path: str) -> DataFrame:
+        df = self.spark.read.parquet(path)
+        return conform(df, self.schema) if self.schema is not None else df
+
     def read(self, version: int | None = None) -> DataFrame:
         """Rows of ``version`` (default: the latest committed), or an empty table."""
+        committed = self.committed()
         if version is None:
-            version = self.latest_version()
+            version = max(committed) if committed else None
         if version is None:
+            if self.schema is None:
+                raise FileNotFoundError(f"no committed version in {self.root}")
             return self.spark.createDataFrame([], self.schema)
-        return conform(self.spark.read.parquet(self.version_path(version)), self.schema)
-
-    def next_version(self) -> int:
-        latest = self.latest_version()
-        return 1 if latest is None else latest + 1
+        return self._read_path(committed[version])
 
-    def stage(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as ``version`` without committing it; return it read back.
+    def stage(self, df: DataFrame, version: int) -> tuple[str, DataFrame]:
+        """Write ``df`` into a new attempt folder of ``version`` without committing it.
 
-        Readers keep seeing the previous version until ``commit``. A folder left by an
-        interrupted attempt at the same version is replaced: it was never committed.
+        Returns the folder and its rows read back. Readers keep seeing the previous
+        version until ``commit``.
         """
         if self.is_committed(version):
             raise SnapshotExistsError(f"version {version} of {self.root} is already committed")
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.version_path(version))
-        return conform(self.spark.read.parquet(self.version_path(version)), self.schema)
+        path = self.new_attempt_path(version)
+        out = df.select(*self.schema.fieldNames()) if self.schema is not None else df
+        out.write.mode("errorifexists").parquet(path)
+        return path, self._read_path(path)
 
-    def commit(self, version: int) -> None:
-        """Mark a staged version complete by appending its commit record."""
+    def commit(self, version: int, path: str) -> None:
+        """Mark a staged attempt as the content of ``version``."""
         record = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.UTC).replace(tzinfo=None))], _COMMITS
+            [(version, path, dt.datetime.now(dt.UTC).replace(tzinfo=None))], _COMMITS
         )
         record.coalesce(1).write.mode("append").parquet(self._commit_path)
 
@@ -97,8 +119,8 @@ class VersionedTable:
         """Write ``df`` as ``version`` (default: next after the latest) and commit it."""
         if version is None:
             version = self.next_version()
-        self.stage(df, version)
-        self.commit(version)
+        path, _ = self.stage(df, version)
+        self.commit(version, path)
         return version
 
 

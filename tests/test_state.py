@@ -87,7 +87,7 @@ def test_retry_ignores_uncommitted_version(spark, seeded):
     expected = pairs(expected)
     store = SnapshotStore(spark, os.path.join(seeded, "snapshots"), seed=os.path.join(seeded, "seed"))
     # A stopped attempt left the data of version 1 without its commit record.
-    rollup_orders(clean_fulfillments(fulfillments)).write.parquet(store.version_path(1))
+    store.stage(rollup_orders(clean_fulfillments(fulfillments)), 1)
     assert store.latest_version() == 0
     retried, store = _run(spark, seeded, fulfillments)
     assert pairs(retried) == expected
@@ -109,7 +109,7 @@ def test_job_context_uses_shared_folder(spark, tmp_folder):
     assert ctx.run_folder.startswith(shared_folder(spark))
     out = alerts.daily_run(ctx)
     assert ("multitracks", 1) in pairs(out)
-    published = spark.read.parquet(ctx.tables.path("fulf_detector_output_multitracks"))
+    published = ctx.tables.read("fulf_detector_output_multitracks")
     assert published.columns == list(schemas.COMPARISON_COLUMNS)
-    empty = spark.read.parquet(ctx.tables.path("fulf_detector_output_sossinflow_order"))
+    empty = ctx.tables.read("fulf_detector_output_sossinflow_order")
     assert empty.where(F.col("order_id") == 4).count() == 1
