@@ -213,3 +213,16 @@ def validate_orders(orders: DataFrame) -> DataFrame:
     return rows.select(*orders.columns, reasons.alias("reasons")).withColumn(
         "valid", F.size("reasons") == 0
     )
+
+
+def buyer_concentration(orders: DataFrame) -> DataFrame:
+    """Per buyer account: distinct orders, order rows and exact order value.
+
+    Combinable aggregates only, so one account holding a large share of all orders is
+    reduced map-side before the shuffle.
+    """
+    return orders.groupBy("buyer_user_id").agg(
+        F.count_distinct("id").alias("orders"),
+        F.count(F.lit(1)).alias("order_rows"),
+        F.coalesce(F.sum("total_price"), F.lit(0)).cast("decimal(20,2)").alias("total_value"),
+    )

@@ -449,3 +449,6 @@ late AS (
 SELECT * FROM late WHERE days_after_order >= 20"""
 CARRIER_NAME_SPELLINGS_SQL = """SELECT shipping_carrier, count(*) AS shipment_rows,
   upper(trim(shipping_carrier, ' ')) AS carrier FROM fulfillments GROUP BY shipping_carrier"""
+BUYER_CONCENTRATION_SQL = """SELECT buyer_user_id, count(DISTINCT id) AS orders, count(*) AS order_rows,
+  CAST(coalesce(sum(total_price), 0) AS DECIMAL(20, 2)) AS total_value
+FROM shop_orders GROUP BY buyer_user_id"""

@@ -272,3 +272,8 @@ def late_shipment_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored carrier spellings with row counts and the normalized carrier name."""
     return centers.carrier_spellings(_ctx(spark, data_dir, "carrier_name_spellings").fulfillments)
+
+
+def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, order rows and order value per buyer account."""
+    return audit.buyer_concentration(_ctx(spark, data_dir, "buyer_concentration").orders)

@@ -41,6 +41,7 @@ CASES = {
     "tracking_link_clusters": (reports.tracking_link_clusters, sql.TRACKING_LINK_CLUSTERS_SQL),
     "late_shipment_records": (reports.late_shipment_records, sql.LATE_SHIPMENT_RECORDS_SQL),
     "carrier_name_spellings": (reports.carrier_name_spellings, sql.CARRIER_NAME_SPELLINGS_SQL),
+    "buyer_concentration": (reports.buyer_concentration, sql.BUYER_CONCENTRATION_SQL),
 }
 
 ORDERED = {"distinct_dc_lists", "heaviest_orders"}
