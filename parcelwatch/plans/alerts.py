@@ -45,7 +45,7 @@ def run_alerts(
         version = store.next_version()
         staged, current = store.stage(rollup, version)
     else:
-        current = scratch.publish("current_rollup", rollup)
+        current = scratch.materialize("current_rollup", rollup)
     base = current if orders is None else enrich_with_orders(current, orders)
     # The comparison is reused by every rule. Its lineage is short (the written roll-up and
     # immutable inputs), so a cached copy that loses blocks is rebuilt identically.

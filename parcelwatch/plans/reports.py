@@ -167,7 +167,7 @@ def ship_lag_by_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 90th percentile of order-to-shipment lag per center."""
     ctx = _ctx(spark, data_dir, "ship_lag_by_center")
     return centers.ship_lag_percentiles(
-        ctx.clean, ctx.orders, lambda df: ctx.scratch.publish("ranked_lags", df)
+        ctx.clean, ctx.orders, lambda df: ctx.scratch.materialize("ranked_lags", df)
     )
 
 
@@ -240,7 +240,7 @@ def tracking_link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir, "tracking_link_clusters")
     return connected_orders(
         shared_number_links(ctx.fulfillments),
-        lambda df, round_no: ctx.scratch.publish(f"labels_round_{round_no}", df),
+        lambda df, round_no: ctx.scratch.materialize(f"labels_round_{round_no}", df),
     )
 
 

@@ -1,43 +1,91 @@
-"""Published tables: each publish replaces the table's content by a new committed version."""
+"""Published tables: a publish replaces tables' content by committing new attempt folders."""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from parcelwatch.sources.snapshots import VersionedTable
+_COMMITS = StructType(
+    [
+        StructField("table", StringType(), False),
+        StructField("version", LongType(), False),
+        StructField("path", StringType(), False),
+        StructField("committed_at", TimestampNTZType(), False),
+    ]
+)
 
 
 class TableSink:
-    """A folder of published tables, one sub-folder per table name.
+    """A folder of published tables sharing one commit log.
 
-    ``publish`` replaces a table in full: it writes a new version and commits it, so
-    readers switch from the old content to the new one at once, an empty result keeps
-    its schema, and nothing written before is deleted. ``read`` gives the latest content.
+    ``publish_all`` writes each table into a fresh attempt folder (as concurrent Spark
+    jobs) and then appends one commit record per table in a single write, so readers
+    switch every table of the set to its new content at once. An empty result keeps its
+    schema, and nothing written before is deleted. ``read`` gives a table's latest
+    committed content.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}")
+    @property
+    def _commit_path(self) -> str:
+        return f"{self.root}/_commits"
 
-    def publish(self, name: str, df: DataFrame) -> DataFrame:
-        table = self.table(name)
-        version = table.save(df)
-        return table.read(version)
+    def _latest(self) -> dict[str, tuple[int, str]]:
+        """Latest committed (version, folder) per table name."""
+        try:
+            log = self.spark.read.schema(_COMMITS).parquet(self._commit_path)
+        except AnalysisException:
+            return {}
+        latest: dict[str, tuple[int, str]] = {}
+        for r in log.select("table", "version", "path").collect():
+            if r.table not in latest or r.version > latest[r.table][0]:
+                latest[r.table] = (r.version, r.path)
+        return latest
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        latest = self._latest()
+        if name not in latest:
+            raise FileNotFoundError(f"table {name} has no committed content in {self.root}")
+        return self.spark.read.parquet(latest[name][1])
+
+    def _stage(self, name: str, df: DataFrame) -> str:
+        path = f"{self.root}/{name}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def materialize(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate result once to a fresh folder and return it read back.
+
+        Cuts lineage for the caller; no commit record, since only the returned frame
+        refers to the folder.
+        """
+        return self.spark.read.parquet(self._stage(name, df))
+
+    def publish(self, name: str, df: DataFrame) -> DataFrame:
+        return self.publish_all({name: df})[name]
 
     def publish_all(self, tables: Mapping[str, DataFrame], parallelism: int = 8) -> dict[str, DataFrame]:
-        """Publish several tables as concurrent Spark jobs; return them read back.
+        """Publish several tables together; return them read back.
 
-        Returns only when every table is written, so a later step can rely on all of them.
+        Returns only when every table is written and committed, so a later step can rely
+        on all of them.
         """
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
-            futures = {name: pool.submit(self.publish, name, df) for name, df in tables.items()}
-            return {name: future.result() for name, future in futures.items()}
+            futures = {name: pool.submit(self._stage, name, df) for name, df in tables.items()}
+            staged = {name: future.result() for name, future in futures.items()}
+        latest = self._latest()
+        now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+        records = [(name, latest.get(name, (0, ""))[0] + 1, path, now) for name, path in staged.items()]
+        self.spark.createDataFrame(records, _COMMITS).coalesce(1).write.mode("append").parquet(
+            self._commit_path
+        )
+        return {name: self.spark.read.parquet(path) for name, path in staged.items()}

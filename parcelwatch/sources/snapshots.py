@@ -95,13 +95,14 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self._read_path(committed[version])
 
-    def stage(self, df: DataFrame, version: int) -> tuple[str, DataFrame]:
+    def stage(self, df: DataFrame, version: int, committed: dict[int, str] | None = None
+              ) -> tuple[str, DataFrame]:
         """Write ``df`` into a new attempt folder of ``version`` without committing it.
 
         Returns the folder and its rows read back. Readers keep seeing the previous
-        version until ``commit``.
+        version until ``commit``. ``committed`` may pass a fresh ``committed()`` result.
         """
-        if self.is_committed(version):
+        if version in (self.committed() if committed is None else committed):
             raise SnapshotExistsError(f"version {version} of {self.root} is already committed")
         path = self.new_attempt_path(version)
         out = df.select(*self.schema.fieldNames()) if self.schema is not None else df
@@ -117,11 +118,16 @@ class VersionedTable:
 
     def save(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as ``version`` (default: next after the latest) and commit it."""
+        return self.save_and_read(df, version)[0]
+
+    def save_and_read(self, df: DataFrame, version: int | None = None) -> tuple[int, DataFrame]:
+        """As ``save``, also returning the committed rows read back."""
+        committed = self.committed()
         if version is None:
-            version = self.next_version()
-        path, _ = self.stage(df, version)
+            version = max(committed) + 1 if committed else 1
+        path, rows = self.stage(df, version, committed)
         self.commit(version, path)
-        return version
+        return version, rows
 
 
 class SnapshotStore(VersionedTable):
