@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 _COMMITS = StructType(
@@ -45,11 +46,11 @@ class TableSink:
             log = self.spark.read.schema(_COMMITS).parquet(self._commit_path)
         except AnalysisException:
             return {}
-        latest: dict[str, tuple[int, str]] = {}
-        for r in log.select("table", "version", "path").collect():
-            if r.table not in latest or r.version > latest[r.table][0]:
-                latest[r.table] = (r.version, r.path)
-        return latest
+        # One row per table name reaches the driver, however long the log grows.
+        per_table = log.groupBy("table").agg(
+            F.max("version").alias("version"), F.max_by("path", "version").alias("path")
+        )
+        return {r.table: (r.version, r.path) for r in per_table.collect()}
 
     def read(self, name: str) -> DataFrame:
         latest = self._latest()

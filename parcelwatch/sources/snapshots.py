@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from parcelwatch import schemas
@@ -49,36 +50,48 @@ class VersionedTable:
     def new_attempt_path(self, version: int) -> str:
         return f"{self.root}/version={version}/attempt={uuid.uuid4().hex}"
 
-    def committed(self) -> dict[int, str]:
-        """Committed versions and the folder holding each; the seed is version 0."""
-        found = {0: self.seed} if self.seed is not None else {}
+    def commit_log(self) -> DataFrame | None:
+        """The commit records (version, path, committed_at), or None before the first commit."""
         try:
-            log = self.spark.read.schema(_COMMITS).parquet(self._commit_path)
+            return self.spark.read.schema(_COMMITS).parquet(self._commit_path)
         except AnalysisException:
-            return found
-        # One small record per committed version: read them without a shuffle.
-        for r in sorted(log.select("version", "path", "committed_at").collect(),
-                        key=lambda r: (r.version, r.committed_at)):
-            found.setdefault(r.version, r.path)
-        return found
-
-    def committed_versions(self) -> list[int]:
-        return sorted(self.committed())
-
-    def is_committed(self, version: int) -> bool:
-        return version in self.committed()
+            return None
 
     def latest_version(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
+        """Highest committed version; the seed counts as version 0."""
+        log = self.commit_log()
+        latest = log.agg(F.max("version").alias("v")).first().v if log is not None else None
+        if latest is None and self.seed is not None:
+            return 0
+        return latest
 
     def next_version(self) -> int:
         latest = self.latest_version()
         return 1 if latest is None else latest + 1
 
+    def is_committed(self, version: int) -> bool:
+        if version == 0 and self.seed is not None:
+            return True
+        log = self.commit_log()
+        return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
+
+    def committed_versions(self) -> list[int]:
+        """All committed versions, ascending (one small value per version)."""
+        log = self.commit_log()
+        versions = {r.version for r in log.select("version").collect()} if log is not None else set()
+        return sorted(versions | ({0} if self.seed is not None else set()))
+
     def version_path(self, version: int) -> str:
-        """Folder of a committed version."""
-        return self.committed()[version]
+        """Folder of a committed version (the first commit of it, should there be two)."""
+        if version == 0 and self.seed is not None:
+            return self.seed
+        log = self.commit_log()
+        first = None
+        if log is not None:
+            first = log.where(F.col("version") == version).orderBy("committed_at").select("path").first()
+        if first is None:
+            raise KeyError(f"version {version} of {self.root} is not committed")
+        return first.path
 
     def _read_path(self, path: str) -> DataFrame:
         df = self.spark.read.parquet(path)
@@ -86,23 +99,21 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """Rows of ``version`` (default: the latest committed), or an empty table."""
-        committed = self.committed()
         if version is None:
-            version = max(committed) if committed else None
+            version = self.latest_version()
         if version is None:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed version in {self.root}")
             return self.spark.createDataFrame([], self.schema)
-        return self._read_path(committed[version])
+        return self._read_path(self.version_path(version))
 
-    def stage(self, df: DataFrame, version: int, committed: dict[int, str] | None = None
-              ) -> tuple[str, DataFrame]:
+    def stage(self, df: DataFrame, version: int, check: bool = True) -> tuple[str, DataFrame]:
         """Write ``df`` into a new attempt folder of ``version`` without committing it.
 
         Returns the folder and its rows read back. Readers keep seeing the previous
-        version until ``commit``. ``committed`` may pass a fresh ``committed()`` result.
+        version until ``commit``.
         """
-        if version in (self.committed() if committed is None else committed):
+        if check and self.is_committed(version):
             raise SnapshotExistsError(f"version {version} of {self.root} is already committed")
         path = self.new_attempt_path(version)
         out = df.select(*self.schema.fieldNames()) if self.schema is not None else df
@@ -122,10 +133,10 @@ class VersionedTable:
 
     def save_and_read(self, df: DataFrame, version: int | None = None) -> tuple[int, DataFrame]:
         """As ``save``, also returning the committed rows read back."""
-        committed = self.committed()
         if version is None:
-            version = max(committed) + 1 if committed else 1
-        path, rows = self.stage(df, version, committed)
+            path, rows = self.stage(df, version := self.next_version(), check=False)
+        else:
+            path, rows = self.stage(df, version)
         self.commit(version, path)
         return version, rows
 
@@ -142,6 +153,6 @@ class SnapshotStore(VersionedTable):
 
     def bootstrap(self, rollup: DataFrame) -> int:
         """Save the first version; refuse if any version exists."""
-        if self.committed_versions():
+        if self.latest_version() is not None:
             raise SnapshotExistsError("a snapshot version already exists; bootstrap refused")
         return self.save(rollup, version=1)
