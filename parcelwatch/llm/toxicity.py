@@ -2,8 +2,8 @@
 
 Features describe how densely a text uses insults, how near they stand to a second-person
 word, how often words are disguised with digits and symbols, and its capitals and punctuation.
-The insults are a short list in four languages together with words that the labelled sample
-shows to be telling. Tree scores become probabilities by isotonic calibration.
+The insults are a short list in four languages together with words and word stems that the
+labelled sample shows to be telling; stems find inflected forms that the sample lacks. Tree scores become probabilities by isotonic calibration.
 """
 
 from __future__ import annotations
@@ -42,9 +42,18 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PUNCTUATION = b"!?.,;:\"'()"
 SYMBOLS = b"#*$%&|<>@^~+="
 NEAR = 5
+#: Letters of a stem. A stem is written with a hyphen and stands for all longer words that begin with it.
+STEMS = range(3, 8)
 
 
-def features(text: str | None, telling: dict[str, float]) -> list[float]:
+def telling_weights(words: list[str], telling: dict[str, float], openings: frozenset[str]) -> list[float]:
+    """Weight of each word that is telling as a whole or by its stem; ``openings`` are the first letters of those."""
+    likely = [w for w in words if w[: STEMS[0]] in openings]
+    found = [max((telling[k] for k in (w, *(f"{w[:n]}-" for n in STEMS if n < len(w))) if k in telling), default=0.0) for w in likely]
+    return [x for x in found if x]
+
+
+def features(text: str | None, telling: dict[str, float], openings: frozenset[str]) -> list[float]:
     """Features of a whole text; all are 0 for a null text or one without words."""
     lowered = (text or "").lower()
     words = WORDS.findall(lowered)
@@ -52,7 +61,7 @@ def features(text: str | None, telling: dict[str, float]) -> list[float]:
         return [0.0] * 12
     raw = (text or "").encode("utf-8", "replace")
     at = [i for i, w in enumerate(words) if w in INSULTS]
-    weights = [telling[w] for w in words if w in telling]
+    weights = telling_weights(words, telling, openings)
     disguised = DISGUISED.findall(lowered)
     hidden = sum(w not in INSULTS and w.translate(DISGUISE) in INSULTS for w in disguised)
     near = sum(not YOU.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1]) for i in at)
@@ -67,13 +76,16 @@ def features(text: str | None, telling: dict[str, float]) -> list[float]:
     ]
 
 
-def telling_words(sample: DataFrame, least_texts: int = 8, most_words: int = 500) -> dict[str, float]:
-    """Words that labelled texts show to be toxic, with their log odds; each distinct text counts once."""
-    words = sample.dropDuplicates(["text"]).select(
-        "toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))).alias("word")
+def telling_words(sample: DataFrame, least_texts: int = 5, most_words: int = 500) -> dict[str, float]:
+    """Words and stems that labelled texts show to be toxic, with their log odds; each distinct text counts once."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
+    stems = (F.transform(F.filter(words, lambda w, n=n: F.char_length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("-"))) for n in STEMS)
+    forms = F.array_distinct(F.concat(words, *stems))
+    counted = (
+        sample.dropDuplicates(["text"]).select("toxic", F.explode(forms).alias("word"))
+        .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
     )
-    counted = words.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
-    chosen = counted.where((F.col("bad") >= least_texts) & (F.col("bad") > 0.8 * F.col("n"))).orderBy(F.desc("bad"), "word").limit(most_words)
+    chosen = counted.where((F.col("bad") >= least_texts) & (F.col("bad") > 0.9 * F.col("n"))).orderBy(F.desc("bad"), "word").limit(most_words)
     return {r["word"]: log((r["bad"] + 0.5) / (r["n"] - r["bad"] + 0.5)) for r in chosen.collect()}
 
 
@@ -105,27 +117,30 @@ def score_toxicity(
     Trees, telling words and calibration are learned from at most about ``most_labels``
     labelled rows, drawn by a hash of the id, of those that ``training`` (a condition on the
     labels' id) selects. Rows without a label, with a null id or repeated labels of one id add
-    nothing. If only one label or none is known, every score is the share of toxic labels, 0
+    nothing, nor do labels of other documents. If only one label or none is known, every score is the share of toxic labels, 0
     without any. Null and empty texts are scored like texts without words.
     """
     known = labels.where(training) if training is not None else labels
     known = known.select(F.col(id_col).alias("label_id"), F.col(label_col).cast("int").alias("toxic")).where("label_id IS NOT NULL AND toxic IN (0, 1)")
     draw = F.pmod(F.xxhash64("label_id"), F.lit(1_000_003)) / 1_000_003.0
-    known = known.where(draw < min(1.0, most_labels / max(1, known.count()))).groupBy("label_id").agg(F.max("toxic").alias("toxic"))
-    known = stored(known, "toxic-labels")
-    share = known.agg(F.avg("toxic").alias("rate"), F.count(F.lit(1)).alias("n")).first()
+    known = known.where(draw < min(1.0, most_labels / max(1, known.count())))
     chosen = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    # The labels are bounded by most_labels, so they may go to every task.
+    present = chosen.select("doc_id").join(F.broadcast(known), F.col("doc_id") == F.col("label_id"))
+    known = stored(present.groupBy("label_id").agg(F.max("toxic").alias("toxic")), "toxic-labels")
+    share = known.agg(F.avg("toxic").alias("rate"), F.count(F.lit(1)).alias("n")).first()
     if share["rate"] in (None, 0.0, 1.0):
         return chosen.select("doc_id", F.lit(share["rate"] or 0.0).alias("score"))
 
-    # The labels are bounded by most_labels, so they may go to every task.
     calibration = F.pmod(F.xxhash64("label_id", F.lit(1)), F.lit(4)) == 0
     learning = known if share["n"] < 2000 else known.where(~calibration)
     telling = telling_words(chosen.join(F.broadcast(learning), F.col("doc_id") == F.col("label_id")))
 
+    openings = frozenset(w[: STEMS[0]] for w in telling)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            found = [features(t, telling) for t in batch.column("text").to_pylist()]
+            found = [features(t, telling, openings) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.float64()))], ["doc_id", "features"])
 
     id_type = chosen.schema["doc_id"].dataType.simpleString()
