@@ -32,7 +32,7 @@ DONE, IN_OTHER, IN_LETTER, IN_NUMBER, IN_GAP, AHEAD, ONE, TWO = range(8)
 BLOCK = 256
 SETTLED = 4
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-CACHED_PIECES = 500_000
+CACHED_PIECES = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -105,15 +105,19 @@ class PieceNumbers(dict):
         return number
 
 
+def token_bytes(file: bytes) -> list[bytes]:
+    """Bytes of each token by id, from a ``.tiktoken`` file: a line holds a token in base64 and its id."""
+    ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, file.splitlines())}
+    return [ranks.get(i, b"") for i in range(max(ranks) + 1)]
+
+
 class Vocabulary:
-    """Merge ranks of a ``.tiktoken`` file: a line holds a token's bytes in base64 and its id."""
+    """Encodes texts with the merge ranks of a ``.tiktoken`` file."""
 
-    def __init__(self, lines: Iterable[bytes]):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
-        self.lengths = np.array([len(t) for t in self.tokens], dtype=np.int32)
+    def __init__(self, file: bytes):
+        tokens = token_bytes(file)
+        ranks = {token: rank for rank, token in enumerate(tokens) if token}
+        self.lengths = np.array([len(t) for t in tokens], dtype=np.int32)
         self.single = np.array([ranks[bytes([i])] for i in range(256)], dtype=np.int64)
         pairs = {}
         for token, rank in ranks.items():
@@ -189,13 +193,10 @@ class Vocabulary:
         text_of = np.searchsorted(ends, at, side="right")
         return ids, self.lengths[ids], np.bincount(text_of, counts, minlength=len(texts)).astype(np.int64)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
 
-
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def vocabulary(file: bytes) -> Vocabulary:
-    return Vocabulary(file.splitlines())
+    return Vocabulary(file)
 
 
 def share_vocabulary(df: DataFrame, path: str):
@@ -215,7 +216,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = vocabulary(shared.value)
-        for batch in pieces(batches, "text", 2 << 20):
+        for batch in pieces(batches, "text", 1 << 20):
             ids, lengths, counts = tokens.encode([t or "" for t in batch.column("text").to_pylist()])
             cuts = pa.array(np.r_[0, np.cumsum(counts)], pa.int32())
             columns = [batch.column("doc_id"), pa.ListArray.from_arrays(cuts, pa.array(ids))]
@@ -234,9 +235,9 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     shared = share_vocabulary(encoded, vocabulary_path)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = vocabulary(shared.value)
+        token = token_bytes(shared.value).__getitem__
         for batch in batches:
-            decoded = [tokens.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column("ids")]
+            decoded = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in batch.column("ids")]
             yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
     return encoded.mapInArrow(run, encoded.withColumn("decoded", F.lit(b"")).schema)

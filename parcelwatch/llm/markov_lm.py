@@ -217,12 +217,31 @@ def with_counts(model: MarkovModel, first: np.ndarray, entered: np.ndarray, move
     return replace(model, first=shares(first + 0.1), entered=shares(entered + 0.1), move=shares(moves + 0.1), emit=shares(emissions))
 
 
+def frequent_words(counts: DataFrame) -> list:
+    """The most frequent words, at most KNOWN_WORDS of them, ordered by count.
+
+    A histogram of the counts gives the least count first, so that tasks send only words that
+    are kept. Words of one histogram bar are kept or left together.
+    """
+    bar = F.floor(F.log("n") * 50)
+    bars = counts.groupBy(bar.alias("bar")).agg(F.count(F.lit(1)).alias("words")).collect()
+    kept, least = 0, None
+    for r in sorted(bars, key=lambda r: -r["bar"]):
+        kept += r["words"]
+        if kept > KNOWN_WORDS:
+            break
+        least = r["bar"]
+    if least is None:
+        return []
+    return sorted(counts.where(bar >= least).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
+
+
 def train(texts: DataFrame, states: int = 8, sample_texts: int = 2000, warm_rounds: int = 10, full_rounds: int = 1) -> tuple[MarkovModel, DataFrame]:
     """Train on a table with columns ``text`` and ``draw`` (uniform in [0, 1)); returns the model and all word counts."""
     counts = stored(word_counts(texts), "word-counts")
     total = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     number_of_texts = texts.count()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    frequent = frequent_words(counts)
     heads = np.array([r["n"] for r in frequent], dtype=np.int64)
     none = np.ones(states, dtype=np.float32) / states
     model = MarkovModel(
