@@ -1,10 +1,7 @@
 """Orders connected through shared tracking numbers (connected components).
 
-The graph is bipartite: orders on one side, tracking numbers on the other. Each round
-spreads the smallest order id from orders to their tracking numbers and back, with two
-aggregations whose partial (map-side) minimum keeps a very common number cheap. Rounds
-stop when no label changes; the number of rounds grows with the longest chain of links,
-not with the data size. Each round's labels are written out so lineage stays short.
+Every order of a shared number is linked to the number's smallest order, so a very common
+number adds one link for each of its orders, never all pairs.
 """
 
 from __future__ import annotations
@@ -14,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelwatch.operators.components import connected_components
+
 
 def shared_number_links(raw: DataFrame) -> DataFrame:
     """Distinct (tracking_number, order_id) pairs of numbers held by two or more orders."""
@@ -27,47 +26,15 @@ def shared_number_links(raw: DataFrame) -> DataFrame:
     return pairs.join(shared.select("tracking_number"), "tracking_number", "left_semi")
 
 
-def _spread(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """One hop: orders to their numbers and back, keeping the smallest label."""
-    number_labels = links.join(labels, "order_id").groupBy("tracking_number").agg(
-        F.min("label").alias("label")
-    )
-    return links.join(number_labels, "tracking_number").groupBy("order_id").agg(
-        F.min("label").alias("label")
-    )
-
-
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)")).alias("s")).first().s
-
-
-def connected_orders(
-    links: DataFrame,
-    materialize: Callable[[DataFrame, int], DataFrame],
-    max_rounds: int = 100,
-    hops_per_round: int = 2,
-) -> DataFrame:
+def connected_orders(links: DataFrame, materialize: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """(order_id, cluster_id, cluster_size) for every order in ``links``.
 
-    ``cluster_id`` is the smallest order id of the connected group. ``materialize`` writes
-    a round's labels and returns them read back (cutting lineage).
+    ``cluster_id`` is the smallest order id of the connected group. ``materialize`` writes a
+    table under a name and returns it read back (cutting lineage).
     """
-    links = materialize(links, -1)
-    labels = materialize(links.select("order_id").distinct().withColumn("label", F.col("order_id")), 0)
-    total = _label_sum(labels)
-    for round_no in range(1, max_rounds + 1):
-        spread = labels
-        for _ in range(hops_per_round):
-            spread = _spread(links, spread)
-        labels = materialize(spread, round_no)
-        # Labels never grow, so an unchanged sum means that no label changed.
-        new_total = _label_sum(labels)
-        if new_total == total:
-            break
-        total = new_total
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "order_id", F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    links = materialize(links, "number-links")
+    smallest = links.groupBy("tracking_number").agg(F.min("order_id").alias("smallest"))
+    pairs = links.join(smallest, "tracking_number").select("order_id", "smallest")
+    roots = materialize(connected_components(pairs, materialize, "order_id", "smallest"), "order-roots")
+    groups = roots.groupBy("root").agg(F.min("node").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return roots.join(groups, "root").select(F.col("node").alias("order_id"), "cluster_id", "cluster_size")

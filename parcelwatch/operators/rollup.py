@@ -6,9 +6,8 @@ name, each with NULL read as '' and compared by code point. The order depends on
 row content, so results do not depend on partitioning or arrival order.
 
 Skew: one order may hold a large share of all rows. A cheap counting pass (one
-combinable aggregate) finds the heavy orders: those with more than ``heavy_min_rows`` rows
-and more than 1/``heavy_share`` of all rows, so there are at most ``heavy_share`` of them
-and their ids can be broadcast. Ordinary orders roll up with one shuffle on the order id.
+combinable aggregate) finds the heavy orders: those with more than ``heavy_min_rows`` rows,
+so few that their ids can be broadcast. Ordinary orders roll up with one shuffle on the order id.
 Heavy orders roll up in two levels: level one groups by (order, hour of creation), so
 each chunk's rows are sorted and joined in their own task after map-side partial
 aggregation; level two concatenates the pre-joined pieces in hour order, which equals the
@@ -24,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatch import schemas
-from parcelwatch.functions import collapse_empty_slots, strip_leading_separator
+from parcelwatch.config import Config
+from parcelwatch.functions import collapse_empty_slots, contains_text, strip_leading_separator
 
 # Shipment fields in the order they break ties after the creation time.
 ROW_ORDER_FIELDS = (
@@ -36,9 +36,8 @@ ROW_ORDER_FIELDS = (
 )
 
 DEFAULT_CHUNK_UNIT = "hour"
-# An order is heavy above this many rows and above this fraction (1/n) of all rows.
-HEAVY_MIN_ROWS = 10_000
-HEAVY_SHARE = 100_000
+# An order is heavy above this many rows: the most that one task sorts as a single list.
+HEAVY_MIN_ROWS = 100_000
 
 
 def _field_of(array: str, field: str) -> Column:
@@ -54,14 +53,14 @@ def _join(values: Column, skip_nulls: bool) -> Column:
     return joined
 
 
-def heavy_orders(rows: DataFrame, heavy_min_rows: int = HEAVY_MIN_ROWS,
-                 heavy_share: int = HEAVY_SHARE) -> DataFrame:
-    """Order ids (NULL included) holding more than max(``heavy_min_rows``, total /
-    ``heavy_share``) rows; at most ``heavy_share`` ids by construction."""
+def heavy_orders(rows: DataFrame, heavy_min_rows: int = HEAVY_MIN_ROWS) -> DataFrame:
+    """Order ids (NULL included) holding more than ``heavy_min_rows`` rows.
+
+    There is at most one such id for every ``heavy_min_rows`` rows, about 80 MB of ids in a
+    feed of 10^12 rows.
+    """
     counts = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
-    total = rows.count()
-    threshold = max(heavy_min_rows, total // heavy_share)
-    return counts.where(F.col("_rows") > threshold).select(F.col("order_id").alias("_heavy_key"))
+    return counts.where(F.col("_rows") > heavy_min_rows).select(F.col("order_id").alias("_heavy_key"))
 
 
 def _collect_entries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,7 +77,6 @@ def ordered_lists(
     skip_nulls: bool = False,
     chunk_unit: str = DEFAULT_CHUNK_UNIT,
     heavy_min_rows: int = HEAVY_MIN_ROWS,
-    heavy_share: int = HEAVY_SHARE,
 ) -> DataFrame:
     """Per ``order_id``: earliest creation time, tracking-number count and joined lists.
 
@@ -86,19 +84,25 @@ def ordered_lists(
     ``fields``, holding that field's values joined with ','. With ``skip_nulls`` NULL
     values leave no slot; otherwise a NULL leaves an empty slot.
     """
-    value = (lambda f: F.col(f)) if skip_nulls else (lambda f: F.coalesce(F.col(f), F.lit("")))
+    # Each value is held once: as '' where it is NULL, with a flag if NULLs matter later.
     entry = F.struct(
         F.col("created_date_utc").alias("created"),
-        *[F.coalesce(F.col(f), F.lit("")).alias(f"k_{f}") for f in ROW_ORDER_FIELDS],
-        *[value(f).alias(f"v_{f}") for f in fields],
+        *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in ROW_ORDER_FIELDS],
+        *[F.col(f).isNull().alias(f"no_{f}") for f in fields if skip_nulls],
     )
+
+    def values(field: str) -> Column:
+        if skip_nulls:
+            return F.transform("entries", lambda e: F.when(~e[f"no_{field}"], e[field]))
+        return _field_of("entries", field)
+
     keyed = rows.select("order_id", "created_date_utc", "tracking_number", entry.alias("entry"))
-    heavy = F.broadcast(heavy_orders(rows, heavy_min_rows, heavy_share))
+    heavy = F.broadcast(heavy_orders(rows, heavy_min_rows))
     is_heavy = keyed["order_id"].eqNullSafe(heavy["_heavy_key"])
 
     ordinary = _collect_entries(keyed.join(heavy, is_heavy, "left_anti"), ["order_id"]).select(
         "order_id", "first_created", "tracked",
-        *[_join(_field_of("entries", f"v_{f}"), skip_nulls).alias(f) for f in fields],
+        *[_join(values(f), skip_nulls).alias(f) for f in fields],
     )
 
     chunks = _collect_entries(
@@ -112,7 +116,7 @@ def ordered_lists(
         "tracked",
         F.struct(
             F.col("chunk"),
-            *[_join(_field_of("entries", f"v_{f}"), skip_nulls).alias(f) for f in fields],
+            *[_join(values(f), skip_nulls).alias(f) for f in fields],
         ).alias("piece"),
     )
     heavy_lists = (
@@ -138,7 +142,6 @@ def rollup_orders(
     widths: Mapping[str, int] | None = None,
     chunk_unit: str = DEFAULT_CHUNK_UNIT,
     heavy_min_rows: int = HEAVY_MIN_ROWS,
-    heavy_share: int = HEAVY_SHARE,
 ) -> DataFrame:
     """One row per ``order_id`` (NULL is one key) with the eight roll-up columns.
 
@@ -149,8 +152,7 @@ def rollup_orders(
     """
     widths = widths or {}
     fields = [source for _, source in schemas.LIST_SOURCES]
-    lists = ordered_lists(clean, fields, chunk_unit=chunk_unit, heavy_min_rows=heavy_min_rows,
-                          heavy_share=heavy_share)
+    lists = ordered_lists(clean, fields, chunk_unit=chunk_unit, heavy_min_rows=heavy_min_rows)
 
     def finish(list_name: str, source: str) -> Column:
         c = F.col(source)
@@ -171,6 +173,28 @@ def rollup_orders(
     )
 
 
+def rollup_flags(clean: DataFrame, cfg: Config) -> DataFrame:
+    """The roll-up as far as the alert rules look at it, without building any list.
+
+    Columns are those of ``rollup_orders``; the status and center lists hold only the failure
+    marker and the watched center's marker where some row of the order has them, and the
+    other lists are NULL. Every value is a sum, minimum or maximum, so tasks combine an
+    order's rows before the shuffle.
+    """
+    def marker(column: str, text: str) -> Column:
+        return F.coalesce(F.max(F.when(contains_text(column, text), F.lit(text))), F.lit(""))
+
+    flags = clean.groupBy("order_id").agg(
+        F.min("created_date_utc").cast("date").alias("created_date_utc_min"),
+        F.count("tracking_number").alias("tracking_number_count"),
+        marker("external_fulfillment_status", cfg.failure_marker).alias("external_fulfillment_status_list"),
+        marker("dc", cfg.watched_center_marker).alias("dc_list"),
+    )
+    return flags.select(*(
+        F.col(f.name) if f.name in flags.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.ROLLUP
+    ))
+
+
 def rollup_tracked(clean: DataFrame, chunk_unit: str = DEFAULT_CHUNK_UNIT) -> DataFrame:
     """Per-order summary over rows that have a tracking number ('' counts as one).
 

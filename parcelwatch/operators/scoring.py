@@ -4,7 +4,9 @@ Orders whose first shipment record is older than the lookback window have settle
 outcomes and form the training set; recent orders are scored. Features describe the
 order and its shipment rows without using the outcome itself: centers, carriers, order
 value, destination and channel. Training and scoring run as Spark ML stages on the
-executors; only the fitted coefficients live on the driver.
+executors; only the fitted coefficients live on the driver. Features use an order's first
+shipment record and its order row only, which are known at once for old and new orders alike;
+outcomes come from later records.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from parcelwatch.functions import contains_any
 
 CATEGORICAL = ("site_name", "requested_shipping_class", "payment_method", "first_center")
 NUMERIC = (
-    "shipment_rows", "center_count", "total_price_filled", "international", "po_box",
+    "total_price_filled", "international", "po_box",
     "first_hour", "first_weekday",
 )
 
@@ -35,18 +37,16 @@ def order_features(clean: DataFrame, orders: DataFrame, cfg: Config) -> DataFram
     Outcome columns: ``first_created``, ``failed`` (some row reports a failure),
     ``first_tracked`` (earliest creation time of a tracked row).
     """
+    fails = F.coalesce(F.lower("external_fulfillment_status").contains(cfg.failure_marker), F.lit(False))
     first_entry = F.min(F.struct(
-        F.col("created_date_utc"), F.coalesce(F.col("dc"), F.lit("unknown")).alias("center")))
+        F.col("created_date_utc"), F.coalesce(F.col("dc"), F.lit("unknown")).alias("center"), fails.alias("failed")))
     shipments = (
         clean.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
             F.min("created_date_utc").alias("first_created"),
-            F.count(F.lit(1)).alias("shipment_rows"),
-            F.count_distinct("dc").alias("center_count"),
             first_entry.alias("_first"),
-            F.max(F.coalesce(F.lower("external_fulfillment_status").contains(cfg.failure_marker),
-                             F.lit(False))).alias("failed"),
+            F.max(fails).alias("failed"),
             F.min(F.when(F.col("tracking_number").isNotNull(), F.col("created_date_utc"))).alias("first_tracked"),
         )
     )
@@ -64,7 +64,7 @@ def order_features(clean: DataFrame, orders: DataFrame, cfg: Config) -> DataFram
     )
     joined = shipments.join(order_rows, "order_id", "left")
     return joined.select(
-        "order_id", "first_created", "failed", "first_tracked", "shipment_rows", "center_count",
+        "order_id", "first_created", "failed", "first_tracked", F.col("_first.failed").alias("failed_at_once"),
         *[F.coalesce(F.nullif(F.trim(F.col(c)), F.lit("")), F.lit("unknown")).alias(c)
           for c in CATEGORICAL[:3]],
         F.col("_first.center").alias("first_center"),
@@ -109,7 +109,8 @@ def _settled(features: DataFrame, cfg: Config) -> Column:
 def failure_risk(clean: DataFrame, orders: DataFrame, cfg: Config) -> DataFrame:
     """Chance of a failed fulfilment for recent orders that have not failed yet."""
     features = order_features(clean, orders, cfg)
-    train = features.where(_settled(features, cfg)).withColumn("label", F.col("failed").cast("int"))
+    later = _settled(features, cfg) & ~F.col("failed_at_once")
+    train = features.where(later).withColumn("label", F.col("failed").cast("int"))
     open_orders = features.where(~_settled(features, cfg) & ~F.col("failed"))
     return _train_and_score(train, open_orders, "label", "failure_risk")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,8 @@ from parcelwatch.config import Config
 from parcelwatch.operators import rules
 from parcelwatch.operators.audit import distinct_dc_lists
 from parcelwatch.operators.compare import compare_to_snapshot, enrich_with_orders
-from parcelwatch.operators.rollup import rollup_orders
+from parcelwatch.operators.rollup import rollup_flags, rollup_orders
+from parcelwatch.operators.rule_reports import matched_rules
 from parcelwatch.plans.context import JobContext
 from parcelwatch.sources import SnapshotStore, TableSink
 
@@ -28,6 +28,7 @@ def run_alerts(
     rule_set: Mapping[str, Callable[[Config], Column]] = rules.DAILY_RULES,
     collapse: bool = False,
     save_snapshot: bool = True,
+    before_commit: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """Run the whole job and return one row per distinct (rule, order_id) match.
 
@@ -35,8 +36,8 @@ def run_alerts(
     version or to ``scratch``, so that the alerts and the next snapshot come from one view
     of the input), attach order data unless
     ``orders`` is None, compare with the latest complete snapshot, publish one table per
-    rule (as concurrent jobs), and only then commit the next snapshot version. A stop before the
-    save leaves the old snapshot in place, so a retry repeats alerts instead of losing
+    rule in a single write, call ``before_commit`` with the roll-up for further tables, and only
+    then commit the next snapshot version. A stop before the save leaves the old snapshot in place, so a retry repeats alerts instead of losing
     them.
     """
     rollup = rollup_orders(clean, collapse=collapse)
@@ -47,17 +48,10 @@ def run_alerts(
     else:
         current = scratch.materialize("current_rollup", rollup)
     base = current if orders is None else enrich_with_orders(current, orders)
-    # The comparison is reused by every rule. Its lineage is short (the written roll-up and
-    # immutable inputs), so a cached copy that loses blocks is rebuilt identically.
-    comparison = compare_to_snapshot(base, store.read_for_comparison()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        comparison.count()
-        published = tables.publish_all(
-            {rules.OUTPUT_TABLE_PREFIX + name: comparison.where(condition(cfg))
-             for name, condition in rule_set.items()}
-        )
-    finally:
-        comparison.unpersist()
+    matched = matched_rules(compare_to_snapshot(base, store.read_for_comparison()), cfg, rule_set)
+    published = tables.publish_split(matched, "rule", {name: rules.OUTPUT_TABLE_PREFIX + name for name in rule_set})
+    if before_commit is not None:
+        before_commit(current)
     matches = [
         published[rules.OUTPUT_TABLE_PREFIX + name].select(F.lit(name).alias("rule"), "order_id")
         for name in rule_set
@@ -73,6 +67,12 @@ def comparison(ctx: JobContext) -> DataFrame:
     return compare_to_snapshot(current, ctx.snapshot_store().read_for_comparison())
 
 
+def flag_comparison(ctx: JobContext) -> DataFrame:
+    """As ``comparison`` for summaries of the alert sets: orders carry flags instead of lists."""
+    current = enrich_with_orders(rollup_flags(ctx.clean, ctx.cfg), ctx.clean_orders)
+    return compare_to_snapshot(current, ctx.snapshot_store().read_for_comparison())
+
+
 def _publish_rule(spark: SparkSession, data_dir: str, table: str, rule) -> DataFrame:
     ctx = JobContext(spark, data_dir, job=table)
     return ctx.tables.publish(rules.OUTPUT_TABLE_PREFIX + table, rule(comparison(ctx), ctx.cfg))
@@ -128,6 +128,12 @@ def fulfillment_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_run(JobContext(spark, data_dir, job="fulfillment_alert_run"))
 
 
+def first_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first daily run of an installation: no saved snapshot is read, the first one is saved."""
+    ctx = JobContext(spark, data_dir, job="first_alert_run")
+    return run_alerts(ctx.clean, ctx.clean_orders, ctx.snapshot_store(seeded=False), ctx.tables, ctx.scratch, ctx.cfg)
+
+
 def alert_preview_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job without saving a snapshot, so reruns repeat the same alerts."""
     return daily_run(JobContext(spark, data_dir, job="alert_preview_run"), save_snapshot=False)
@@ -137,7 +143,6 @@ def shipment_only_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier job: collapsed roll-up, no order data, three rules, then the snapshot."""
     ctx = JobContext(spark, data_dir, job="shipment_only_alert_run")
     matches = run_alerts(ctx.clean, None, ctx.snapshot_store(), ctx.tables, ctx.scratch, ctx.cfg,
-                         rule_set=rules.SHIPMENT_ONLY_RULES, collapse=True)
-    store = ctx.snapshot_store()
-    ctx.tables.publish("distinct_dc_lists", distinct_dc_lists(store.read(store.latest_version())))
+                         rule_set=rules.SHIPMENT_ONLY_RULES, collapse=True,
+                         before_commit=lambda rollup: ctx.tables.publish("distinct_dc_lists", distinct_dc_lists(rollup)))
     return matches

@@ -10,6 +10,7 @@ warehouse folder), never on a machine-local path.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from functools import cached_property
 
@@ -26,7 +27,10 @@ SNAPSHOT_FILE = "order_snapshot.parquet"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for job state: ``spark.checkpoint.dir`` if set."""
+    """The cluster's shared folder for job state: ``spark.checkpoint.dir`` if set.
+
+    Without it the SQL warehouse folder is used, unless that is a local path on a cluster.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         try:
@@ -34,7 +38,11 @@ def shared_folder(spark: SparkSession) -> str:
         except Exception:  # a session without a local SparkContext (Spark Connect)
             folder = None
     if not folder:
+        master = spark.conf.get("spark.master", "")
         folder = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.fullmatch(r"local(\[.*\])?", master) and re.match(r"(file:)?/", folder):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share; "
+                             f"{folder} is local to each machine")
     return folder.rstrip("/")
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatch.operators import audit, centers, changes, rule_reports, rules
 from parcelwatch.operators.rollup import rollup_orders
+from parcelwatch.operators.spikes import failure_spikes
 from parcelwatch.plans import alerts
 from parcelwatch.plans.context import JobContext
 
@@ -99,21 +99,12 @@ def order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_by_validity(ctx: JobContext, name: str, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Publish the valid rows and the quarantined rows (with reasons); return both read back.
+    """Publish the valid and the quarantined rows in one write; return both read back.
 
-    The checked rows are computed once and cached while the two tables are written; a lost
-    block is recomputed from the immutable input.
+    Both tables have a ``reasons`` column, which is empty for valid rows.
     """
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked.count()
-        out = ctx.tables.publish_all({
-            f"validated_{name}": checked.where("valid").drop("reasons", "valid"),
-            f"quarantined_{name}": checked.where("NOT valid").drop("valid"),
-        })
-    finally:
-        checked.unpersist()
-    return out[f"validated_{name}"], out[f"quarantined_{name}"]
+    out = ctx.tables.publish_split(checked, "valid", {"true": f"validated_{name}", "false": f"quarantined_{name}"})
+    return out[f"validated_{name}"].drop("reasons"), out[f"quarantined_{name}"]
 
 
 # -- changes against the snapshot --------------------------------------------------------
@@ -218,19 +209,25 @@ def customer_notice_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_counts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of each of the six alert sets."""
     ctx = _ctx(spark, data_dir, "alert_counts_by_rule")
-    return rule_reports.alert_counts(alerts.comparison(ctx), ctx.cfg)
+    return rule_reports.alert_counts(alerts.flag_comparison(ctx), ctx.cfg)
 
 
 def rule_overlap_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders caught by two or more rules."""
     ctx = _ctx(spark, data_dir, "rule_overlap_orders")
-    return rule_reports.rule_overlap(alerts.comparison(ctx), ctx.cfg)
+    return rule_reports.rule_overlap(alerts.flag_comparison(ctx), ctx.cfg)
 
 
 def alert_value_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order value behind each alert set."""
     ctx = _ctx(spark, data_dir, "alert_value_by_rule")
-    return rule_reports.alert_value(alerts.comparison(ctx), ctx.cfg)
+    return rule_reports.alert_value(alerts.flag_comparison(ctx), ctx.cfg)
+
+
+def center_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a distribution center failed far more shipments than in the four weeks before."""
+    ctx = _ctx(spark, data_dir, "center_failure_spikes")
+    return failure_spikes(ctx.clean, ctx.cfg.failure_marker)
 
 
 def tracking_link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +237,7 @@ def tracking_link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir, "tracking_link_clusters")
     return connected_orders(
         shared_number_links(ctx.fulfillments),
-        lambda df, round_no: ctx.scratch.materialize(f"labels_round_{round_no}", df),
+        lambda df, name: ctx.scratch.materialize(name, df),
     )
 
 

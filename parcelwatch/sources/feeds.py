@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -36,14 +39,31 @@ def conform(df: DataFrame, schema: StructType, widths: Mapping[str, int] | None
     return df.select(*out)
 
 
+def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan all Parquet files of a feed into ``schema``, whatever columns and types each file has.
+
+    A column is NULL only for the rows of files that lack it. If files store a column with
+    different types, the files of each layout are read as they are stored and then conformed.
+    """
+    try:
+        return conform(spark.read.option("mergeSchema", True).parquet(path), schema)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    layouts: dict[str, list[str]] = {}
+    for file in spark.read.schema(schema).parquet(path).inputFiles():
+        layouts.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    return reduce(DataFrame.unionByName, (conform(spark.read.parquet(*files), schema) for files in layouts.values()))
+
+
 def read_fulfillments(spark: SparkSession, path: str) -> DataFrame:
     """Scan the shipment feed (Parquet) into its ten declared columns."""
-    return conform(spark.read.parquet(path), schemas.FULFILLMENTS)
+    return read_feed(spark, path, schemas.FULFILLMENTS)
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
     """Scan the order feed (Parquet) into its 46 declared columns."""
-    return conform(spark.read.parquet(path), schemas.ORDERS)
+    return read_feed(spark, path, schemas.ORDERS)
 
 
 def read_snapshot_file(spark: SparkSession, path: str) -> DataFrame:

@@ -7,11 +7,12 @@ import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from parcelwatch.sources.snapshots import if_present
+
 _COMMITS = StructType(
     [
         StructField("table", StringType(), False),
@@ -42,9 +43,8 @@ class TableSink:
 
     def _latest(self) -> dict[str, tuple[int, str]]:
         """Latest committed (version, folder) per table name."""
-        try:
-            log = self.spark.read.schema(_COMMITS).parquet(self._commit_path)
-        except AnalysisException:
+        log = if_present(lambda: self.spark.read.schema(_COMMITS).parquet(self._commit_path))
+        if log is None:
             return {}
         # One row per table name reaches the driver, however long the log grows.
         per_table = log.groupBy("table").agg(
@@ -83,6 +83,24 @@ class TableSink:
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
             futures = {name: pool.submit(self._stage, name, df) for name, df in tables.items()}
             staged = {name: future.result() for name, future in futures.items()}
+        return self._commit(staged)
+
+    def publish_split(self, df: DataFrame, column: str, tables: Mapping[str, str]) -> dict[str, DataFrame]:
+        """Publish the rows of ``df`` as one table for each value of ``column``, in a single write.
+
+        ``tables`` maps values, as Spark names their folders, to table names. A value without
+        rows gives an empty table of the same columns.
+        """
+        path = f"{self.root}/_split/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        staged = {}
+        for value, name in tables.items():
+            folder = f"{path}/{column}={value}"
+            found = if_present(lambda folder=folder: self.spark.read.parquet(folder))
+            staged[name] = folder if found is not None else self._stage(name, df.sparkSession.createDataFrame([], df.drop(column).schema))
+        return self._commit(staged)
+
+    def _commit(self, staged: Mapping[str, str]) -> dict[str, DataFrame]:
         latest = self._latest()
         now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
         records = [(name, latest.get(name, (0, ""))[0] + 1, path, now) for name, path in staged.items()]

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,16 @@ _COMMITS = StructType(
 )
 
 
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class SnapshotExistsError(RuntimeError):
     """Raised when a version that is already committed would be written again."""
 
@@ -41,7 +53,14 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.seed = seed
+        self._seed = seed
+
+    @cached_property
+    def seed(self) -> str | None:
+        """The seed's path, or None if there is no such table yet."""
+        if self._seed is None or if_present(lambda: self.spark.read.parquet(self._seed)) is None:
+            return None
+        return self._seed
 
     @property
     def _commit_path(self) -> str:
@@ -52,10 +71,7 @@ class VersionedTable:
 
     def commit_log(self) -> DataFrame | None:
         """The commit records (version, path, committed_at), or None before the first commit."""
-        try:
-            return self.spark.read.schema(_COMMITS).parquet(self._commit_path)
-        except AnalysisException:
-            return None
+        return if_present(lambda: self.spark.read.schema(_COMMITS).parquet(self._commit_path))
 
     def latest_version(self) -> int | None:
         """Highest committed version; the seed counts as version 0."""
@@ -107,6 +123,17 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self._read_path(self.version_path(version))
 
+    def read_newest(self, *keys: str) -> DataFrame:
+        """The newest row of each key over all committed versions, for tables that append changes."""
+        log = self.commit_log()
+        if log is None:
+            return self.spark.createDataFrame([], self.schema)
+        layout = StructType([*self.schema.fields, StructField("version", LongType()), StructField("attempt", StringType())])
+        committed = log.select("version", F.regexp_extract("path", "attempt=([^/]+)$", 1).alias("attempt"))
+        rows = self.spark.read.schema(layout).parquet(self.root).join(committed, ["version", "attempt"], "left_semi")
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*self.schema.fieldNames()), "version").alias("row"))
+        return newest.select("row.*")
+
     def stage(self, df: DataFrame, version: int, check: bool = True) -> tuple[str, DataFrame]:
         """Write ``df`` into a new attempt folder of ``version`` without committing it.
 

@@ -101,9 +101,9 @@ def test_rollup_ignores_partitioning_and_heavy_path(case):
     plain = _rows(rollup_orders(clean))
     assert plain == _rows(rollup_orders(clean.repartition(7).sortWithinPartitions("order_id")))
     # Every order heavy (two levels by hour or by day), and only orders above two rows heavy.
-    assert plain == _rows(rollup_orders(clean, heavy_min_rows=0, heavy_share=10**9))
-    assert plain == _rows(rollup_orders(clean, chunk_unit="day", heavy_min_rows=0, heavy_share=10**9))
-    assert plain == _rows(rollup_orders(clean, heavy_min_rows=2, heavy_share=10**9))
+    assert plain == _rows(rollup_orders(clean, heavy_min_rows=0))
+    assert plain == _rows(rollup_orders(clean, chunk_unit="day", heavy_min_rows=0))
+    assert plain == _rows(rollup_orders(clean, heavy_min_rows=2))
 
 
 def test_counts_sum_to_tracked_rows(case):

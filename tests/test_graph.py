@@ -13,7 +13,21 @@ def test_long_chain_and_separate_groups(spark, tmp_folder):
     rows += [(10, "X"), (11, "X"), (20, "Y"), (30, ""), (31, ""), (40, None), (41, None), (None, "X")]
     raw = spark.createDataFrame(rows, "order_id bigint, tracking_number string")
     sink = TableSink(spark, os.path.join(tmp_folder, "rounds"))
-    got = connected_orders(shared_number_links(raw), lambda df, n: sink.publish(f"r{n}", df),
-                           hops_per_round=1)
+    got = connected_orders(shared_number_links(raw), lambda df, name: sink.materialize(name, df))
     result = sorted(tuple(r) for r in got.collect())
     assert result == [(1, 1, 5), (2, 1, 5), (3, 1, 5), (4, 1, 5), (5, 1, 5), (10, 10, 2), (11, 10, 2)]
+
+
+def test_rounds_grow_slowly_with_a_chain(spark, tmp_folder):
+    n = 1000
+    raw = spark.range(n).selectExpr("id AS order_id", "concat('T', id) AS tracking_number").union(
+        spark.range(n).selectExpr("id + 1 AS order_id", "concat('T', id) AS tracking_number"))
+    sink, written = TableSink(spark, os.path.join(tmp_folder, "chain")), []
+
+    def materialize(df, name):
+        written.append(name)
+        return sink.materialize(name, df)
+
+    groups = connected_orders(shared_number_links(raw), materialize)
+    assert [tuple(r) for r in groups.select("cluster_id", "cluster_size").distinct().collect()] == [(0, n + 1)]
+    assert sum(name.startswith("choice-") for name in written) <= 20

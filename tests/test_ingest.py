@@ -2,10 +2,11 @@
 
 import datetime as dt
 import decimal
+import os
 
 from parcelwatch import schemas
 from parcelwatch.functions import is_readable_ship_date
-from parcelwatch.sources import conform
+from parcelwatch.sources import conform, read_fulfillments
 
 
 def test_conform_reads_by_name_and_nulls_bad_values(spark):
@@ -47,3 +48,17 @@ def test_ship_date_shapes(spark):
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.ok for r in df.select("s", is_readable_ship_date("s").alias("ok")).collect()}
     assert got == cases
+
+
+def test_files_of_a_feed_may_differ(spark, tmp_folder, tiny_dir):
+    feed = read_fulfillments(spark, os.path.join(tiny_dir, "fulfillments.parquet"))
+    half = feed.where("order_id % 2 = 0")
+    half.drop("external_fulfillment_status").coalesce(1).write.parquet(f"{tmp_folder}/a")
+    feed.where("order_id % 2 = 1").coalesce(1).write.mode("append").parquet(f"{tmp_folder}/a")
+    lacking = read_fulfillments(spark, f"{tmp_folder}/a")
+    assert lacking.where("external_fulfillment_status IS NOT NULL").count() == feed.where(
+        "order_id % 2 = 1 AND external_fulfillment_status IS NOT NULL").count() > 0
+    half.withColumn("order_id", half.order_id.cast("string")).coalesce(1).write.mode("append").parquet(f"{tmp_folder}/a")
+    typed = read_fulfillments(spark, f"{tmp_folder}/a")
+    assert typed.schema == feed.schema
+    assert typed.where("order_id IS NOT NULL").count() == lacking.count() + half.count()

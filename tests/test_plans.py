@@ -32,8 +32,8 @@ def test_heavy_orders_are_bounded(spark, odd_dir):
     from parcelwatch.operators.rollup import heavy_orders
     clean = JobContext(spark, odd_dir, job="heavy").clean
     assert heavy_orders(clean).count() == 0
-    heavy = [r._heavy_key for r in heavy_orders(clean, heavy_min_rows=100, heavy_share=10).collect()]
-    assert heavy == [2199999993]
+    heavy = [r._heavy_key for r in heavy_orders(clean, heavy_min_rows=100).collect()]
+    assert set(heavy) == {2199999993, None}
 
 
 def test_rule_query_prunes_and_pushes_filters(spark, tiny_dir, static_plans):

@@ -10,7 +10,7 @@ from parcelwatch.operators import rules
 from parcelwatch.operators.clean import clean_fulfillments, clean_orders
 from parcelwatch.operators.compare import compare_to_snapshot
 from parcelwatch.operators.rollup import rollup_orders
-from parcelwatch.plans import alerts
+from parcelwatch.plans import alerts, state
 from parcelwatch.plans.context import JobContext, shared_folder
 from parcelwatch.sources import SnapshotExistsError, SnapshotStore, TableSink
 from tests import golden
@@ -113,3 +113,12 @@ def test_job_context_uses_shared_folder(spark, tmp_folder):
     assert published.columns == list(schemas.COMPARISON_COLUMNS)
     empty = ctx.tables.read("fulf_detector_output_sossinflow_order")
     assert empty.where(F.col("order_id") == 4).count() == 1
+
+
+def test_missing_snapshot_reads_as_empty(spark, tmp_folder, tiny_dir):
+    for name in ("fulfillments", "shop_orders"):
+        spark.read.parquet(os.path.join(tiny_dir, f"{name}.parquet")).write.parquet(f"{tmp_folder}/{name}.parquet")
+    assert state.latest_snapshot(spark, tmp_folder).count() == 0
+    found = {r["rule"] for r in alerts.fulfillment_alert_run(spark, tmp_folder).collect()}
+    assert found and "multitracks" not in found
+    assert alerts.shipment_only_alert_run(spark, tmp_folder).where("rule = 'multitracks'").count() == 0
