@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch import schemas
 from parcelwatch.functions import is_readable_ship_date
-from parcelwatch.operators.rollup import ordered_lists
+from parcelwatch.operators.rollup import leading_lists
 
 
 def _reasons(*checks: tuple[str, Column]) -> Column:
@@ -36,10 +36,6 @@ def duplicate_orders(raw: DataFrame) -> DataFrame:
     return duplicate_groups(raw, ["id"])
 
 
-def distinct_order_ids(rollup: DataFrame) -> DataFrame:
-    return rollup.select("order_id").distinct()
-
-
 def rollup_grain_check(rollup: DataFrame) -> DataFrame:
     """One row: roll-up rows, distinct order ids (NULL counted once) and whether they agree."""
     return rollup.agg(
@@ -128,9 +124,9 @@ def truncation_risk(clean: DataFrame, widths: dict[str, int], failure_marker: st
     """Orders whose full lists exceed the legacy widths, and whether a cut hides a marker.
 
     A joined list's length is the sum of its values' lengths plus the separators, so the
-    lengths come from one combinable aggregation. Ordered lists are built only for orders
-    whose cut could hide a failure or the watched center, since only a list's prefix needs
-    the row order.
+    lengths come from one combinable aggregation. Only the part of a list that a cut leaves
+    needs the row order; it is built from an order's first rows, for orders whose cut could
+    hide a failure or the watched center.
     """
     name_of = {source: name for name, source in schemas.LIST_SOURCES}
     fields = list(name_of)
@@ -155,7 +151,7 @@ def truncation_risk(clean: DataFrame, widths: dict[str, int], failure_marker: st
         F.col("order_id").alias("_key")
     )
     rows = clean.join(at_risk, clean["order_id"].eqNullSafe(at_risk["_key"]), "left_semi")
-    prefixes = ordered_lists(rows, [efs, dc]).select(
+    prefixes = leading_lists(rows, [efs, dc], max(widths[name_of[efs]], widths[name_of[dc]])).select(
         F.col("order_id").alias("_key"),
         F.lower(F.substring(efs, 1, widths[name_of[efs]])).contains(failure_marker).alias("_fail_shown"),
         F.lower(F.substring(dc, 1, widths[name_of[dc]])).contains(watched_marker).alias("_watched_shown"),

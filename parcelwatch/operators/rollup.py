@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwatch import schemas
@@ -63,6 +63,16 @@ def heavy_orders(rows: DataFrame, heavy_min_rows: int = HEAVY_MIN_ROWS) -> DataF
     return counts.where(F.col("_rows") > heavy_min_rows).select(F.col("order_id").alias("_heavy_key"))
 
 
+def _with_entry(rows: DataFrame, flagged: Sequence[str] = ()) -> DataFrame:
+    """Rows with an ``entry`` that sorts in row order; ``flagged`` fields keep apart NULL and ''."""
+    entry = F.struct(
+        F.col("created_date_utc").alias("created"),
+        *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in ROW_ORDER_FIELDS],
+        *[F.col(f).isNull().alias(f"no_{f}") for f in flagged],
+    )
+    return rows.select("order_id", "created_date_utc", "tracking_number", entry.alias("entry"))
+
+
 def _collect_entries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.min("created_date_utc").alias("first_created"),
@@ -71,6 +81,35 @@ def _collect_entries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _joined_entries(fields: Sequence[str], skip_nulls: bool) -> list[Column]:
+    """One joined list per field from the sorted ``entries``."""
+    def values(field: str) -> Column:
+        if skip_nulls:
+            return F.transform("entries", lambda e: F.when(~e[f"no_{field}"], e[field]))
+        return _field_of("entries", field)
+
+    return [_join(values(f), skip_nulls).alias(f) for f in fields]
+
+
+def _join_chunks(chunks: DataFrame, fields: Sequence[str], skip_nulls: bool = False) -> DataFrame:
+    """Lists per order from one row of sorted ``entries`` for each (order, ``chunk``), in chunk order."""
+    return (
+        chunks.select("order_id", "first_created", "tracked", F.struct("chunk", *_joined_entries(fields, skip_nulls)).alias("piece"))
+        .groupBy("order_id")
+        .agg(
+            F.min("first_created").alias("first_created"),
+            F.sum("tracked").cast("bigint").alias("tracked"),
+            F.sort_array(F.collect_list("piece")).alias("pieces"),
+        )
+        .select(
+            "order_id",
+            "first_created",
+            "tracked",
+            *[_join(_field_of("pieces", f), skip_nulls).alias(f) for f in fields],
+        )
+    )
+
+
 def ordered_lists(
     rows: DataFrame,
     fields: Sequence[str],
@@ -84,25 +123,12 @@ def ordered_lists(
     ``fields``, holding that field's values joined with ','. With ``skip_nulls`` NULL
     values leave no slot; otherwise a NULL leaves an empty slot.
     """
-    # Each value is held once: as '' where it is NULL, with a flag if NULLs matter later.
-    entry = F.struct(
-        F.col("created_date_utc").alias("created"),
-        *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in ROW_ORDER_FIELDS],
-        *[F.col(f).isNull().alias(f"no_{f}") for f in fields if skip_nulls],
-    )
-
-    def values(field: str) -> Column:
-        if skip_nulls:
-            return F.transform("entries", lambda e: F.when(~e[f"no_{field}"], e[field]))
-        return _field_of("entries", field)
-
-    keyed = rows.select("order_id", "created_date_utc", "tracking_number", entry.alias("entry"))
+    keyed = _with_entry(rows, fields if skip_nulls else [])
     heavy = F.broadcast(heavy_orders(rows, heavy_min_rows))
     is_heavy = keyed["order_id"].eqNullSafe(heavy["_heavy_key"])
 
     ordinary = _collect_entries(keyed.join(heavy, is_heavy, "left_anti"), ["order_id"]).select(
-        "order_id", "first_created", "tracked",
-        *[_join(values(f), skip_nulls).alias(f) for f in fields],
+        "order_id", "first_created", "tracked", *_joined_entries(fields, skip_nulls)
     )
 
     chunks = _collect_entries(
@@ -110,49 +136,26 @@ def ordered_lists(
             "chunk", F.date_trunc(chunk_unit, "created_date_utc")
         ),
         ["order_id", "chunk"],
-    ).select(
-        "order_id",
-        "first_created",
-        "tracked",
-        F.struct(
-            F.col("chunk"),
-            *[_join(values(f), skip_nulls).alias(f) for f in fields],
-        ).alias("piece"),
-    )
-    heavy_lists = (
-        chunks.groupBy("order_id")
-        .agg(
-            F.min("first_created").alias("first_created"),
-            F.sum("tracked").cast("bigint").alias("tracked"),
-            F.sort_array(F.collect_list("piece")).alias("pieces"),
-        )
-        .select(
-            "order_id",
-            "first_created",
-            "tracked",
-            *[_join(_field_of("pieces", f), skip_nulls).alias(f) for f in fields],
-        )
     )
-    return ordinary.unionByName(heavy_lists)
+    return ordinary.unionByName(_join_chunks(chunks, fields, skip_nulls))
 
 
-def rollup_orders(
-    clean: DataFrame,
-    collapse: bool = False,
-    widths: Mapping[str, int] | None = None,
-    chunk_unit: str = DEFAULT_CHUNK_UNIT,
-    heavy_min_rows: int = HEAVY_MIN_ROWS,
-) -> DataFrame:
-    """One row per ``order_id`` (NULL is one key) with the eight roll-up columns.
+def leading_lists(rows: DataFrame, fields: Sequence[str], characters: int) -> DataFrame:
+    """Per ``order_id``: joined lists that agree with the complete ones in their first ``characters``.
 
-    ``tracked`` counts non-NULL tracking numbers, '' and repeats included. The tracking
-    list loses one leading comma at the end. ``collapse`` first replaces ',,' by ','
-    twice (the earlier job's form); ``widths`` first cuts lists to legacy widths, in
-    characters, while counts and dates still use every row.
+    Every value after the first adds a comma, so one row more than that covers them. Tasks
+    drop an order's later rows before the shuffle.
     """
+    in_order = Window.partitionBy("order_id").orderBy(
+        F.col("created_date_utc").asc_nulls_first(), *[F.coalesce(F.col(f), F.lit("")) for f in ROW_ORDER_FIELDS]
+    )
+    first = rows.withColumn("_place", F.row_number().over(in_order)).where(F.col("_place") <= characters + 1)
+    return _collect_entries(_with_entry(first), ["order_id"]).select("order_id", *_joined_entries(fields, skip_nulls=False))
+
+
+def _rollup_columns(lists: DataFrame, collapse: bool = False, widths: Mapping[str, int] | None = None) -> DataFrame:
+    """The eight roll-up columns from an order's joined lists."""
     widths = widths or {}
-    fields = [source for _, source in schemas.LIST_SOURCES]
-    lists = ordered_lists(clean, fields, chunk_unit=chunk_unit, heavy_min_rows=heavy_min_rows)
 
     def finish(list_name: str, source: str) -> Column:
         c = F.col(source)
@@ -173,6 +176,45 @@ def rollup_orders(
     )
 
 
+def rollup_orders(
+    clean: DataFrame,
+    collapse: bool = False,
+    widths: Mapping[str, int] | None = None,
+    chunk_unit: str = DEFAULT_CHUNK_UNIT,
+    heavy_min_rows: int = HEAVY_MIN_ROWS,
+) -> DataFrame:
+    """One row per ``order_id`` (NULL is one key) with the eight roll-up columns.
+
+    ``tracked`` counts non-NULL tracking numbers, '' and repeats included. The tracking
+    list loses one leading comma at the end. ``collapse`` first replaces ',,' by ','
+    twice (the earlier job's form); ``widths`` first cuts lists to legacy widths, in
+    characters, while counts and dates still use every row.
+    """
+    fields = [source for _, source in schemas.LIST_SOURCES]
+    lists = ordered_lists(clean, fields, chunk_unit=chunk_unit, heavy_min_rows=heavy_min_rows)
+    return _rollup_columns(lists, collapse, widths)
+
+
+def order_pieces(clean: DataFrame) -> DataFrame:
+    """One piece for each order and hour of creation: its rows in row order, earliest time and count.
+
+    Pieces of rows that arrive later are appended to earlier ones; ``rollup_pieces`` puts
+    them together.
+    """
+    hour = F.substring(F.col("created_date_utc").cast("string"), 1, len("yyyy-MM-dd HH"))
+    return _collect_entries(_with_entry(clean).withColumn("chunk", hour), ["order_id", "chunk"])
+
+
+def rollup_pieces(pieces: DataFrame) -> DataFrame:
+    """The result of ``rollup_orders`` from the pieces of all clean rows."""
+    chunks = pieces.groupBy("order_id", "chunk").agg(
+        F.min("first_created").alias("first_created"),
+        F.sum("tracked").alias("tracked"),
+        F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"),
+    )
+    return _rollup_columns(_join_chunks(chunks, [source for _, source in schemas.LIST_SOURCES]))
+
+
 def rollup_flags(clean: DataFrame, cfg: Config) -> DataFrame:
     """The roll-up as far as the alert rules look at it, without building any list.
 

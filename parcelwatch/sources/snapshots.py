@@ -123,15 +123,22 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self._read_path(self.version_path(version))
 
-    def read_newest(self, *keys: str) -> DataFrame:
-        """The newest row of each key over all committed versions, for tables that append changes."""
+    def read_all(self) -> DataFrame:
+        """The rows of all committed versions with their ``version``, for tables that append changes.
+
+        Committed attempts are chosen by a join, so the driver never lists the versions.
+        """
         log = self.commit_log()
-        if log is None:
-            return self.spark.createDataFrame([], self.schema)
         layout = StructType([*self.schema.fields, StructField("version", LongType()), StructField("attempt", StringType())])
+        if log is None:
+            return self.spark.createDataFrame([], layout).drop("attempt")
         committed = log.select("version", F.regexp_extract("path", "attempt=([^/]+)$", 1).alias("attempt"))
-        rows = self.spark.read.schema(layout).parquet(self.root).join(committed, ["version", "attempt"], "left_semi")
-        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*self.schema.fieldNames()), "version").alias("row"))
+        rows = self.spark.read.schema(layout).parquet(self.root)
+        return rows.join(committed, ["version", "attempt"], "left_semi").select(*self.schema.fieldNames(), "version")
+
+    def read_newest(self, *keys: str) -> DataFrame:
+        """The newest row of each key over all committed versions."""
+        newest = self.read_all().groupBy(*keys).agg(F.max_by(F.struct(*self.schema.fieldNames()), "version").alias("row"))
         return newest.select("row.*")
 
     def stage(self, df: DataFrame, version: int, check: bool = True) -> tuple[str, DataFrame]:
