@@ -452,3 +452,38 @@ CARRIER_NAME_SPELLINGS_SQL = """SELECT shipping_carrier, count(*) AS shipment_ro
 BUYER_CONCENTRATION_SQL = """SELECT buyer_user_id, count(DISTINCT id) AS orders, count(*) AS order_rows,
   CAST(coalesce(sum(total_price), 0) AS DECIMAL(20, 2)) AS total_value
 FROM shop_orders GROUP BY buyer_user_id"""
+
+# -- follow-up -------------------------------------------------------------------------------
+_STAFF_RULES = {name: rule for name, rule in DAILY_RULE_PREDICATES.items() if name != "multitracks"}
+_SAVED = """last_run AS (
+  SELECT as_of AS this_run, as_of - CASE isodow(as_of) WHEN 1 THEN 3 WHEN 7 THEN 2 ELSE 1 END AS as_of FROM params),
+saved AS (SELECT s.*, o.* FROM order_snapshot s LEFT JOIN clean_orders o ON s.order_id = o.id)"""
+
+
+def _staff_pairs(source: str, days: str) -> str:
+    return "\n  UNION ".join(
+        f"SELECT '{name}' AS rule, order_id FROM {source}, {days} WHERE {rule}" for name, rule in _STAFF_RULES.items()
+    )
+
+
+STAFF_ALERT_FOLLOWUP_SQL = _PIPELINE.rstrip("\n") + f""",
+{_SAVED},
+now_open AS ({_staff_pairs('cmp', 'params')}),
+then_open AS ({_staff_pairs('saved', 'last_run')})
+SELECT coalesce(n.rule, t.rule) AS rule, coalesce(n.order_id, t.order_id) AS order_id,
+       CASE WHEN t.rule IS NULL THEN 'new' WHEN n.rule IS NULL THEN 'ended' ELSE 'open' END AS state
+FROM now_open n FULL JOIN then_open t ON n.rule = t.rule AND n.order_id IS NOT DISTINCT FROM t.order_id
+WHERE coalesce(n.rule, t.rule) <> 'unshipped_warning' OR (SELECT isodow(as_of) FROM params) < 6"""
+
+
+def _numbers(column: str) -> str:
+    return f"list_filter(list_transform(string_split(coalesce({column}, ''), ','), lambda x: trim(x, ' ')), lambda x: x <> '')"
+
+
+PACKAGE_NOTICE_OUTBOX_SQL = _PIPELINE.rstrip("\n") + f""",
+numbers AS (
+  SELECT order_id, lower(trim(buyer_email_address, ' ')) AS email,
+         unnest({_numbers('tracking_number_list')}) AS number, {_numbers('tracking_number_list_existing')} AS saved
+  FROM cmp, params WHERE {_MULTITRACKS})
+SELECT order_id, email, list(DISTINCT number ORDER BY number) AS new_tracking_numbers
+FROM numbers WHERE email <> '' AND NOT list_contains(saved, number) GROUP BY order_id, email"""
