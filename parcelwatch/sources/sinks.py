@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from parcelwatch.sources.snapshots import if_present
+from parcelwatch.sources.snapshots import commit_records, if_present
 
 _COMMITS = StructType(
     [
@@ -69,7 +68,7 @@ class TableSink:
         Cuts lineage for the caller; no commit record, since only the returned frame
         refers to the folder.
         """
-        return self.spark.read.parquet(self._stage(name, df))
+        return self.spark.read.schema(df.schema).parquet(self._stage(name, df))
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         return self.publish_all({name: df})[name]
@@ -83,7 +82,7 @@ class TableSink:
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
             futures = {name: pool.submit(self._stage, name, df) for name, df in tables.items()}
             staged = {name: future.result() for name, future in futures.items()}
-        return self._commit(staged)
+        return self._commit({name: (path, tables[name].schema) for name, path in staged.items()})
 
     def publish_split(self, df: DataFrame, column: str, tables: Mapping[str, str]) -> dict[str, DataFrame]:
         """Publish the rows of ``df`` as one table for each value of ``column``, in a single write.
@@ -93,18 +92,18 @@ class TableSink:
         """
         path = f"{self.root}/_split/attempt={uuid.uuid4().hex}"
         df.write.mode("errorifexists").partitionBy(column).parquet(path)
-        staged = {}
+        staged, rows = {}, df.drop(column)
         for value, name in tables.items():
             folder = f"{path}/{column}={value}"
-            found = if_present(lambda folder=folder: self.spark.read.parquet(folder))
-            staged[name] = folder if found is not None else self._stage(name, df.sparkSession.createDataFrame([], df.drop(column).schema))
+            found = if_present(lambda folder=folder: self.spark.read.schema(rows.schema).parquet(folder))
+            staged[name] = (folder if found is not None else self._stage(name, rows.where(F.lit(False))), rows.schema)
         return self._commit(staged)
 
-    def _commit(self, staged: Mapping[str, str]) -> dict[str, DataFrame]:
+    def _commit(self, staged: Mapping[str, tuple[str, StructType]]) -> dict[str, DataFrame]:
+        """Commit folders, given with the layout of their rows, and return them read back."""
         latest = self._latest()
-        now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-        records = [(name, latest.get(name, (0, ""))[0] + 1, path, now) for name, path in staged.items()]
-        self.spark.createDataFrame(records, _COMMITS).coalesce(1).write.mode("append").parquet(
-            self._commit_path
-        )
-        return {name: self.spark.read.parquet(path) for name, path in staged.items()}
+        records = [
+            {"table": name, "version": latest.get(name, (0, ""))[0] + 1, "path": path} for name, (path, _) in staged.items()
+        ]
+        commit_records(self.spark, records, _COMMITS).write.mode("append").parquet(self._commit_path)
+        return {name: self.spark.read.schema(layout).parquet(path) for name, (path, layout) in staged.items()}

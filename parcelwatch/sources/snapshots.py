@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -43,6 +43,15 @@ def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
         return None
 
 
+def commit_records(spark: SparkSession, records: Sequence[Mapping[str, object]], layout: StructType) -> DataFrame:
+    """Rows of a commit log, stamped with the present time; built from literals, so no Python worker starts."""
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(sep=" ")
+    rows = [
+        F.struct(*(F.lit(record.get(f.name, now)).cast(f.dataType).alias(f.name) for f in layout.fields)) for record in records
+    ]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+
+
 class SnapshotExistsError(RuntimeError):
     """Raised when a version that is already committed would be written again."""
 
@@ -109,8 +118,10 @@ class VersionedTable:
             raise KeyError(f"version {version} of {self.root} is not committed")
         return first.path
 
-    def _read_path(self, path: str) -> DataFrame:
-        df = self.spark.read.parquet(path)
+    def _read_path(self, path: str, stored: StructType | None = None) -> DataFrame:
+        """Rows of a folder; ``stored`` is their layout where it is known, which saves looking it up."""
+        reader = self.spark.read if stored is None else self.spark.read.schema(stored)
+        df = reader.parquet(path)
         return conform(df, self.schema) if self.schema is not None else df
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -152,14 +163,12 @@ class VersionedTable:
         path = self.new_attempt_path(version)
         out = df.select(*self.schema.fieldNames()) if self.schema is not None else df
         out.write.mode("errorifexists").parquet(path)
-        return path, self._read_path(path)
+        return path, self._read_path(path, out.schema)
 
     def commit(self, version: int, path: str) -> None:
         """Mark a staged attempt as the content of ``version``."""
-        record = self.spark.createDataFrame(
-            [(version, path, dt.datetime.now(dt.UTC).replace(tzinfo=None))], _COMMITS
-        )
-        record.coalesce(1).write.mode("append").parquet(self._commit_path)
+        record = commit_records(self.spark, [{"version": version, "path": path}], _COMMITS)
+        record.write.mode("append").parquet(self._commit_path)
 
     def save(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as ``version`` (default: next after the latest) and commit it."""
