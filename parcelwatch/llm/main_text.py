@@ -2,10 +2,11 @@
 
 A page is read into its element tree. Every element's density is its characters per tag,
 lowered by the share of characters and tags that belong to links. The element whose children
-have the largest sum of densities holds the densest text; the smallest density on the path
-from it up to the body is the threshold for content, and of the elements above the threshold
-the one with the largest sum is the main subtree. What is inside that subtree but not part of
-the article by its role (menus, asides, forms, adverts, comments) is left out.
+have the largest sum of densities holds the densest text, and the smallest density on the path
+from it up to the body is the threshold for content. An article may be split over several
+elements, so the main subtree is the one around the densest element and all others beside its
+path that reach the threshold. What is inside that subtree but not part of the article by its
+role (menus, asides, forms, adverts, comments) is left out.
 """
 
 from __future__ import annotations
@@ -113,7 +114,10 @@ def parse(html: str) -> Element:
 
 
 def measure(root: Element) -> list[Element]:
-    """Fill in counts, densities and sums of child densities; elements in page order, asides left out."""
+    """Fill in counts, densities and sums of child densities; elements in page order, asides left out.
+
+    The factor for links grows with an element's size where it has none, so a page without links goes by characters per tag alone.
+    """
     order, stack = [], [root]
     while stack:
         node = stack.pop()
@@ -130,7 +134,9 @@ def measure(root: Element) -> list[Element]:
     share = root.link_chars / max(root.chars, 1)
     for node in order:
         c, t, lc, lt = node.chars, max(node.tags, 1), max(node.link_chars, 1), max(node.link_tags, 1)
-        if c:
+        if c and not root.link_tags:
+            node.density = c / t
+        elif c:
             base = log(c / max(c - node.link_chars, 1) * lc + share * c + e)
             node.density = c / t * log(max(c / lc * t / lt, 1.0)) / log(base)
         if node.parent is not None:
@@ -139,21 +145,33 @@ def measure(root: Element) -> list[Element]:
 
 
 def main_element(root: Element) -> Element:
-    """The subtree that holds the page's main text."""
+    """The subtree that holds the page's main text.
+
+    From the densest element it widens to every element above it that has another child with
+    content; lists of links beside the path are then marked as asides.
+    """
     order = measure(root)
-    best = max(order, key=lambda n: n.total)
+    best = main = max(order, key=lambda n: n.total)
     threshold, up = best.density, best
     while up is not None and up.name != "html":
         threshold, up = min(threshold, up.density), up.parent
-    main = max((n for n in order if n.density >= threshold and n.name != "html"), key=lambda n: n.total, default=best)
-    # A text's own parts may sit in several dense subtrees; the article or main element around them holds them all.
-    up = main
-    while up is not None:
-        if up.name in ("article", "main"):
-            return up
-        up = up.parent
+    # A child has content if anything in it is dense enough: a section may hold short lines beside its paragraphs.
+    densest = {id(n): n.density for n in order}
+    for node in reversed(order):
+        if node.parent is not None:
+            densest[id(node.parent)] = max(densest[id(node.parent)], densest[id(node)])
+    menus, beside, node = [], [], best
+    while node.parent is not None:
+        others = [p for p in node.parent.parts if not isinstance(p, str) and not p.aside and p is not node and p.chars]
+        links = [p for p in others if p.name not in INLINE and p.link_tags > 1 and 2 * p.link_chars > p.chars]
+        beside += links
+        node = node.parent
+        if any(densest[id(p)] >= threshold for p in others if p not in links):
+            main, menus = node, [*beside]
     while main.parent is not None and (main.name in INLINE or main.name in ("p", "li", "blockquote", "pre", "h1", "h2", "h3")):
         main = main.parent
+    for menu in menus:
+        menu.aside = True
     return main
 
 

@@ -28,6 +28,15 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("menu", ["", '<div><a href="/a">First</a> <a href="/b">Second</a> <a href="/c">Third</a></div>'])
+@pytest.mark.parametrize("sizes", [(5, 5), (12, 2), (4, 9, 6)])
+def test_article_split_over_sections(menu, sizes):
+    # Made-up paragraphs; no article or main element holds the sections together.
+    parts = [[f"Paragraph {i} of section {k} goes on for a while, as the texts of an article do." for i in range(n)] for k, n in enumerate(sizes)]
+    sections = "".join("<section>" + "".join(f"<p>{p}</p>" for p in part) + "</section>" for part in parts)
+    assert main_text(f"<body>{menu}<div>{sections}</div></body>") == "\n\n".join(p for part in parts for p in part)
+
+
 def test_table(spark):
     schema = "page_id long, url string, html string, text string"
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, None), (2, None, None, None)], schema)
