@@ -33,15 +33,30 @@ INLINE = frozenset(
 )
 # Elements that are not part of an article.
 ASIDE = frozenset("nav aside footer form button select dialog menu object canvas audio video fieldset input head header".split())
-# Words in an element's class, id or role that mark it as not part of an article.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
-    r"nav\w*|menu|breadcrumbs?|side-?bar|widget|related|recommend\w*|share|sharing|social|comments?|comment-?list|disqus|respond|replies|"
-    r"reply|footer|header|masthead|toolbar|pagination|pager|newsletter|subscribe|signup|login|search|complementary|contentinfo|"
-    r"navigation|hidden)(?:$|[^a-z])", re.I
+# Elements and names that always say what they hold; all other marks may also stand on a wrapper around the whole page.
+FIRM = frozenset("nav footer aside button select menu input head".split())
+FIRM_WORDS = (
+    "comments?|disqus|respond|replies|reply|ads?|advert\\w*|adsense|sponsor\\w*|promo\\w*|cookies?|consent|gdpr|related|recommend\\w*|"
+    "newsletter|subscribe|signup"
 )
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+ASIDE_WORDS = (
+    "banner|notices?|alert|popup|modal|overlay|nav\\w*|menu|breadcrumbs?|side-?bar|widgets?|share|sharing|social|footer|header|masthead|"
+    "toolbar|pagination|pager|login|search|complementary|contentinfo"
+)
+
+
+def names(words: str) -> re.Pattern[str]:
+    """Whole class names, ids or roles that name one of the words, such as ``site-footer`` or ``sidebar-left``.
+
+    Names like ``has-sidebar`` tell what a page looks like, not what the element holds.
+    """
+    parts = "area|section|box|bar|block|list|wrap|wrapper|container|links?|buttons?|content|inner|left|right|top|bottom|form|posts?|items?|unit|slot|text"
+    return re.compile(rf"(?!(?:has|with|no|without|show|hide|is)[-_])(?:[^\W_]+[-_]+)*(?:{words})(?:[-_]*(?:{parts}|\d+))*", re.I)
+
+
+FIRM_NAMES, ASIDE_NAMES = names(FIRM_WORDS), names(ASIDE_WORDS)
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(>|\Z)", re.S)
 # Start tags that close an open element of these names.
 CLOSES = {
@@ -55,15 +70,50 @@ GAPS = re.compile(r"[ \t\n\r\f\v   -     　\x85]+")
 class Element:
     """An element with its children and texts in page order, and its counts over the subtree."""
 
-    __slots__ = ("aside", "chars", "density", "link_chars", "link_tags", "name", "parent", "parts", "tags", "total")
+    __slots__ = ("aside", "chars", "density", "firm", "link_chars", "link_tags", "name", "parent", "parts", "tags", "total")
 
-    def __init__(self, name: str, parent: Element | None, aside: bool):
-        self.name, self.parent, self.aside = name, parent, aside
+    def __init__(self, name: str, parent: Element | None, aside: bool, firm: bool = False):
+        self.name, self.parent, self.aside, self.firm = name, parent, aside, firm
         self.parts: list[Element | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
 
 
+def marks(attributes: str) -> tuple[bool, bool]:
+    """Whether attributes mark an element as not part of an article, and whether they do so in any case."""
+    aside = firm = False
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name in ("class", "id", "role"):
+            for word in value.split():
+                firm = firm or bool(FIRM_NAMES.fullmatch(word))
+                aside = aside or word.lower() == "hidden" or bool(ASIDE_NAMES.fullmatch(word))
+        elif name == "hidden":
+            aside = aside or value.lower() != "until-found"
+        elif name == "aria-hidden":
+            aside = aside or value.lower() == "true"
+        elif name == "style":
+            aside = aside or bool(NO_DISPLAY.search(value))
+    return aside or firm, firm
+
+
+def keep_wrappers(root: Element) -> None:
+    """Take the mark from elements that hold most of the page's text outside links: they are wrappers, not asides."""
+    order, stack = [], [(root, False)]
+    while stack:
+        node, linked = stack.pop()
+        linked = linked or node.name == "a"
+        order.append((node, 0 if linked else sum(len(p.strip()) for p in node.parts if isinstance(p, str))))
+        stack.extend((p, linked) for p in node.parts if not isinstance(p, str) and not p.firm)
+    held = {id(node): own for node, own in order}
+    for node, _ in reversed(order):
+        if node.parent is not None:
+            held[id(node.parent)] += held[id(node)]
+    for node, _ in order:
+        if 2 * held[id(node)] > held[id(root)]:
+            node.aside = False
+
+
 def parse(html: str) -> Element:
     """Element tree of a page; unclosed and stray tags are handled as browsers do in the common cases."""
     root = Element("html", None, False)
@@ -98,18 +148,18 @@ def parse(html: str) -> Element:
         if up is not None and up.name in closed and up.parent is not None:
             node = up.parent
         attributes = tag[3]
-        aside = name in ASIDE or bool(attributes) and name not in ("html", "body", "article", "main") and (
-            any(ASIDE_WORDS.search(" ".join(filter(None, found))) for found in NAMED.findall(attributes)) or bool(HIDDEN.search(attributes))
-        )
+        aside, firm = marks(attributes) if attributes and name not in ("html", "body", "article", "main") else (False, False)
+        aside, firm = aside or name in ASIDE, firm or name in FIRM
         if name in RAW:
             close = re.compile(rf"</{name}[\s/>]", re.I).search(html, at)
             at = close.start() if close else end
-            node.parts.append(child := Element(name, node, True))
+            node.parts.append(child := Element(name, node, True, True))
             node = child
         else:
-            node.parts.append(child := Element(name, node, aside))
+            node.parts.append(child := Element(name, node, aside, firm))
             if name not in VOID:
                 node = child
+    keep_wrappers(root)
     return root
 
 

@@ -37,6 +37,30 @@ def test_article_split_over_sections(menu, sizes):
     assert main_text(f"<body>{menu}<div>{sections}</div></body>") == "\n\n".join(p for part in parts for p in part)
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="layout has-sidebar"', 'div style="overflow:hidden"', 'div class="overflow-hidden"', 'form action="/page"', 'div class="search"',
+    'div data-state="hidden"', "header",
+])
+def test_wrapper_around_the_page_is_no_aside(wrapper):
+    opened, closed = f"<{wrapper}>", f"</{wrapper.split()[0]}>"
+    assert main_text(PAGE.replace('<div id="wrapper">', f'{opened}<div id="wrapper">').replace("<footer>", f"{closed}<footer>")) == ARTICLE
+
+
+def test_a_long_advert_does_not_replace_a_short_article():
+    # A made-up page.
+    advert = "Buy two of these things today and get a third one for free, only here and only now."
+    assert main_text(f'<body><div class="ad">{advert}</div><article><h1>Short</h1><p>So it is.</article>') == "Short\n\nSo it is."
+
+
+@pytest.mark.parametrize("mark", [
+    "hidden", "hidden=''", 'style="color:red; display: none"', 'aria-hidden="true"', 'class="x site-footer"', 'class="sidebar-left"', 'id="ad-1"', 'role="search"',
+])
+def test_marked_parts_are_left_out(mark):
+    # A made-up text beside the article.
+    beside = f"<div {mark}><p>Words that stand beside the article and are not part of it.</p></div>"
+    assert main_text(PAGE.replace("<aside>", f"{beside}<aside>")) == ARTICLE
+
+
 def test_table(spark):
     schema = "page_id long, url string, html string, text string"
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, None), (2, None, None, None)], schema)
