@@ -61,16 +61,16 @@ def measure(text: str | None) -> tuple[int, int, int, int, int, int, list[tuple[
 
 def line_quality(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-    most_texts: int = 10, least_line_words: int = 4, most_removed: float = 0.5,
-    least_words: int = 50, most_repeated: float = 0.5,
+    most_texts: int = 10, most_removed: float = 0.5, least_words: int = 50, most_repeated: float = 0.5,
 ) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, removed_words, kept).
 
     A line is removed if more than ``most_texts`` distinct texts of the same host have it; a
     text that occurs many times counts once, so copies do not turn an article into
-    boilerplate. Lines of fewer than ``least_line_words`` words return by chance and stay.
-    Null texts have no words and are rejected; rows without a host form one host of their
-    own. Repeated rows are judged alike and each is returned.
+    boilerplate. Lines of every length count: menus consist of single words, and an article in
+    which a few short lines return by chance keeps most of its words. Null texts have no words
+    and are rejected; rows without a host form one host of their own. Repeated rows are judged
+    alike and each is returned.
     """
     schema = (
         "doc_id {id}, host {host}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -96,7 +96,6 @@ def line_quality(
 
     lines = measured.select("row", F.coalesce(F.col("host").cast("string"), F.lit("")).alias("host"), "text_hash", F.explode("lines").alias("line"))
     lines = lines.select("row", "host", "text_hash", F.col("line.hash").alias("hash"), F.col("line.words").alias("words"))
-    lines = lines.where(F.col("words") >= least_line_words)
     frequent = lines.groupBy("host", "hash").agg(F.count_distinct("text_hash").alias("texts")).where(F.col("texts") > most_texts)
     removed = lines.join(frequent.select("host", "hash"), ["host", "hash"]).groupBy("row").agg(F.sum("words").alias("removed_words"))
 

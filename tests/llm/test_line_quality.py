@@ -39,3 +39,15 @@ def test_counts_and_boilerplate(spark):
     assert all(kept[i] for i in range(3000, 3005)), "frequencies belong to a host"
     assert all(kept[i] for i in range(4000, 4050)), "copies of one text count once"
     assert line_quality(rows.documents(spark, [])).collect() == []
+
+
+def test_short_menu_lines_are_boilerplate(spark):
+    # Made-up menu entries of one to three words; every page has 60 of the 80, so no two texts are alike.
+    draw = random.Random(3)
+    entries = [" ".join(f"{w}{i}" for w in ("go", "to", "page")[: 1 + i % 3]) for i in range(80)]
+    menus = [(i, "\n".join(draw.sample(entries, 60)), "en", "a") for i in range(40)]
+    articles = [(100 + i, f"{rows.text(draw, 'en', 12)}\nAll rights reserved.", "en", "a") for i in range(20)]
+    found = {r.doc_id: r for r in line_quality(rows.documents(spark, menus + articles)).collect()}
+    assert not any(found[i].base_failed or found[i].kept for i in range(40))
+    assert all(found[100 + i].removed_words == 3 for i in range(20))
+    assert all(found[100 + i].kept or found[100 + i].base_failed for i in range(20))
