@@ -3,8 +3,8 @@
 A text is a sequence of words that hidden states emit, closed by one end token. States are
 trained with the Baum-Welch method: tasks add up expected transitions and emissions over their
 texts, Spark sums them, and the sums are the next parameters. The first rounds run on a
-bounded sample and only find good starting states; the last rounds count over every training
-text. The likelihood of a text is then exact: the scaled forward recursion over all its words.
+bounded sample and only find good starting states; the others count over every training text
+until its likelihood settles. The likelihood of a text is then exact: the scaled forward recursion over all its words.
 
 States emit the most frequent words by name and all others as one symbol, RARE. Given RARE, a
 word's probability follows from its count, so that unseen words have a share too.
@@ -125,8 +125,8 @@ def log_likelihood(texts: list[np.ndarray], model: MarkovModel) -> np.ndarray:
     return out
 
 
-def expected_counts(texts: list[np.ndarray], model: MarkovModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Expected first states, entered states, transitions and emissions; texts are read in windows."""
+def expected_counts(texts: list[np.ndarray], model: MarkovModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected first states, entered states, transitions and emissions, and the log likelihood; texts are read in windows."""
     starts, lengths, heads = [], [], []
     at = 0
     for text in texts:
@@ -141,12 +141,14 @@ def expected_counts(texts: list[np.ndarray], model: MarkovModel) -> tuple[np.nda
     emit = np.ascontiguousarray(model.emit.T)
     states = emit.shape[1]
     steps = by_step(flat, starts, lengths)
-    seen, forward = [], []
+    seen, forward, likelihood = [], [], 0.0
     state = np.where(heads, model.first[:, None], model.entered[:, None])
     for step, symbols in enumerate(steps):
         seen.append(np.ascontiguousarray(emit[symbols].T))
         state = (model.move.T @ state[:, : len(symbols)] if step else state) * seen[-1]
-        state /= state.sum(axis=0)
+        scale = state.sum(axis=0)
+        likelihood += float(np.log(scale).sum(dtype=np.float64))
+        state /= scale
         forward.append(state)
     moves = np.zeros((states, states))
     weights = []
@@ -166,11 +168,11 @@ def expected_counts(texts: list[np.ndarray], model: MarkovModel) -> tuple[np.nda
     begun = weights[-1]
     symbols = np.concatenate(steps[::-1])
     emissions = np.array([np.bincount(symbols, own, SYMBOLS) for own in np.concatenate(weights, axis=1)])
-    return begun[:, heads].sum(axis=1), begun[:, ~heads].sum(axis=1), moves * model.move, emissions
+    return begun[:, heads].sum(axis=1), begun[:, ~heads].sum(axis=1), moves * model.move, emissions, likelihood
 
 
-def baum_welch_round(texts: DataFrame, model: MarkovModel) -> MarkovModel:
-    """New parameters from expected counts over all ``texts``, summed by symbol across partitions."""
+def baum_welch_round(texts: DataFrame, model: MarkovModel) -> tuple[MarkovModel, float]:
+    """New parameters from expected counts over all ``texts``, summed by symbol across partitions, and the old ones' log likelihood."""
     states = len(model.first)
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -181,9 +183,9 @@ def baum_welch_round(texts: DataFrame, model: MarkovModel) -> MarkovModel:
             found = expected_counts([as_symbols(n) for n in numbers], model)
             sums = found if sums is None else [a + b for a, b in zip(sums, found)]
         if sums is not None:
-            first, entered, moves, emissions = sums
-            # Symbols below zero hold the states' own counts: first, entered, then a row of moves for each state.
-            own = np.vstack([first, entered, moves])
+            first, entered, moves, emissions, likelihood = sums
+            # Symbols below zero hold the states' own counts: first, entered, then a row of moves for each state, then the likelihood.
+            own = np.vstack([first, entered, moves, np.full(states, likelihood)])
             used = np.flatnonzero(emissions.any(axis=0))
             table = np.vstack([own, emissions[:, used].T])
             yield pa.RecordBatch.from_arrays(
@@ -195,11 +197,11 @@ def baum_welch_round(texts: DataFrame, model: MarkovModel) -> MarkovModel:
     sums = counted.groupBy("symbol").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
     shared.unpersist()
     symbol, values = sums["symbol"].to_numpy(), sums[columns].to_numpy()
-    own = np.zeros((2 + states, states))
+    own = np.zeros((3 + states, states))
     own[-1 - symbol[symbol < 0]] = values[symbol < 0]
     emissions = np.zeros((states, SYMBOLS))
     emissions[:, symbol[symbol >= 0]] = values[symbol >= 0].T
-    return with_counts(model, own[0], own[1], own[2:], emissions)
+    return with_counts(model, own[0], own[1], own[2:-1], emissions), float(own[-1, 0])
 
 
 def with_counts(model: MarkovModel, first: np.ndarray, entered: np.ndarray, moves: np.ndarray, emissions: np.ndarray) -> MarkovModel:
@@ -236,8 +238,14 @@ def frequent_words(counts: DataFrame) -> list:
     return sorted(counts.where(bar >= least).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
 
 
-def train(texts: DataFrame, states: int = 8, sample_texts: int = 2000, warm_rounds: int = 10, full_rounds: int = 1) -> tuple[MarkovModel, DataFrame]:
-    """Train on a table with columns ``text`` and ``draw`` (uniform in [0, 1)); returns the model and all word counts."""
+def train(
+    texts: DataFrame, states: int = 8, sample_texts: int = 2000, warm_rounds: int = 10, full_rounds: int = 20, least_gain: float = 0.002
+) -> tuple[MarkovModel, DataFrame]:
+    """Train on a table with columns ``text`` and ``draw`` (uniform in [0, 1)); returns the model and all word counts.
+
+    Rounds over all texts end when one has raised their log likelihood by less than the share
+    ``least_gain``, or after ``full_rounds``.
+    """
     counts = stored(word_counts(texts), "word-counts")
     total = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     number_of_texts = texts.count()
@@ -256,9 +264,13 @@ def train(texts: DataFrame, states: int = 8, sample_texts: int = 2000, warm_roun
     model = with_counts(model, none, none, np.full((states, states), 0.1 / states) * 1000 + np.eye(states) * 900, lean * overall)
     sample = stored(texts.where(F.col("draw") < min(1.0, sample_texts / number_of_texts)).select("text"), "markov-sample")
     for _ in range(warm_rounds):
-        model = baum_welch_round(sample, model)
+        model, _ = baum_welch_round(sample, model)
+    before = -np.inf
     for _ in range(full_rounds):
-        model = baum_welch_round(texts, model)
+        model, likelihood = baum_welch_round(texts, model)
+        if likelihood - before < least_gain * abs(likelihood):
+            break
+        before = likelihood
     return model, counts
 
 

@@ -30,8 +30,9 @@ def test_likelihood_and_counts_match_all_paths():
                 p *= model.move[a, b] * model.emit[b, symbol]
             paths[path] = float(p)
         assert abs(found - log(sum(paths.values()))) < 1e-4
-        first, _, moves, emissions = expected_counts([text], model)
+        first, _, moves, emissions, likelihood = expected_counts([text], model)
         total = sum(paths.values())
+        assert abs(likelihood - log(total)) < 1e-4
         for s in range(3):
             assert abs(first[s] - sum(p for path, p in paths.items() if path[0] == s) / total) < 1e-4
             assert abs(emissions[s, text[0]] - sum(p * sum(x == s and y == text[0] for x, y in zip(path, text)) for path, p in paths.items()) / total) < 1e-4
@@ -58,3 +59,19 @@ def test_without_training_rows(spark):
     docs = rows.mixed(spark)
     assert {(r.base_score, r.score, r.n_known) for r in score_texts(docs, docs.doc_id < 0).collect()} == {(0.0, 0.0, 0)}
     assert score_texts(docs.limit(0), docs.doc_id > 0).collect() == []
+
+
+def test_rounds_over_all_texts_go_on_until_the_likelihood_settles(spark, monkeypatch):
+    texts = rows.mixed(spark, 90).selectExpr("text", "doc_id / 100D AS draw")
+    found, one_round = [], markov_lm.baum_welch_round
+
+    def noted(some, model):
+        after, likelihood = one_round(some, model)
+        if some is texts:
+            found.append(likelihood)
+        return after, likelihood
+
+    monkeypatch.setattr(markov_lm, "baum_welch_round", noted)
+    markov_lm.train(texts, sample_texts=5, warm_rounds=1)
+    gains = [(b - a) / abs(b) for a, b in zip(found, found[1:])]
+    assert len(found) > 2 and all(g >= 0.002 for g in gains[:-1]) and (gains[-1] < 0.002 or len(found) == 20)
