@@ -110,27 +110,28 @@ def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[list[float], list[
 
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, training: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-    label_col: str = "toxic", most_labels: int = 20_000,
+    label_col: str = "toxic", most_labels: int = 20_000, key_col: str | None = None,
 ) -> DataFrame:
     """(doc_id, score) of every row: the probability that the text is toxic.
 
     Trees, telling words and calibration are learned from at most about ``most_labels``
     labelled rows, drawn by a hash of the id, of those that ``training`` (a condition on the
     labels' id) selects. Rows without a label, with a null id or repeated labels of one id add
-    nothing, nor do labels of other documents. If only one label or none is known, every score is the share of toxic labels, 0
+    nothing, nor do labels of other documents. With ``key_col``, rows are returned under that
+    column's value as ``doc_id``. If only one label or none is known, every score is the share of toxic labels, 0
     without any. Null and empty texts are scored like texts without words.
     """
     known = labels.where(training) if training is not None else labels
     known = known.select(F.col(id_col).alias("label_id"), F.col(label_col).cast("int").alias("toxic")).where("label_id IS NOT NULL AND toxic IN (0, 1)")
     draw = F.pmod(F.xxhash64("label_id"), F.lit(1_000_003)) / 1_000_003.0
     known = known.where(draw < min(1.0, most_labels / max(1, known.count())))
-    chosen = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    chosen = docs.select(F.col(id_col).alias("doc_id"), F.col(key_col or id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
     # The labels are bounded by most_labels, so they may go to every task.
     present = chosen.select("doc_id").join(F.broadcast(known), F.col("doc_id") == F.col("label_id"))
     known = stored(present.groupBy("label_id").agg(F.max("toxic").alias("toxic")), "toxic-labels")
     share = known.agg(F.avg("toxic").alias("rate"), F.count(F.lit(1)).alias("n")).first()
     if share["rate"] in (None, 0.0, 1.0):
-        return chosen.select("doc_id", F.lit(share["rate"] or 0.0).alias("score"))
+        return chosen.select(F.col("key").alias("doc_id"), F.lit(share["rate"] or 0.0).alias("score"))
 
     calibration = F.pmod(F.xxhash64("label_id", F.lit(1)), F.lit(4)) == 0
     learning = known if share["n"] < 2000 else known.where(~calibration)
@@ -141,10 +142,10 @@ def score_toxicity(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             found = [features(t, telling, openings) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.float64()))], ["doc_id", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(found, pa.list_(pa.float64()))], ["doc_id", "key", "features"])
 
-    id_type = chosen.schema["doc_id"].dataType.simpleString()
-    measured = stored(chosen.mapInArrow(run, f"doc_id {id_type}, features array<double>"), "toxic-features")
+    id_type, key_type = (chosen.schema[c].dataType.simpleString() for c in ("doc_id", "key"))
+    measured = stored(chosen.mapInArrow(run, f"doc_id {id_type}, key {key_type}, features array<double>"), "toxic-features")
     vectors = measured.withColumn("features", array_to_vector("features"))
     labelled = vectors.join(F.broadcast(known), F.col("doc_id") == F.col("label_id"))
     learned = (labelled if share["n"] < 2000 else labelled.where(~calibration)).select("features", "toxic").repartition(4).persist()
@@ -159,4 +160,4 @@ def score_toxicity(
     score = F.lit(rates[0])
     for step, rate in zip(steps[1:], rates[1:]):
         score = F.when(F.col("raw") >= step, rate).otherwise(score)
-    return scored(vectors).select("doc_id", score.alias("score"))
+    return scored(vectors).select(F.col("key").alias("doc_id"), score.alias("score"))
