@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatch.llm import byte_bpe, language_id, line_quality, main_text, markov_lm, mixing, neighbours, sharding, simhash, toxicity
+from parcelwatch.llm import (
+    byte_bpe,
+    clusters,
+    exact_copies,
+    language_id,
+    line_quality,
+    main_text,
+    manifest,
+    markov_lm,
+    mixing,
+    neighbours,
+    sharding,
+    simhash,
+    toxicity,
+)
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TOXIC_SCORE = 0.3
@@ -95,3 +109,35 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     found = language_id.identify_language(docs, language_id.train_language_model(docs, train=~held_out(4)))
     return found.select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score")
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat another one's text, and the one of each group that stays."""
+    return exact_copies.exact_copies(table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each vector, with the sums of distances and a checksum of the cluster's centroid."""
+    found = clusters.cluster_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", clusters.centroid_digest("centroid")).drop("centroid")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of each document, checked against a copy of the table.
+
+    The copy has lost the line ends of about half the documents, as a careless export might do;
+    ``verified`` is false where that changed a text.
+    """
+    docs = table(spark, data_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return manifest.record_digest("doc_id", "source", "lang", "n_chars", text)
+
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    copied = F.when(damaged, F.replace(F.col("text"), F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proved = manifest.with_proofs(docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), leaf(copied).alias("copied_leaf")))
+    checked = proved.withColumn("folded_root", manifest.folded("copied_leaf"))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
