@@ -5,14 +5,11 @@ first, then the tracking number, delivery status, carrier, fulfilment status and
 name, each with NULL read as '' and compared by code point. The order depends only on
 row content, so results do not depend on partitioning or arrival order.
 
-Skew: one order may hold a large share of all rows. A cheap counting pass (one
-combinable aggregate) finds the heavy orders: those with more than ``heavy_min_rows`` rows,
-so few that their ids can be broadcast. Ordinary orders roll up with one shuffle on the order id.
-Heavy orders roll up in two levels: level one groups by (order, hour of creation), so
-each chunk's rows are sorted and joined in their own task after map-side partial
-aggregation; level two concatenates the pre-joined pieces in hour order, which equals the
-row order because creation time leads the sort key. No task sorts more than one hour of
-one heavy order's rows.
+Skew: one order may hold a large share of all rows, even within one hour. Rows are therefore
+range-partitioned by order and row order before they are grouped, so the rows of a large
+order are sorted by as many tasks as they fill. The task that joins an order's lists receives
+sorted runs and only puts them one after the other. There is no threshold between small and
+large orders. The result is partitioned by order id, so joins on it don't move it again.
 """
 
 from __future__ import annotations
@@ -35,10 +32,6 @@ ROW_ORDER_FIELDS = (
     "dc",
 )
 
-DEFAULT_CHUNK_UNIT = "hour"
-# An order is heavy above this many rows: the most that one task sorts as a single list.
-HEAVY_MIN_ROWS = 100_000
-
 
 def _field_of(array: str, field: str) -> Column:
     """The ``field`` of every struct in ``array``, as an array."""
@@ -53,16 +46,6 @@ def _join(values: Column, skip_nulls: bool) -> Column:
     return joined
 
 
-def heavy_orders(rows: DataFrame, heavy_min_rows: int = HEAVY_MIN_ROWS) -> DataFrame:
-    """Order ids (NULL included) holding more than ``heavy_min_rows`` rows.
-
-    There is at most one such id for every ``heavy_min_rows`` rows, about 80 MB of ids in a
-    feed of 10^12 rows.
-    """
-    counts = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > heavy_min_rows).select(F.col("order_id").alias("_heavy_key"))
-
-
 def _with_entry(rows: DataFrame, flagged: Sequence[str] = ()) -> DataFrame:
     """Rows with an ``entry`` that sorts in row order; ``flagged`` fields keep apart NULL and ''."""
     entry = F.struct(
@@ -110,34 +93,20 @@ def _join_chunks(chunks: DataFrame, fields: Sequence[str], skip_nulls: bool = Fa
     )
 
 
-def ordered_lists(
-    rows: DataFrame,
-    fields: Sequence[str],
-    skip_nulls: bool = False,
-    chunk_unit: str = DEFAULT_CHUNK_UNIT,
-    heavy_min_rows: int = HEAVY_MIN_ROWS,
-) -> DataFrame:
+def in_row_order(rows: DataFrame, flagged: Sequence[str] = ()) -> DataFrame:
+    """Rows with their ``entry``, sorted by order and row order across tasks; an order may span several of them."""
+    return _with_entry(rows, flagged).orderBy("order_id", "entry")
+
+
+def ordered_lists(rows: DataFrame, fields: Sequence[str], skip_nulls: bool = False) -> DataFrame:
     """Per ``order_id``: earliest creation time, tracking-number count and joined lists.
 
     Returns ``order_id``, ``first_created``, ``tracked`` and one column per name in
     ``fields``, holding that field's values joined with ','. With ``skip_nulls`` NULL
     values leave no slot; otherwise a NULL leaves an empty slot.
     """
-    keyed = _with_entry(rows, fields if skip_nulls else [])
-    heavy = F.broadcast(heavy_orders(rows, heavy_min_rows))
-    is_heavy = keyed["order_id"].eqNullSafe(heavy["_heavy_key"])
-
-    ordinary = _collect_entries(keyed.join(heavy, is_heavy, "left_anti"), ["order_id"]).select(
-        "order_id", "first_created", "tracked", *_joined_entries(fields, skip_nulls)
-    )
-
-    chunks = _collect_entries(
-        keyed.join(heavy, is_heavy, "left_semi").withColumn(
-            "chunk", F.date_trunc(chunk_unit, "created_date_utc")
-        ),
-        ["order_id", "chunk"],
-    )
-    return ordinary.unionByName(_join_chunks(chunks, fields, skip_nulls))
+    entries = _collect_entries(in_row_order(rows, fields if skip_nulls else []), ["order_id"])
+    return entries.select("order_id", "first_created", "tracked", *_joined_entries(fields, skip_nulls))
 
 
 def leading_lists(rows: DataFrame, fields: Sequence[str], characters: int) -> DataFrame:
@@ -176,13 +145,7 @@ def _rollup_columns(lists: DataFrame, collapse: bool = False, widths: Mapping[st
     )
 
 
-def rollup_orders(
-    clean: DataFrame,
-    collapse: bool = False,
-    widths: Mapping[str, int] | None = None,
-    chunk_unit: str = DEFAULT_CHUNK_UNIT,
-    heavy_min_rows: int = HEAVY_MIN_ROWS,
-) -> DataFrame:
+def rollup_orders(clean: DataFrame, collapse: bool = False, widths: Mapping[str, int] | None = None) -> DataFrame:
     """One row per ``order_id`` (NULL is one key) with the eight roll-up columns.
 
     ``tracked`` counts non-NULL tracking numbers, '' and repeats included. The tracking
@@ -191,8 +154,7 @@ def rollup_orders(
     characters, while counts and dates still use every row.
     """
     fields = [source for _, source in schemas.LIST_SOURCES]
-    lists = ordered_lists(clean, fields, chunk_unit=chunk_unit, heavy_min_rows=heavy_min_rows)
-    return _rollup_columns(lists, collapse, widths)
+    return _rollup_columns(ordered_lists(clean, fields), collapse, widths)
 
 
 def order_pieces(clean: DataFrame) -> DataFrame:
@@ -237,17 +199,14 @@ def rollup_flags(clean: DataFrame, cfg: Config) -> DataFrame:
     ))
 
 
-def rollup_tracked(clean: DataFrame, chunk_unit: str = DEFAULT_CHUNK_UNIT) -> DataFrame:
+def rollup_tracked(clean: DataFrame) -> DataFrame:
     """Per-order summary over rows that have a tracking number ('' counts as one).
 
     Lists skip NULL values; a list with no value is NULL. Orders without a tracked row
     are absent.
     """
     fields = ["tracking_number", "delivery_status", "shipping_carrier"]
-    lists = ordered_lists(
-        clean.where(F.col("tracking_number").isNotNull()), fields, skip_nulls=True,
-        chunk_unit=chunk_unit,
-    )
+    lists = ordered_lists(clean.where(F.col("tracking_number").isNotNull()), fields, skip_nulls=True)
     return lists.select(
         "order_id",
         F.col("tracked").alias("tracking_number_count"),

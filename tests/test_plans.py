@@ -1,9 +1,10 @@
 """Plan shape: no Python evaluation, the expected shuffles, pushdown and pruning."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelwatch.operators import rules
-from parcelwatch.operators.rollup import rollup_orders
+from parcelwatch.operators.rollup import ROW_ORDER_FIELDS, in_row_order, rollup_orders
 from parcelwatch.plans import alerts, reports, views
 from parcelwatch.plans.context import JobContext
 
@@ -19,21 +20,25 @@ def static_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_rollup_shuffles_and_no_python(spark, tiny_dir, static_plans):
+def test_rollup_reads_the_feed_once(spark, tiny_dir, static_plans):
     plan = _plan(views.order_rollup(spark, tiny_dir))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # Ordinary orders: one shuffle on the order id. Heavy orders: (order, hour), then order.
-    assert "Exchange hashpartitioning(order_id#" in plan
-    assert plan.count("hashpartitioning(order_id") == 4
-    assert "BroadcastExchange" in plan
-
-
-def test_heavy_orders_are_bounded(spark, odd_dir):
-    from parcelwatch.operators.rollup import heavy_orders
-    clean = JobContext(spark, odd_dir, job="heavy").clean
-    assert heavy_orders(clean).count() == 0
-    heavy = [r._heavy_key for r in heavy_orders(clean, heavy_min_rows=100).collect()]
-    assert set(heavy) == {2199999993, None}
+    assert "EvalPython" not in plan
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange rangepartitioning(order_id") == 1 and plan.count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_one_hour_of_one_order_is_sorted_by_several_tasks(spark):
+    # A made-up order with a million shipment rows, all stamped with the same second.
+    rows = spark.range(1_000_000).select(
+        F.lit(5).cast("long").alias("order_id"), F.lit("2026-12-01 10:00:00").cast("timestamp_ntz").alias("created_date_utc"),
+        F.format_string("1Z%07d", (F.col("id") * 7919) % 1_000_000).alias("tracking_number"),
+        *(F.lit("x").alias(f) for f in ROW_ORDER_FIELDS[1:]),
+    )
+    shares = [r["count"] for r in in_row_order(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) >= 4 and max(shares) < 500_000
+    (whole,) = rollup_orders(rows).select("tracking_number_count", F.split("tracking_number_list", ",").alias("numbers")).collect()
+    assert whole["tracking_number_count"] == 1_000_000
+    assert whole["numbers"] == [f"1Z{i:07d}" for i in range(1_000_000)]
 
 
 def test_rule_query_prunes_and_pushes_filters(spark, tiny_dir, static_plans):
