@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +43,34 @@ def conform(df: DataFrame, schema: StructType, widths: Mapping[str, int] | None
     return df.select(*out)
 
 
+def files_by_layout(spark: SparkSession, files: Sequence[str], files_per_task: int = 100) -> list[list[str]]:
+    """Parquet files grouped by the columns and types that they store.
+
+    Tasks read the files' footers. Files on a storage that only Spark can open are looked up one
+    by one instead.
+    """
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            layouts = []
+            for file in batch.column("file").to_pylist():
+                try:
+                    storage, path = fs.FileSystem.from_uri(file)
+                except (pa.ArrowInvalid, OSError, ImportError):
+                    layouts.append(None)
+                    continue
+                layouts.append(pq.read_schema(path, filesystem=storage).remove_metadata().to_string())
+            yield pa.RecordBatch.from_arrays([batch.column("file"), pa.array(layouts, pa.string())], ["file", "layout"])
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(len(files) // files_per_task + 1)
+    found = listed.mapInArrow(look_up, "file string, layout string").groupBy("layout").agg(F.collect_list("file").alias("files")).collect()
+    # Spark lists files as URIs but reads them by their plain names.
+    groups = {r["layout"]: [unquote(f) for f in r["files"]] for r in found}
+    for file in groups.pop(None, []):
+        groups.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    return list(groups.values())
+
+
 def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan all Parquet files of a feed into ``schema``, whatever columns and types each file has.
 
@@ -50,10 +82,8 @@ def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    layouts: dict[str, list[str]] = {}
-    for file in spark.read.schema(schema).parquet(path).inputFiles():
-        layouts.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
-    return reduce(DataFrame.unionByName, (conform(spark.read.parquet(*files), schema) for files in layouts.values()))
+    layouts = files_by_layout(spark, spark.read.schema(schema).parquet(path).inputFiles())
+    return reduce(DataFrame.unionByName, (conform(spark.read.parquet(*files), schema) for files in layouts))
 
 
 def read_fulfillments(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,10 @@ import datetime as dt
 import decimal
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrameReader
+
 from parcelwatch import schemas
 from parcelwatch.functions import is_readable_ship_date
 from parcelwatch.sources import conform, read_fulfillments
@@ -62,3 +66,18 @@ def test_files_of_a_feed_may_differ(spark, tmp_folder, tiny_dir):
     typed = read_fulfillments(spark, f"{tmp_folder}/a")
     assert typed.schema == feed.schema
     assert typed.where("order_id IS NOT NULL").count() == lacking.count() + half.count()
+
+
+def test_layouts_of_many_files_are_found_by_tasks(spark, tmp_folder, monkeypatch):
+    # Made-up feed of 1,000 small files; every other one stores the order id as text.
+    folder = f"{tmp_folder}/a feed"
+    os.makedirs(folder)
+    for i in range(1000):
+        order_id = pa.array([i]) if i % 2 else pa.array([str(i)])
+        pq.write_table(pa.table({"order_id": order_id, "tracking_number": ["x"]}), f"{folder}/{i:04d}.parquet")
+    calls = []
+    plain = DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **options: calls.append(paths) or plain(self, *paths, **options))
+    feed = read_fulfillments(spark, folder)
+    assert len(calls) <= 4
+    assert sorted(r.order_id for r in feed.select("order_id").collect()) == list(range(1000))
