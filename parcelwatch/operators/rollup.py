@@ -167,14 +167,18 @@ def order_pieces(clean: DataFrame) -> DataFrame:
     return _collect_entries(_with_entry(clean).withColumn("chunk", hour), ["order_id", "chunk"])
 
 
-def rollup_pieces(pieces: DataFrame) -> DataFrame:
-    """The result of ``rollup_orders`` from the pieces of all clean rows."""
-    chunks = pieces.groupBy("order_id", "chunk").agg(
+def merge_pieces(pieces: DataFrame) -> DataFrame:
+    """One piece for each order and hour, however many there were."""
+    return pieces.groupBy("order_id", "chunk").agg(
         F.min("first_created").alias("first_created"),
         F.sum("tracked").alias("tracked"),
         F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"),
     )
-    return _rollup_columns(_join_chunks(chunks, [source for _, source in schemas.LIST_SOURCES]))
+
+
+def rollup_pieces(pieces: DataFrame) -> DataFrame:
+    """The result of ``rollup_orders`` from the pieces of all clean rows."""
+    return _rollup_columns(_join_chunks(merge_pieces(pieces), [source for _, source in schemas.LIST_SOURCES]))
 
 
 def rollup_flags(clean: DataFrame, cfg: Config) -> DataFrame:

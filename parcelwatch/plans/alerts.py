@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping
 from functools import reduce
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from parcelwatch.config import Config
 from parcelwatch.operators import rules
 from parcelwatch.operators.audit import distinct_dc_lists
+from parcelwatch.operators.clean import clean_fulfillments
 from parcelwatch.operators.compare import compare_to_snapshot, enrich_with_orders
 from parcelwatch.operators.rollup import rollup_flags, rollup_orders
 from parcelwatch.operators.rule_reports import matched_rules
@@ -123,14 +125,47 @@ def daily_run(ctx: JobContext, save_snapshot: bool = True) -> DataFrame:
                       ctx.scratch, ctx.cfg, save_snapshot=save_snapshot)
 
 
-def fulfillment_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily job: six published rule tables, then the next snapshot version."""
-    return daily_run(JobContext(spark, data_dir, job="fulfillment_alert_run"))
+def fulfillment_alert_run(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
+    """The daily job: six published rule tables, then the next snapshot version.
 
+    ``job_folder`` is where an installation keeps its snapshots and rule tables. A run compares
+    with what the run before it saved there, and with the data folder's snapshot if there is
+    none yet. By default a run gets a new folder.
+    """
+    return daily_run(JobContext(spark, data_dir, job="fulfillment_alert_run", run_folder=job_folder))
+
+
+def consecutive_alert_runs(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """The daily job for each day from ``start`` to ``end`` in one job folder: (as_of, rule, order_id).
 
-def first_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first daily run of an installation: no saved snapshot is read, the first one is saved."""
-    ctx = JobContext(spark, data_dir, job="first_alert_run")
+    The run of a day sees the shipment rows that changed before it, and compares with the
+    snapshot of the run before, or with nothing in a new folder. The last day is by default the feed's run
+    day, the first one six days earlier.
+    """
+    whole = JobContext(spark, data_dir, job="consecutive_alert_runs", run_folder=job_folder)
+    last = end or whole.cfg.as_of
+    first = start or last - dt.timedelta(days=6)
+    base = Config(as_of=last)
+    # One cleaned copy of the feed serves all days.
+    clean = whole.scratch.materialize("clean_fulfillments", clean_fulfillments(whole.fulfillments, base.center_names, base.canceled_status))
+    found = []
+    for day in (first + dt.timedelta(days=n) for n in range((last - first).days + 1)):
+        known = clean.where(F.col("updated_date_utc") < F.lit(day).cast("timestamp_ntz"))
+        matches = run_alerts(known, whole.clean_orders, whole.snapshot_store(seeded=False), whole.tables, whole.scratch, base.on(day))
+        found.append(matches.select(F.lit(day).alias("as_of"), "rule", "order_id"))
+    if not found:
+        return spark.createDataFrame([], "as_of date, rule string, order_id long")
+    return reduce(DataFrame.unionByName, found)
+
+
+def first_alert_run(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
+    """The first daily run of an installation: no saved snapshot is read, the first one is saved.
+
+    Later runs in the same ``job_folder`` compare with it.
+    """
+    ctx = JobContext(spark, data_dir, job="first_alert_run", run_folder=job_folder)
     return run_alerts(ctx.clean, ctx.clean_orders, ctx.snapshot_store(seeded=False), ctx.tables, ctx.scratch, ctx.cfg)
 
 
@@ -139,9 +174,9 @@ def alert_preview_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_run(JobContext(spark, data_dir, job="alert_preview_run"), save_snapshot=False)
 
 
-def shipment_only_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_only_alert_run(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The earlier job: collapsed roll-up, no order data, three rules, then the snapshot."""
-    ctx = JobContext(spark, data_dir, job="shipment_only_alert_run")
+    ctx = JobContext(spark, data_dir, job="shipment_only_alert_run", run_folder=job_folder)
     matches = run_alerts(ctx.clean, None, ctx.snapshot_store(), ctx.tables, ctx.scratch, ctx.cfg,
                          rule_set=rules.SHIPMENT_ONLY_RULES, collapse=True,
                          before_commit=lambda rollup: ctx.tables.publish("distinct_dc_lists", distinct_dc_lists(rollup)))

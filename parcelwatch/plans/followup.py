@@ -59,9 +59,13 @@ def announce_packages(extra_packages: DataFrame, outbox: VersionedTable, tables:
     return outbox.save_and_read(due)[1]
 
 
-def package_notice_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """E-mails due about extra packages: order, address and the tracking numbers that are new to the customer."""
-    ctx = JobContext(spark, data_dir, job="package_notice_outbox")
+def package_notice_outbox(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
+    """E-mails due about extra packages: order, address and the tracking numbers that are new to the customer.
+
+    A second run in the same ``job_folder`` leaves out what the first one announced. By default a
+    run gets a new folder and so remembers nothing.
+    """
+    ctx = JobContext(spark, data_dir, job="package_notice_outbox", run_folder=job_folder)
     outbox = VersionedTable(spark, f"{ctx.run_folder}/outbox", PACKAGE_NOTICES)
     extra_packages = rules.additional_packages(comparison(ctx), ctx.cfg)
     return announce_packages(extra_packages, outbox, ctx.tables)

@@ -7,11 +7,15 @@ nothing that an earlier run wrote is ever deleted: an interrupted attempt simply
 uncommitted. Saving a version that is already committed is refused, which makes a
 replayed save (for example a repeated streaming micro-batch) detectable. An optional
 seed table stands for version 0.
+
+Tables that append a small version for each batch are folded from time to time: one attempt takes
+the place of all versions so far, from the moment its commit record appears.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
@@ -19,7 +23,7 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from parcelwatch import schemas
 from parcelwatch.sources.feeds import conform
@@ -29,6 +33,8 @@ _COMMITS = StructType(
         StructField("version", LongType(), False),
         StructField("path", StringType(), False),
         StructField("committed_at", TimestampNTZType(), False),
+        # Whether the attempt also stands for all earlier versions; absent in records of plain saves.
+        StructField("folded", BooleanType()),
     ]
 )
 
@@ -45,13 +51,16 @@ def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
 
 def commit_records(spark: SparkSession, records: Sequence[Mapping[str, object]], layout: StructType) -> DataFrame:
     """Rows of a commit log, stamped with the present time; built from literals, so no Python worker starts."""
-    now = dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(sep=" ")
-    rows = [
-        F.struct(*(F.lit(record.get(f.name, now)).cast(f.dataType).alias(f.name) for f in layout.fields)) for record in records
-    ]
+    stamped = [{"committed_at": dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(sep=" "), **record} for record in records]
+    rows = [F.struct(*(F.lit(r.get(f.name)).cast(f.dataType).alias(f.name) for f in layout.fields)) for r in stamped]
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
 
 
+def newest_rows(rows: DataFrame, schema: StructType, *keys: str) -> DataFrame:
+    """The row of the highest ``version`` for each key."""
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*schema.fieldNames()), "version").alias("row")).select("row.*")
+
+
 class SnapshotExistsError(RuntimeError):
     """Raised when a version that is already committed would be written again."""
 
@@ -113,7 +122,8 @@ class VersionedTable:
         log = self.commit_log()
         first = None
         if log is not None:
-            first = log.where(F.col("version") == version).orderBy("committed_at").select("path").first()
+            own = log.where((F.col("version") == version) & F.col("folded").isNull())
+            first = own.orderBy("committed_at").select("path").first()
         if first is None:
             raise KeyError(f"version {version} of {self.root} is not committed")
         return first.path
@@ -134,23 +144,56 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self._read_path(self.version_path(version))
 
+    def current_attempts(self) -> dict[str, int]:
+        """Folders that make up the whole table, with their versions: the last fold and what came after it."""
+        log = self.commit_log()
+        if log is None:
+            return {}
+        fold = log.where("folded").orderBy(F.desc("version"), "committed_at").select("version", "path").first()
+        later = log.where(F.col("folded").isNull() & (F.col("version") > (fold.version if fold else -1)))
+        rows = later.groupBy("version").agg(F.min_by("path", "committed_at").alias("path")).collect()
+        return ({fold.path: fold.version} if fold else {}) | {r.path: r.version for r in rows}
+
+    def _rows_of(self, attempts: Mapping[str, int]) -> DataFrame:
+        layout = StructType([*self.schema.fields, StructField("version", LongType()), StructField("attempt", StringType())])
+        if not attempts:
+            return self.spark.createDataFrame([], layout).drop("attempt")
+        return self.spark.read.schema(layout).option("basePath", self.root).parquet(*attempts).drop("attempt")
+
     def read_all(self) -> DataFrame:
         """The rows of all committed versions with their ``version``, for tables that append changes.
 
-        Committed attempts are chosen by a join, so the driver never lists the versions.
+        Rows that were folded carry the version of the fold. The driver looks at one path for
+        each version since the last fold.
+        """
+        return self._rows_of(self.current_attempts())
+
+    def fold(self, merge: Callable[[DataFrame], DataFrame]) -> bool:
+        """Let one attempt take the place of all versions so far; tells whether there was anything to fold.
+
+        ``merge`` reduces the rows of ``read_all`` without changing what readers make of them.
+        Readers switch with the commit record, so a stop before it changes nothing, and versions
+        committed meanwhile stay as they are. Replaced folders are kept for readers that
+        started earlier; ``replaced_attempts`` names them for the storage's own clean-up.
         """
+        attempts = self.current_attempts()
+        if len(attempts) < 2:
+            return False
+        version = max(attempts.values())
+        path, _ = self.stage(merge(self._rows_of(attempts)), version, check=False)
+        self.commit(version, path, folded=True)
+        return True
+
+    def replaced_attempts(self) -> DataFrame:
+        """(version, path) of committed folders that new readers no longer use."""
         log = self.commit_log()
-        layout = StructType([*self.schema.fields, StructField("version", LongType()), StructField("attempt", StringType())])
         if log is None:
-            return self.spark.createDataFrame([], layout).drop("attempt")
-        committed = log.select("version", F.regexp_extract("path", "attempt=([^/]+)$", 1).alias("attempt"))
-        rows = self.spark.read.schema(layout).parquet(self.root)
-        return rows.join(committed, ["version", "attempt"], "left_semi").select(*self.schema.fieldNames(), "version")
+            return self.spark.createDataFrame([], "version long, path string")
+        return log.where(~F.col("path").isin(list(self.current_attempts()))).select("version", "path")
 
     def read_newest(self, *keys: str) -> DataFrame:
         """The newest row of each key over all committed versions."""
-        newest = self.read_all().groupBy(*keys).agg(F.max_by(F.struct(*self.schema.fieldNames()), "version").alias("row"))
-        return newest.select("row.*")
+        return newest_rows(self.read_all(), self.schema, *keys)
 
     def stage(self, df: DataFrame, version: int, check: bool = True) -> tuple[str, DataFrame]:
         """Write ``df`` into a new attempt folder of ``version`` without committing it.
@@ -162,12 +205,15 @@ class VersionedTable:
             raise SnapshotExistsError(f"version {version} of {self.root} is already committed")
         path = self.new_attempt_path(version)
         out = df.select(*self.schema.fieldNames()) if self.schema is not None else df
-        out.write.mode("errorifexists").parquet(path)
+        self._write(out, path)
         return path, self._read_path(path, out.schema)
 
-    def commit(self, version: int, path: str) -> None:
-        """Mark a staged attempt as the content of ``version``."""
-        record = commit_records(self.spark, [{"version": version, "path": path}], _COMMITS)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("errorifexists").parquet(path)
+
+    def commit(self, version: int, path: str, folded: bool = False) -> None:
+        """Mark a staged attempt as the content of ``version``, and of all earlier ones if ``folded``."""
+        record = commit_records(self.spark, [{"version": version, "path": path, "folded": folded or None}], _COMMITS)
         record.write.mode("append").parquet(self._commit_path)
 
     def save(self, df: DataFrame, version: int | None = None) -> int:
@@ -185,11 +231,45 @@ class VersionedTable:
 
 
 class SnapshotStore(VersionedTable):
-    """The per-order snapshot shared between runs of the alert job."""
+    """The per-order snapshot shared between runs of the alert job.
+
+    Versions are stored in buckets of the order id, as many as the session has shuffle
+    partitions. A run with the same setting joins them with its roll-up without moving the
+    saved rows. The session's catalog gets a table ``order_snapshot_...`` for each version read,
+    since only catalog tables can have buckets; its files stay in the store's folder.
+    """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         super().__init__(spark, root, schemas.ROLLUP, seed)
 
+    def new_attempt_path(self, version: int) -> str:
+        buckets = self.spark.conf.get("spark.sql.shuffle.partitions")
+        return f"{self.root}/version={version}/buckets={buckets}/attempt={uuid.uuid4().hex}"
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        table, buckets = self._bucketed(path)
+        writer = rows.write.mode("errorifexists").format("parquet").option("path", path)
+        writer.bucketBy(buckets, "order_id").sortBy("order_id").saveAsTable(table)
+
+    def _read_path(self, path: str, stored: StructType | None = None) -> DataFrame:
+        found = self._bucketed(path)
+        if found is None:
+            return super()._read_path(path, stored)
+        table, buckets = found
+        if not self.spark.catalog.tableExists(table):
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (order_id) SORTED BY (order_id) "
+                f"INTO {buckets} BUCKETS LOCATION '{path}'"
+            )
+        return self.spark.table(table)
+
+    @staticmethod
+    def _bucketed(path: str) -> tuple[str, int] | None:
+        """Catalog table and number of buckets of a version's folder; None for a seed."""
+        found = re.search(r"/buckets=(\d+)/attempt=(\w+)$", path)
+        return (f"order_snapshot_{found[2]}", int(found[1])) if found else None
+
     def read_for_comparison(self, version: int | None = None) -> DataFrame:
         """The key and the three saved values that the comparison reads."""
         return self.read(version).select(*schemas.SNAPSHOT_READ.fieldNames())

@@ -1,18 +1,20 @@
 """Snapshot versions across runs: first install, repeated runs and a retry after a stop."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from parcelwatch import schemas
 from parcelwatch.operators import rules
 from parcelwatch.operators.clean import clean_fulfillments, clean_orders
-from parcelwatch.operators.compare import compare_to_snapshot
+from parcelwatch.operators.compare import compare_to_snapshot, enrich_with_orders
 from parcelwatch.operators.rollup import rollup_orders
-from parcelwatch.plans import alerts, state
+from parcelwatch.plans import alerts, history, state
 from parcelwatch.plans.context import JobContext, shared_folder
-from parcelwatch.sources import SnapshotExistsError, SnapshotStore, TableSink
+from parcelwatch.sources import SnapshotExistsError, SnapshotStore, TableSink, VersionedTable
 from tests import golden
 
 
@@ -122,3 +124,82 @@ def test_missing_snapshot_reads_as_empty(spark, tmp_folder, tiny_dir):
     found = {r["rule"] for r in alerts.fulfillment_alert_run(spark, tmp_folder).collect()}
     assert found and "multitracks" not in found
     assert alerts.shipment_only_alert_run(spark, tmp_folder).where("rule = 'multitracks'").count() == 0
+
+
+def test_comparison_moves_only_order_rows(spark, tmp_folder):
+    fulfillments, orders, _ = golden.frames(spark)
+    store = SnapshotStore(spark, os.path.join(tmp_folder, "snapshots"))
+    rollup = rollup_orders(clean_fulfillments(fulfillments))
+    store.save(rollup)
+    # Another session has no table for the saved version yet.
+    spark.sql(f"DROP TABLE {SnapshotStore._bucketed(store.version_path(1))[0]}")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, current = store.stage(rollup, 2)
+        cmp = compare_to_snapshot(enrich_with_orders(current, clean_orders(orders)), store.read_for_comparison())
+        found = sorted(map(repr, cmp.collect()))
+        plan = cmp._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        # Both the roll-up and the saved rows are read in buckets; the order rows are the only ones shuffled.
+        assert plan.count("Exchange hashpartitioning") == 1 and plan.count("SelectedBucketsCount") == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == sorted(map(repr, compare_to_snapshot(
+        enrich_with_orders(rollup, clean_orders(orders)), rollup.select(*schemas.SNAPSHOT_READ.fieldNames())).collect()))
+
+
+def test_runs_in_one_job_folder_remember(spark, tmp_folder):
+    data_dir = golden.write_data_dir(spark, os.path.join(tmp_folder, "data"))
+    folder = os.path.join(tmp_folder, "job")
+    first = pairs(alerts.first_alert_run(spark, data_dir, folder))
+    assert first and not [p for p in first if p[0] == "multitracks"]
+    # The data folder's snapshot would give extra packages; the run's own memory does not.
+    assert "multitracks" in {rule for rule, _ in pairs(alerts.fulfillment_alert_run(spark, data_dir))}
+    assert pairs(alerts.fulfillment_alert_run(spark, data_dir, folder)) == first
+    assert state.latest_snapshot(spark, data_dir, folder).count() == state.snapshot_commit(spark, data_dir, folder).count()
+
+
+def test_consecutive_runs_continue_and_equal_the_replay(spark, odd_dir, tmp_folder):
+    def rows(df):
+        return sorted(((r.as_of, r.rule, r.order_id) for r in df.collect()), key=repr)
+
+    end = JobContext(spark, odd_dir, job="days").cfg.as_of
+    start = end - dt.timedelta(days=3)
+    together = rows(alerts.consecutive_alert_runs(spark, odd_dir, start=start))
+    split = end - dt.timedelta(days=2)
+    parts = rows(alerts.consecutive_alert_runs(spark, odd_dir, tmp_folder, start, split))
+    parts += rows(alerts.consecutive_alert_runs(spark, odd_dir, tmp_folder, split + dt.timedelta(days=1), end))
+    assert sorted(parts, key=repr) == together
+    replay = history.alert_backfill_replay(spark, odd_dir).where((F.col("rule") == "multitracks") & (F.col("as_of") > start))
+    assert rows(replay) == [r for r in together if r[1] == "multitracks"]
+    assert "multitracks" not in {rule for day, rule, _ in together if day == start}
+
+
+NUMBERS = StructType([StructField("key", LongType()), StructField("n", LongType())])
+
+
+def totals(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def test_folding_a_table_of_many_versions(spark, tmp_folder):
+    table = VersionedTable(spark, tmp_folder, NUMBERS)
+    assert not table.fold(totals)
+    for version in range(1, 101):
+        table.save(spark.range(2).select(F.col("id").alias("key"), F.lit(version).alias("n").cast("long")), version)
+
+    def read():
+        return sorted(tuple(r) for r in totals(table.read_all()).collect())
+
+    expected = [(0, 5050), (1, 5050)]
+    before = table.read_all()
+    # A stop between writing and committing leaves the table as it was.
+    table.stage(totals(table.read_all()), 100, check=False)
+    assert read() == expected and len(table.current_attempts()) == 100
+    assert table.fold(totals)
+    assert read() == expected and len(table.current_attempts()) == 1 and table.read_all().count() == 2
+    assert sorted(tuple(r) for r in totals(before).collect()) == expected, "readers that started earlier go on"
+    assert not table.fold(totals) and table.replaced_attempts().count() == 100
+    assert table.is_committed(7) and table.next_version() == 101
+    table.save(spark.createDataFrame([(0, 1)], NUMBERS), 101)
+    assert read() == [(0, 5051), (1, 5050)]
+    assert table.fold(totals) and read() == [(0, 5051), (1, 5050)]
