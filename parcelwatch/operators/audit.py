@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from parcelwatch import schemas
 from parcelwatch.functions import is_readable_ship_date
 from parcelwatch.operators.rollup import leading_lists
+from parcelwatch.sources.feeds import delivered_and_loaded
 
 
 def _reasons(*checks: tuple[str, Column]) -> Column:
@@ -222,3 +225,24 @@ def buyer_concentration(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_rows"),
         F.coalesce(F.sum("total_price"), F.lit(0)).cast("decimal(20,2)").alias("total_value"),
     )
+
+
+def load_report(delivered: Sequence[DataFrame], schema: StructType, feed: str) -> DataFrame:
+    """Rows, missing, unreadable and blank values for each declared column of a feed, in one pass over its files."""
+    def counts(part: DataFrame) -> DataFrame:
+        values = delivered_and_loaded(part, schema)
+        columns = [
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.count(F.lit(1)).alias("row_count"),
+                F.count_if(given.isNull()).alias("null_values"),
+                F.count_if(given.isNotNull() & read.isNull()).alias("unreadable_values"),
+                F.count_if(F.trim(read) == "" if isinstance(f.dataType, StringType) else F.lit(False)).alias("blank_values"),
+            )
+            for f, (given, read) in zip(schema.fields, values.values())
+        ]
+        return part.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    names = ["row_count", "null_values", "unreadable_values", "blank_values"]
+    whole = reduce(DataFrame.unionByName, map(counts, delivered))
+    return whole.groupBy(F.lit(feed).alias("feed"), "column_name").agg(*(F.sum(n).alias(n) for n in names))

@@ -41,23 +41,18 @@ def compare_to_snapshot(current: DataFrame, snapshot: DataFrame) -> DataFrame:
     return joined.drop("_saved_key")
 
 
-def annotate_fulfillments(clean: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Each clean shipment row beside its order's tracked-shipment summary.
+def tracking_counts(clean: DataFrame) -> DataFrame:
+    """Number of tracking numbers per order, '' and repeats included."""
+    return clean.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count("tracking_number").alias("order_tracking_count"))
 
-    Without a summary row (or with a NULL order id) the count is 0 and the lists ''.
-    Adaptive skew-join handling splits the partition of a very large order.
+
+def annotate_fulfillments(clean: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each clean shipment row beside its order's number of tracking numbers; 0 for a NULL order id.
+
+    The order's lists are left to its roll-up row: repeating them on each row would make the
+    result grow with the square of an order's rows. ``counts`` should be a written table, so
+    that adaptive execution can split the rows of a very large order over several tasks.
     """
-    t = tracked.select(
-        F.col("order_id").alias("_order_key"),
-        F.col("tracking_number_count").alias("order_tracking_count"),
-        F.col("tracking_number_list").alias("order_tracking_list"),
-        F.col("delivery_status_list").alias("order_status_list"),
-        F.col("shipping_carrier_list").alias("order_carrier_list"),
-    )
-    joined = clean.join(t, clean["order_id"] == t["_order_key"], "left")
-    return joined.select(
-        *[clean[c] for c in clean.columns],
-        F.coalesce(t["order_tracking_count"], F.lit(0).cast("bigint")).alias("order_tracking_count"),
-        *[F.coalesce(t[c], F.lit("")).alias(c)
-          for c in ("order_tracking_list", "order_status_list", "order_carrier_list")],
-    )
+    c = counts.select(F.col("order_id").alias("_order_key"), "order_tracking_count")
+    joined = clean.join(c, clean["order_id"] == c["_order_key"], "left")
+    return joined.select(*clean.columns, F.coalesce("order_tracking_count", F.lit(0).cast("bigint")).alias("order_tracking_count"))

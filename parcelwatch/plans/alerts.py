@@ -20,6 +20,10 @@ from parcelwatch.plans.context import JobContext
 from parcelwatch.sources import SnapshotStore, TableSink
 
 
+# Customers' notices are worked through by ascending order id.
+SORTED_TABLES = {rules.OUTPUT_TABLE_PREFIX + "multitracks": "order_id"}
+
+
 def run_alerts(
     clean: DataFrame,
     orders: DataFrame | None,
@@ -51,7 +55,9 @@ def run_alerts(
         current = scratch.materialize("current_rollup", rollup)
     base = current if orders is None else enrich_with_orders(current, orders)
     matched = matched_rules(compare_to_snapshot(base, store.read_for_comparison()), cfg, rule_set)
-    published = tables.publish_split(matched, "rule", {name: rules.OUTPUT_TABLE_PREFIX + name for name in rule_set})
+    published = tables.publish_split(
+        matched, "rule", {name: rules.OUTPUT_TABLE_PREFIX + name for name in rule_set}, SORTED_TABLES
+    )
     if before_commit is not None:
         before_commit(current)
     matches = [
@@ -77,7 +83,8 @@ def flag_comparison(ctx: JobContext) -> DataFrame:
 
 def _publish_rule(spark: SparkSession, data_dir: str, table: str, rule) -> DataFrame:
     ctx = JobContext(spark, data_dir, job=table)
-    return ctx.tables.publish(rules.OUTPUT_TABLE_PREFIX + table, rule(comparison(ctx), ctx.cfg))
+    name = rules.OUTPUT_TABLE_PREFIX + table
+    return ctx.tables.publish(name, rule(comparison(ctx), ctx.cfg), SORTED_TABLES.get(name))
 
 
 # -- single-rule reports -------------------------------------------------------------
@@ -120,9 +127,13 @@ def watched_center_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- whole runs -----------------------------------------------------------------------
 def daily_run(ctx: JobContext, save_snapshot: bool = True) -> DataFrame:
     """The daily job in the run folder of ``ctx``; rerunning it in the same folder resumes
-    from the latest complete snapshot and republishes every rule table."""
-    return run_alerts(ctx.clean, ctx.clean_orders, ctx.snapshot_store(), ctx.tables,
-                      ctx.scratch, ctx.cfg, save_snapshot=save_snapshot)
+    from the latest complete snapshot and republishes every rule table. Values that could not
+    be read as their declared type are counted on the way and published as ``feed_load_losses``."""
+    matches = run_alerts(ctx.clean, ctx.clean_orders, ctx.snapshot_store(), ctx.tables,
+                         ctx.scratch, ctx.cfg, save_snapshot=save_snapshot)
+    if any(ctx.losses.values()):
+        ctx.tables.publish("feed_load_losses", ctx.load_losses())
+    return matches
 
 
 def fulfillment_alert_run(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:

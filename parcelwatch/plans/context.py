@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.config import Config
 from parcelwatch.operators.clean import clean_fulfillments, clean_orders
-from parcelwatch.sources import SnapshotStore, TableSink, read_fulfillments, read_orders
+from parcelwatch.sources import LoadLosses, SnapshotStore, TableSink, read_fulfillments, read_orders
 
 FULFILLMENTS_FILE = "fulfillments.parquet"
 ORDERS_FILE = "shop_orders.parquet"
@@ -78,15 +79,21 @@ class JobContext:
         self.data_dir = data_dir.rstrip("/")
         self.job = job
         self._cfg = cfg
+        self.losses = {"fulfillments": LoadLosses(), "shop_orders": LoadLosses()}
         self._run_folder = run_folder
 
+    def _loaded(self, read: Callable[..., DataFrame], feed: str, file: str) -> DataFrame:
+        """A feed in its declared columns; one that needs converting is written once, so that each lost value counts once."""
+        rows = read(self.spark, f"{self.data_dir}/{file}", self.losses[feed])
+        return self.scratch.materialize(feed, rows) if self.losses[feed] else rows
+
     @cached_property
     def fulfillments(self) -> DataFrame:
-        return read_fulfillments(self.spark, f"{self.data_dir}/{FULFILLMENTS_FILE}")
+        return self._loaded(read_fulfillments, "fulfillments", FULFILLMENTS_FILE)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return read_orders(self.spark, f"{self.data_dir}/{ORDERS_FILE}")
+        return self._loaded(read_orders, "shop_orders", ORDERS_FILE)
 
     @cached_property
     def cfg(self) -> Config:
@@ -114,6 +121,14 @@ class JobContext:
         """Intermediate tables that cut lineage and pin one view of the input."""
         return TableSink(self.spark, f"{self.run_folder}/scratch")
 
+    def load_losses(self) -> DataFrame:
+        """(feed, column_name, unreadable_values) of the columns that arrived in another type than declared.
+
+        The counts come from the jobs that loaded the feeds.
+        """
+        rows = [(feed, name, n) for feed, losses in self.losses.items() if losses for name, n in losses.counts().items()]
+        return self.spark.createDataFrame(rows, "feed string, column_name string, unreadable_values long")
+
     def snapshot_store(self, seeded: bool = True) -> SnapshotStore:
         """Versioned snapshots of this run; the data folder's snapshot is version 0."""
         seed = f"{self.data_dir}/{SNAPSHOT_FILE}" if seeded else None

@@ -8,7 +8,9 @@ the jobs. The constants are assembled from the shared building blocks below.
 
 from __future__ import annotations
 
-from parcelwatch.schemas import COMPARISON_COLUMNS, ORDER_COLUMNS_CARRIED, ORDERS
+from pyspark.sql.types import StringType, StructField, StructType
+
+from parcelwatch.schemas import COMPARISON_COLUMNS, FULFILLMENTS, ORDER_COLUMNS_CARRIED, ORDERS
 
 _RUN_DAY = "params AS (SELECT CAST(max(updated_date_utc) AS DATE) + 1 AS as_of FROM fulfillments)"
 
@@ -175,12 +177,9 @@ _TRACKED = f"""tracked AS (
 
 TRACKED_ROLLUP_SQL = _with(_CLEAN, _TRACKED) + "SELECT * FROM tracked"
 
-ANNOTATED_FULFILLMENTS_SQL = _with(_CLEAN, _TRACKED) + """SELECT c.*,
-  coalesce(t.tracking_number_count, 0) AS order_tracking_count,
-  coalesce(t.tracking_number_list, '') AS order_tracking_list,
-  coalesce(t.delivery_status_list, '') AS order_status_list,
-  coalesce(t.shipping_carrier_list, '') AS order_carrier_list
-FROM clean c LEFT JOIN tracked t ON c.order_id = t.order_id"""
+FULFILLMENT_TRACKING_COUNTS_SQL = _with(_CLEAN) + """SELECT *,
+  CASE WHEN order_id IS NULL THEN 0 ELSE count(tracking_number) OVER (PARTITION BY order_id) END AS order_tracking_count
+FROM clean"""
 
 FULFILLMENT_INGEST_SQL = (
     "SELECT order_id, created_date_utc, updated_date_utc, delivery_status, tracking_number, "
@@ -487,3 +486,42 @@ numbers AS (
   FROM cmp, params WHERE {_MULTITRACKS})
 SELECT order_id, email, list(DISTINCT number ORDER BY number) AS new_tracking_numbers
 FROM numbers WHERE email <> '' AND NOT list_contains(saved, number) GROUP BY order_id, email"""
+
+
+def _load_counts(feed: str, table: str, schema: StructType) -> str:
+    """One row for each column of a feed that arrives in its declared types, so nothing is unreadable."""
+    def blank(field: StructField) -> str:
+        return f"trim({field.name}, ' ') = ''" if isinstance(field.dataType, StringType) else "false"
+
+    return " UNION ALL ".join(
+        f"SELECT '{feed}' AS feed, '{f.name}' AS column_name, count(*) AS row_count, count(*) - count({f.name}) AS null_values, "
+        f"CAST(0 AS BIGINT) AS unreadable_values, count(*) FILTER (WHERE {blank(f)}) AS blank_values FROM {table}"
+        for f in schema.fields
+    )
+
+
+FEED_LOAD_REPORT_SQL = (
+    _load_counts("fulfillments", "fulfillments", FULFILLMENTS) + " UNION ALL " + _load_counts("shop_orders", "shop_orders", ORDERS)
+)
+
+ORDER_STATUS_RECONCILIATION_SQL = _with(_CLEAN) + """, counts AS (
+  SELECT order_id, count(tracking_number) AS n FROM clean GROUP BY order_id),
+claims AS (
+  SELECT id, list_sort(list(DISTINCT lower(trim(shipping_status, ' '))) FILTER (WHERE shipping_status IS NOT NULL)) AS claims
+  FROM shop_orders WHERE id IS NOT NULL GROUP BY id),
+judged AS (
+  SELECT id, coalesce(n, 0) AS tracking_number_count,
+    CASE WHEN coalesce(n, 0) = 0 AND len(claims) > 0 AND len(list_filter(claims, lambda c: c NOT IN ('shipped', 'partiallyshipped'))) = 0
+         THEN 'shipped_without_tracking'
+         WHEN n >= 1 AND claims = ['unshipped'] THEN 'tracked_but_unshipped' END AS finding
+  FROM claims LEFT JOIN counts ON id = order_id)
+SELECT id, finding, tracking_number_count FROM judged WHERE finding IS NOT NULL"""
+
+PARCEL_REGISTER_SQL = _with(_CLEAN) + """, named AS (
+  SELECT *, trim(unnest(string_split(tracking_number, ',')), ' ') AS parcel_number FROM clean)
+SELECT parcel_number,
+  coalesce(list_sort(list(DISTINCT order_id) FILTER (WHERE order_id IS NOT NULL)), []) AS order_ids,
+  coalesce(list_sort(list(DISTINCT upper(trim(shipping_carrier, ' '))) FILTER (WHERE trim(shipping_carrier, ' ') <> '')), []) AS carriers,
+  min(created_date_utc) AS first_seen, max(updated_date_utc) AS last_update,
+  first(delivery_status ORDER BY updated_date_utc DESC NULLS LAST, delivery_status) AS delivery_status
+FROM named WHERE parcel_number <> '' GROUP BY parcel_number"""

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatch.operators import audit, centers, changes, rule_reports, rules
+from parcelwatch import schemas
+from parcelwatch.operators import audit, centers, changes, parcels, rule_reports, rules
+from parcelwatch.operators.compare import tracking_counts
 from parcelwatch.operators.rollup import rollup_orders
 from parcelwatch.operators.spikes import failure_spikes
 from parcelwatch.plans import alerts
-from parcelwatch.plans.context import JobContext
+from parcelwatch.plans.context import FULFILLMENTS_FILE, ORDERS_FILE, JobContext
+from parcelwatch.sources.feeds import delivered_files
 
 
 def _ctx(spark: SparkSession, data_dir: str, job: str) -> JobContext:
@@ -274,3 +277,22 @@ def carrier_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, order rows and order value per buyer account."""
     return audit.buyer_concentration(_ctx(spark, data_dir, "buyer_concentration").orders)
+
+
+def feed_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, unreadable and blank values for every column of both feeds, before the alert job trusts a delivery."""
+    folder = data_dir.rstrip("/")
+    shipments = delivered_files(spark, f"{folder}/{FULFILLMENTS_FILE}", schemas.FULFILLMENTS)
+    orders = delivered_files(spark, f"{folder}/{ORDERS_FILE}", schemas.ORDERS)
+    return audit.load_report(shipments, schemas.FULFILLMENTS, "fulfillments").union(audit.load_report(orders, schemas.ORDERS, "shop_orders"))
+
+
+def parcel_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every physical parcel with its orders, carriers and latest status."""
+    return parcels.parcel_register(_ctx(spark, data_dir, "parcel_register").clean)
+
+
+def order_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders shown as shipped without any tracking number, or tracked but still shown as unshipped."""
+    ctx = _ctx(spark, data_dir, "order_status_reconciliation")
+    return parcels.status_contradictions(ctx.orders, tracking_counts(ctx.clean))

@@ -51,10 +51,11 @@ def tracked_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.rollup_tracked(JobContext(spark, data_dir, job="tracked_rollup").clean)
 
 
-def annotated_fulfillments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean shipment row beside its order's tracked-shipment summary."""
-    clean = JobContext(spark, data_dir, job="annotated_fulfillments").clean
-    return compare.annotate_fulfillments(clean, rollup.rollup_tracked(clean))
+def fulfillment_tracking_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean shipment row beside its order's number of tracking numbers."""
+    ctx = JobContext(spark, data_dir, job="fulfillment_tracking_counts")
+    counts = ctx.scratch.materialize("tracking_counts", compare.tracking_counts(ctx.clean))
+    return compare.annotate_fulfillments(ctx.clean, counts)
 
 
 def enriched_order_level(spark: SparkSession, data_dir: str) -> DataFrame:

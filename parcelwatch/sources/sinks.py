@@ -70,8 +70,17 @@ class TableSink:
         """
         return self.spark.read.schema(df.schema).parquet(self._stage(name, df))
 
-    def publish(self, name: str, df: DataFrame) -> DataFrame:
-        return self.publish_all({name: df})[name]
+    def stage_sorted(self, name: str, df: DataFrame, column: str) -> str:
+        """Stage rows in files that hold ascending ranges of ``column``, each sorted.
+
+        Spark looks at a table before it cuts the ranges, so ``df`` is written as it is first.
+        """
+        return self._stage(name, self.materialize(name, df).orderBy(column))
+
+    def publish(self, name: str, df: DataFrame, sort_column: str | None = None) -> DataFrame:
+        if sort_column is None:
+            return self.publish_all({name: df})[name]
+        return self._commit({name: (self.stage_sorted(name, df, sort_column), df.schema)})[name]
 
     def publish_all(self, tables: Mapping[str, DataFrame], parallelism: int = 8) -> dict[str, DataFrame]:
         """Publish several tables together; return them read back.
@@ -84,11 +93,12 @@ class TableSink:
             staged = {name: future.result() for name, future in futures.items()}
         return self._commit({name: (path, tables[name].schema) for name, path in staged.items()})
 
-    def publish_split(self, df: DataFrame, column: str, tables: Mapping[str, str]) -> dict[str, DataFrame]:
+    def publish_split(self, df: DataFrame, column: str, tables: Mapping[str, str], sort_columns: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
         """Publish the rows of ``df`` as one table for each value of ``column``, in a single write.
 
         ``tables`` maps values, as Spark names their folders, to table names. A value without
-        rows gives an empty table of the same columns.
+        rows gives an empty table of the same columns. Tables named in ``sort_columns`` are
+        written again in the order of their column before all of them are committed.
         """
         path = f"{self.root}/_split/attempt={uuid.uuid4().hex}"
         df.write.mode("errorifexists").partitionBy(column).parquet(path)
@@ -96,6 +106,8 @@ class TableSink:
         for value, name in tables.items():
             folder = f"{path}/{column}={value}"
             found = if_present(lambda folder=folder: self.spark.read.schema(rows.schema).parquet(folder))
+            if found is not None and name in (sort_columns or {}):
+                folder = self._stage(name, found.orderBy(sort_columns[name]))
             staged[name] = (folder if found is not None else self._stage(name, rows.where(F.lit(False))), rows.schema)
         return self._commit(staged)
 

@@ -37,6 +37,11 @@ def test_second_run_announces_nothing(spark, tiny_dir, tmp_folder):
     assert followup.announce_packages(extra, outbox, tables).count() == 0
 
 
+def test_job_folder_remembers_announcements(spark, tiny_dir, tmp_folder):
+    assert followup.package_notice_outbox(spark, tiny_dir, tmp_folder).count() > 0
+    assert followup.package_notice_outbox(spark, tiny_dir, tmp_folder).count() == 0
+
+
 def test_number_added_later_is_announced_alone(spark, tmp_folder):
     # Made-up orders: one gains a package after its first notice, one has no address.
     columns = "order_id long, buyer_email_address string, tracking_number_list string, tracking_number_list_existing string"

@@ -7,10 +7,16 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from parcelwatch import schemas
 from parcelwatch.functions import is_readable_ship_date
-from parcelwatch.sources import conform, read_fulfillments
+from parcelwatch.operators import audit
+from parcelwatch.plans import alerts
+from parcelwatch.plans.context import JobContext
+from parcelwatch.sources import LoadLosses, conform, read_fulfillments
+from parcelwatch.sources.feeds import delivered_files
+from tests import golden
 
 
 def test_conform_reads_by_name_and_nulls_bad_values(spark):
@@ -81,3 +87,32 @@ def test_layouts_of_many_files_are_found_by_tasks(spark, tmp_folder, monkeypatch
     feed = read_fulfillments(spark, folder)
     assert len(calls) <= 4
     assert sorted(r.order_id for r in feed.select("order_id").collect()) == list(range(1000))
+
+
+def test_losses_are_counted_by_the_job_that_reads(spark, tmp_folder):
+    # Made-up delivery in which two columns arrive as text, some of it unreadable.
+    columns = "order_id string, created_date_utc string, tracking_number string"
+    spark.createDataFrame([("1", "soon", "x"), ("one", None, None), ("3", "2026-12-01", "N/A")], columns).write.parquet(f"{tmp_folder}/f")
+    losses = LoadLosses()
+    feed = read_fulfillments(spark, f"{tmp_folder}/f", losses)
+    assert feed.where("order_id = 1").count() == 1
+    assert losses.counts() == {"order_id": 1, "created_date_utc": 1}
+    report = {r.column_name: tuple(r)[2:] for r in audit.load_report(
+        delivered_files(spark, f"{tmp_folder}/f", schemas.FULFILLMENTS), schemas.FULFILLMENTS, "fulfillments").collect()}
+    assert len(report) == 10 and report["order_id"] == (3, 0, 1, 0) and report["created_date_utc"] == (3, 1, 1, 0)
+    assert report["tracking_number"] == (3, 1, 0, 0) and report["shipping_class"] == (3, 3, 0, 0)
+
+
+def test_daily_run_publishes_losses(spark, tmp_folder):
+    data_dir = golden.write_data_dir(spark, f"{tmp_folder}/whole")
+    feed = spark.read.parquet(f"{data_dir}/fulfillments.parquet")
+    os.makedirs(f"{tmp_folder}/typed")
+    for name in ("shop_orders", "order_snapshot"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").write.parquet(f"{tmp_folder}/typed/{name}.parquet")
+    # Made-up damage: order 5's id can't be read as a number.
+    damaged = feed.withColumn("order_id", F.when(F.col("order_id") == 5, "five").otherwise(F.col("order_id").cast("string")))
+    damaged.write.parquet(f"{tmp_folder}/typed/fulfillments.parquet")
+    ctx = JobContext(spark, f"{tmp_folder}/typed", job="losses", cfg=golden.CFG)
+    alerts.daily_run(ctx)
+    lost = feed.where("order_id = 5").count()
+    assert [tuple(r) for r in ctx.tables.read("feed_load_losses").collect()] == [("fulfillments", "order_id", lost)] and lost > 0

@@ -51,7 +51,7 @@ def test_rule_query_prunes_and_pushes_filters(spark, tiny_dir, static_plans):
 
 def test_no_python_in_reports(spark, tiny_dir, static_plans):
     for job in (reports.alert_counts_by_rule, reports.multi_center_orders, reports.truncation_risk_orders,
-                reports.invalid_shipped_dates, views.annotated_fulfillments):
+                reports.invalid_shipped_dates, views.fulfillment_tracking_counts):
         plan = _plan(job(spark, tiny_dir))
         assert "EvalPython" not in plan, job.__name__
 

@@ -41,6 +41,9 @@ CASES = {
     "tracking_link_clusters": (reports.tracking_link_clusters, sql.TRACKING_LINK_CLUSTERS_SQL),
     "late_shipment_records": (reports.late_shipment_records, sql.LATE_SHIPMENT_RECORDS_SQL),
     "carrier_name_spellings": (reports.carrier_name_spellings, sql.CARRIER_NAME_SPELLINGS_SQL),
+    "feed_load_report": (reports.feed_load_report, sql.FEED_LOAD_REPORT_SQL),
+    "parcel_register": (reports.parcel_register, sql.PARCEL_REGISTER_SQL),
+    "order_status_reconciliation": (reports.order_status_reconciliation, sql.ORDER_STATUS_RECONCILIATION_SQL),
     "buyer_concentration": (reports.buyer_concentration, sql.BUYER_CONCENTRATION_SQL),
 }
 

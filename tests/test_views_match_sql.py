@@ -15,7 +15,7 @@ CASES = {
     "order_rollup_collapsed": (views.order_rollup_collapsed, reference_sql.ORDER_ROLLUP_COLLAPSED_SQL),
     "width_limited_rollup": (views.width_limited_rollup, reference_sql.WIDTH_LIMITED_ROLLUP_SQL),
     "tracked_rollup": (views.tracked_rollup, reference_sql.TRACKED_ROLLUP_SQL),
-    "annotated_fulfillments": (views.annotated_fulfillments, reference_sql.ANNOTATED_FULFILLMENTS_SQL),
+    "fulfillment_tracking_counts": (views.fulfillment_tracking_counts, reference_sql.FULFILLMENT_TRACKING_COUNTS_SQL),
     "enriched_order_level": (views.enriched_order_level, reference_sql.ENRICHED_ORDER_LEVEL_SQL),
     "snapshot_comparison": (views.snapshot_comparison, reference_sql.SNAPSHOT_COMPARISON_SQL),
     "additional_packages": (alerts.additional_packages, reference_sql.ADDITIONAL_PACKAGES_SQL),
