@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from math import log, log1p
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +79,10 @@ def features(text: str | None, telling: dict[str, float], openings: frozenset[st
 
 
 def telling_words(sample: DataFrame, least_texts: int = 5, most_words: int = 500) -> dict[str, float]:
-    """Words and stems that labelled texts show to be toxic, with their log odds; each distinct text counts once."""
+    """Words and stems that labelled texts show to be toxic, with their log odds; each distinct text counts once.
+
+    Of more than ``most_words`` those found in the most toxic texts are used.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
     stems = (F.transform(F.filter(words, lambda w, n=n: F.char_length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("-"))) for n in STEMS)
     forms = F.array_distinct(F.concat(words, *stems))
@@ -108,56 +113,78 @@ def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[list[float], list[
     return [b[0] for b in blocks], [float(r) for r in rates]
 
 
+@dataclass(frozen=True)
+class Judge:
+    """Telling words and boosted trees learned from labelled texts."""
+
+    telling: dict[str, float]
+    trees: GBTClassificationModel
+
+    @classmethod
+    def learn(cls, labelled: DataFrame) -> Judge:
+        telling = telling_words(labelled)
+        measured = with_features(labelled, telling).select("features", "toxic").repartition(4).persist()
+        trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=3).fit(measured)
+        measured.unpersist()
+        return cls(telling, trees)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Rows with the trees' score ``raw``, which is not yet a probability."""
+        return self.trees.transform(with_features(rows, self.telling)).withColumn("raw", F.round(vector_to_array("probability")[1], 3))
+
+
+def with_features(rows: DataFrame, telling: dict[str, float]) -> DataFrame:
+    """Rows with the vector ``features`` of their ``text``, which is left out."""
+    openings = frozenset(w[: STEMS[0]] for w in telling)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            found = [features(t, telling, openings) for t in batch.column("text").to_pylist()]
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "features", pa.array(found, pa.list_(pa.float64())))
+
+    layout = ", ".join("features array<double>" if f.name == "text" else f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    return rows.mapInArrow(run, layout).withColumn("features", array_to_vector("features"))
+
+
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, training: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-    label_col: str = "toxic", most_labels: int = 20_000, key_col: str | None = None,
+    label_col: str = "toxic", most_labels: int = 20_000, key_col: str | None = None, folds: int = 3,
 ) -> DataFrame:
     """(doc_id, score) of every row: the probability that the text is toxic.
 
     Trees, telling words and calibration are learned from at most about ``most_labels``
     labelled rows, drawn by a hash of the id, of those that ``training`` (a condition on the
-    labels' id) selects. Rows without a label, with a null id or repeated labels of one id add
-    nothing, nor do labels of other documents. With ``key_col``, rows are returned under that
-    column's value as ``doc_id``. If only one label or none is known, every score is the share of toxic labels, 0
-    without any. Null and empty texts are scored like texts without words.
+    labels' id) selects. Scores are calibrated on labelled texts that took no part in learning
+    what scored them: each of the ``folds`` is scored by what the others teach.
+
+    Rows without a label, with a null id or repeated labels of one id add nothing, nor do labels
+    of other documents. With ``key_col``, rows are returned under that column's value as
+    ``doc_id``; it may be a struct of a whole row. If only one label or none is known, every
+    score is the share of toxic labels, 0 without any. Null and empty texts are scored like texts
+    without words.
     """
     known = labels.where(training) if training is not None else labels
     known = known.select(F.col(id_col).alias("label_id"), F.col(label_col).cast("int").alias("toxic")).where("label_id IS NOT NULL AND toxic IN (0, 1)")
     draw = F.pmod(F.xxhash64("label_id"), F.lit(1_000_003)) / 1_000_003.0
-    known = known.where(draw < min(1.0, most_labels / max(1, known.count())))
-    chosen = docs.select(F.col(id_col).alias("doc_id"), F.col(key_col or id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
+    known = known.where(draw < min(1.0, most_labels / max(1, known.count()))).groupBy("label_id").agg(F.max("toxic").alias("toxic"))
+    key, text = F.col(key_col or id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")
     # The labels are bounded by most_labels, so they may go to every task.
-    present = chosen.select("doc_id").join(F.broadcast(known), F.col("doc_id") == F.col("label_id"))
-    known = stored(present.groupBy("label_id").agg(F.max("toxic").alias("toxic")), "toxic-labels")
-    share = known.agg(F.avg("toxic").alias("rate"), F.count(F.lit(1)).alias("n")).first()
-    if share["rate"] in (None, 0.0, 1.0):
-        return chosen.select(F.col("key").alias("doc_id"), F.lit(share["rate"] or 0.0).alias("score"))
-
-    calibration = F.pmod(F.xxhash64("label_id", F.lit(1)), F.lit(4)) == 0
-    learning = known if share["n"] < 2000 else known.where(~calibration)
-    telling = telling_words(chosen.join(F.broadcast(learning), F.col("doc_id") == F.col("label_id")))
-
-    openings = frozenset(w[: STEMS[0]] for w in telling)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            found = [features(t, telling, openings) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(found, pa.list_(pa.float64()))], ["doc_id", "key", "features"])
-
-    id_type, key_type = (chosen.schema[c].dataType.simpleString() for c in ("doc_id", "key"))
-    measured = stored(chosen.mapInArrow(run, f"doc_id {id_type}, key {key_type}, features array<double>"), "toxic-features")
-    vectors = measured.withColumn("features", array_to_vector("features"))
-    labelled = vectors.join(F.broadcast(known), F.col("doc_id") == F.col("label_id"))
-    learned = (labelled if share["n"] < 2000 else labelled.where(~calibration)).select("features", "toxic").repartition(4).persist()
-    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=3).fit(learned)
-    learned.unpersist()
-
-    def scored(df: DataFrame) -> DataFrame:
-        return trees.transform(df).withColumn("raw", F.round(vector_to_array("probability")[1], 3))
-
-    held = scored(labelled if share["n"] < 2000 else labelled.where(calibration)).select("raw", "toxic").toPandas()
+    present = docs.select(F.col(id_col).alias("label_id"), text).join(F.broadcast(known), "label_id").distinct()
+    labelled = stored(present.withColumn("fold", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(folds))), "toxic-labels")
+    share = labelled.agg(F.avg("toxic")).first()[0]
+    if share in (None, 0.0, 1.0):
+        return docs.select(key, F.lit(share or 0.0).alias("score"))
+
+    apart = []
+    for fold in range(folds):
+        others = labelled.where(F.col("fold") != fold)
+        if {r["toxic"] for r in others.select("toxic").distinct().collect()} == {0, 1}:
+            apart.append(Judge.learn(others).score(labelled.where(F.col("fold") == fold)).select("raw", "toxic").toPandas())
+    judge = Judge.learn(labelled)
+    held = pd.concat(apart) if apart else judge.score(labelled).select("raw", "toxic").toPandas()
     steps, rates = isotonic(held["raw"].to_numpy(), held["toxic"].to_numpy(dtype=float))
     score = F.lit(rates[0])
     for step, rate in zip(steps[1:], rates[1:]):
         score = F.when(F.col("raw") >= step, rate).otherwise(score)
-    return scored(vectors).select(F.col("key").alias("doc_id"), score.alias("score"))
+    return judge.score(docs.select(key, text)).select("doc_id", score.alias("score"))
