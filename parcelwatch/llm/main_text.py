@@ -6,7 +6,8 @@ have the largest sum of densities holds the densest text, and the smallest densi
 from it up to the body is the threshold for content. An article may be split over several
 elements, so the main subtree is the one around the densest element and all others beside its
 path that reach the threshold. What is inside that subtree but not part of the article by its
-role (menus, asides, forms, adverts, comments) is left out.
+role (menus, asides, forms, adverts, comments) is left out. The headings of an article's own
+header stay.
 """
 
 from __future__ import annotations
@@ -33,11 +34,12 @@ INLINE = frozenset(
 )
 # Elements that are not part of an article.
 ASIDE = frozenset("nav aside footer form button select dialog menu object canvas audio video fieldset input head header".split())
-# Elements and names that always say what they hold; all other marks may also stand on a wrapper around the whole page.
+# Elements and names that always say what they hold; other marks may also stand on a wrapper around the whole page.
 FIRM = frozenset("nav footer aside button select menu input head".split())
-FIRM_WORDS = (
-    "comments?|disqus|respond|replies|reply|ads?|advert\\w*|adsense|sponsor\\w*|promo\\w*|cookies?|consent|gdpr|related|recommend\\w*|"
-    "newsletter|subscribe|signup"
+FIRM_WORDS = "comments?|disqus|respond|replies|reply"
+# Names that do so unless the page has no other text to speak of, such as the page of a newsletter.
+LIKELY_WORDS = (
+    "ads?|advert\\w*|adsense|sponsor\\w*|promo\\w*|cookies?|consent|gdpr|related|recommend\\w*|newsletter|subscribe|signup"
 )
 ASIDE_WORDS = (
     "banner|notices?|alert|popup|modal|overlay|nav\\w*|menu|breadcrumbs?|side-?bar|widgets?|share|sharing|social|footer|header|masthead|"
@@ -54,10 +56,12 @@ def names(words: str) -> re.Pattern[str]:
     return re.compile(rf"(?!(?:has|with|no|without|show|hide|is)[-_])(?:[^\W_]+[-_]+)*(?:{words})(?:[-_]*(?:{parts}|\d+))*", re.I)
 
 
-FIRM_NAMES, ASIDE_NAMES = names(FIRM_WORDS), names(ASIDE_WORDS)
-ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+FIRM_NAMES, LIKELY_NAMES, ASIDE_NAMES = names(FIRM_WORDS), names(LIKELY_WORDS), names(ASIDE_WORDS)
+ARTICLE_HEADER = re.compile(r"(?:[^\W_]+[-_]+)*(?:post|entry|article|story|content)[-_]*header", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*)))?")
 NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(>|\Z)", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^\s\"'>][^\s>]*)?)*+)(>|\Z)", re.S)
 # Start tags that close an open element of these names.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
@@ -70,23 +74,24 @@ GAPS = re.compile(r"[ \t\n\r\f\v   -     　\x85]+")
 class Element:
     """An element with its children and texts in page order, and its counts over the subtree."""
 
-    __slots__ = ("aside", "chars", "density", "firm", "link_chars", "link_tags", "name", "parent", "parts", "tags", "total")
+    __slots__ = ("aside", "chars", "density", "firm", "link_chars", "link_tags", "name", "parent", "parts", "tags", "titled", "total")
 
-    def __init__(self, name: str, parent: Element | None, aside: bool, firm: bool = False):
-        self.name, self.parent, self.aside, self.firm = name, parent, aside, firm
+    def __init__(self, name: str, parent: Element | None, aside: bool, firm: int = 0, titled: bool = False):
+        self.name, self.parent, self.aside, self.firm, self.titled = name, parent, aside, firm, titled
         self.parts: list[Element | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def marks(attributes: str) -> tuple[bool, bool]:
-    """Whether attributes mark an element as not part of an article, and whether they do so in any case."""
-    aside = firm = False
+def marks(attributes: str) -> tuple[bool, int, bool]:
+    """Whether attributes mark an element as not part of an article, how firmly (0 to 2), and whether as an article's header."""
+    aside, firm, titled = False, 0, False
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role"):
             for word in value.split():
-                firm = firm or bool(FIRM_NAMES.fullmatch(word))
+                firm = 2 if firm == 2 or FIRM_NAMES.fullmatch(word) else max(firm, int(bool(LIKELY_NAMES.fullmatch(word))))
+                titled = titled or bool(ARTICLE_HEADER.fullmatch(word))
                 aside = aside or word.lower() == "hidden" or bool(ASIDE_NAMES.fullmatch(word))
         elif name == "hidden":
             aside = aside or value.lower() != "until-found"
@@ -94,7 +99,29 @@ def marks(attributes: str) -> tuple[bool, bool]:
             aside = aside or value.lower() == "true"
         elif name == "style":
             aside = aside or bool(NO_DISPLAY.search(value))
-    return aside or firm, firm
+    return aside or firm > 0, firm, titled
+
+
+def free_article(root: Element) -> None:
+    """Take the mark from an element with a likely name that holds most of a page's text outside links.
+
+    A page with an article elsewhere keeps its marks, however short the article is.
+    """
+    order, stack = [], [(root, False, False)]
+    while stack:
+        node, linked, likely = stack.pop()
+        linked, likely = linked or node.name == "a", likely or node.firm == 1
+        if node.name in ("article", "main") and not likely:
+            return
+        order.append((node, 0 if linked else sum(len(p.strip()) for p in node.parts if isinstance(p, str))))
+        stack.extend((p, linked, likely) for p in node.parts if not isinstance(p, str) and p.firm < 2)
+    held = {id(node): own for node, own in order}
+    for node, _ in reversed(order):
+        if node.parent is not None:
+            held[id(node.parent)] += held[id(node)]
+    for node, _ in order:
+        if node.firm == 1 and 2 * held[id(node)] > held[id(root)]:
+            node.aside, node.firm = False, 0
 
 
 def keep_wrappers(root: Element) -> None:
@@ -117,7 +144,7 @@ def keep_wrappers(root: Element) -> None:
 def parse(html: str) -> Element:
     """Element tree of a page; unclosed and stray tags are handled as browsers do in the common cases."""
     root = Element("html", None, False)
-    node, at, end = root, 0, len(html)
+    node, at, end, likely = root, 0, len(html), False
     while at < end:
         tag = TOKEN.search(html, at)
         text = html[at : tag.start() if tag else end]
@@ -148,21 +175,41 @@ def parse(html: str) -> Element:
         if up is not None and up.name in closed and up.parent is not None:
             node = up.parent
         attributes = tag[3]
-        aside, firm = marks(attributes) if attributes and name not in ("html", "body", "article", "main") else (False, False)
-        aside, firm = aside or name in ASIDE, firm or name in FIRM
+        aside, firm, titled = marks(attributes) if attributes and name not in ("html", "body", "article", "main") else (False, 0, False)
+        aside, firm = aside or name in ASIDE, 2 if name in FIRM else firm
+        likely = likely or firm == 1
         if name in RAW:
             close = re.compile(rf"</{name}[\s/>]", re.I).search(html, at)
             at = close.start() if close else end
-            node.parts.append(child := Element(name, node, True, True))
+            node.parts.append(child := Element(name, node, True, 2))
             node = child
         else:
-            node.parts.append(child := Element(name, node, aside, firm))
+            node.parts.append(child := Element(name, node, aside, firm, aside and (titled or name == "header" and in_article(node))))
             if name not in VOID:
                 node = child
+    if likely:
+        free_article(root)
     keep_wrappers(root)
     return root
 
 
+def in_article(node: Element | None) -> bool:
+    while node is not None and node.name != "article":
+        node = node.parent
+    return node is not None
+
+
+def headings(header: Element) -> Iterator[Element]:
+    """Headings in an article's header, in page order."""
+    stack = [header]
+    while stack:
+        node = stack.pop()
+        if node.name in HEADINGS:
+            yield node
+        elif node is header or not node.aside:
+            stack.extend(p for p in reversed(node.parts) if not isinstance(p, str))
+
+
 def measure(root: Element) -> list[Element]:
     """Fill in counts, densities and sums of child densities; elements in page order, asides left out.
 
@@ -248,14 +295,26 @@ def blocks(element: Element) -> Iterator[str]:
             stack.extend(reversed(part.parts))
         else:
             yield from flush()
-            if not part.aside:
+            if part.titled and part.aside:
+                for heading in headings(part):
+                    yield from blocks(heading)
+            elif not part.aside:
                 stack.append(None)
                 stack.extend(reversed(part.parts))
 
 
 def main_text(html: str | None) -> str:
     """Main text of a page; blocks are joined by an empty line. Empty if there is none."""
-    return "\n\n".join(blocks(main_element(parse(html)))) if html else ""
+    if not html:
+        return ""
+    main = main_element(parse(html))
+    # The article's header may stand beside the element that holds its text.
+    found, node = list(blocks(main)), main
+    while node.parent is not None and node.name != "article":
+        before = node.parent.parts[: node.parent.parts.index(node)]
+        titles = [h for p in before if not isinstance(p, str) and p.titled and p.aside for h in headings(p)]
+        found, node = [text for h in titles for text in blocks(h)] + found, node.parent
+    return "\n\n".join(found)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", url_col: str = "url") -> DataFrame:

@@ -61,6 +61,23 @@ def test_marked_parts_are_left_out(mark):
     assert main_text(PAGE.replace("<aside>", f"{beside}<aside>")) == ARTICLE
 
 
+PARAGRAPHS = [f"Paragraph {i} of the article goes on for a while, as the texts of an article do." for i in range(6)]
+BODY = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+
+
+@pytest.mark.parametrize("html, title", [
+    (f'<div class="a"">{BODY}</div>', []), (f"<div><p title=it's>{BODY}</div>", []), (f"<a href=/x?a=\"b>Top</a><div title='a>b'>{BODY}</div>", []),
+    (f'<div class="newsletter">{BODY}</div>', []), (f'<div class="page related-content">{BODY}</div>', []),
+    (f"<article><header><h1>Title</h1><span>by A</span></header>{BODY}</article>", ["Title"]),
+    (f"<article><header><h1>Title</h1></header><div><a href=/>Up</a></div><div>{BODY}</div></article>", ["Title"]),
+    (f'<div><div class="post-header"><h1>Title</h1></div>{BODY}</div>', ["Title"]),
+])
+def test_whole_articles_of_uncommon_pages(html, title):
+    # Made-up pages: stray quotes, names that suggest an aside, and titles in a header of the article.
+    page = f"<body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>{html}<footer>End</footer></body>"
+    assert main_text(page) == "\n\n".join(title + PARAGRAPHS)
+
+
 def test_table(spark):
     schema = "page_id long, url string, html string, text string"
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, None), (2, None, None, None)], schema)
