@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from math import log, log1p
 
 import numpy as np
@@ -44,9 +43,13 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PUNCTUATION = b"!?.,;:\"'()"
 SYMBOLS = b"#*$%&|<>@^~+="
 NEAR = 5
+PLAIN_FEATURES = 10
 #: Letters of a stem. A stem is written with a hyphen and stands for all longer words that begin with it.
 STEMS = range(3, 8)
 
+#: Telling words and stems with their weights, and the first letters of all of them.
+Telling = tuple[dict[str, float], frozenset[str]]
+
 
 def telling_weights(words: list[str], telling: dict[str, float], openings: frozenset[str]) -> list[float]:
     """Weight of each word that is telling as a whole or by its stem; ``openings`` are the first letters of those."""
@@ -55,15 +58,14 @@ def telling_weights(words: list[str], telling: dict[str, float], openings: froze
     return [x for x in found if x]
 
 
-def features(text: str | None, telling: dict[str, float], openings: frozenset[str]) -> list[float]:
-    """Features of a whole text; all are 0 for a null text or one without words."""
+def features(text: str | None, tellings: list[Telling]) -> list[float]:
+    """Features of a whole text, the last two for each set of telling words; all are 0 without a word."""
     lowered = (text or "").lower()
     words = WORDS.findall(lowered)
     if not words:
-        return [0.0] * 12
+        return [0.0] * (PLAIN_FEATURES + 2 * len(tellings))
     raw = (text or "").encode("utf-8", "replace")
     at = [i for i, w in enumerate(words) if w in INSULTS]
-    weights = telling_weights(words, telling, openings)
     disguised = DISGUISED.findall(lowered)
     hidden = sum(w not in INSULTS and w.translate(DISGUISE) in INSULTS for w in disguised)
     near = sum(not YOU.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1]) for i in at)
@@ -72,26 +74,39 @@ def features(text: str | None, telling: dict[str, float], openings: frozenset[st
         return (len(raw) - len(raw.translate(None, of))) / len(raw)
 
     insults = len(at) + hidden
-    return [
-        log1p(len(words)), log1p(insults), 100 * insults / len(words), near / max(len(at), 1), max(weights, default=0.0),
-        sum(weights) / len(words), len(disguised) / len(words), float(hidden), rate(CAPITALS), rate(PUNCTUATION), rate(b"!"), rate(SYMBOLS),
+    found = [
+        log1p(len(words)), log1p(insults), 100 * insults / len(words), near / max(len(at), 1), len(disguised) / len(words),
+        float(hidden), rate(CAPITALS), rate(PUNCTUATION), rate(b"!"), rate(SYMBOLS),
     ]
+    for telling, openings in tellings:
+        weights = telling_weights(words, telling, openings)
+        found += [max(weights, default=0.0), sum(weights) / len(words)]
+    return found
 
 
-def telling_words(sample: DataFrame, least_texts: int = 5, most_words: int = 500) -> dict[str, float]:
+def telling_words(labelled: DataFrame, folds: int, least_texts: int = 5, most_words: int = 500) -> list[Telling]:
     """Words and stems that labelled texts show to be toxic, with their log odds; each distinct text counts once.
 
-    Of more than ``most_words`` those found in the most toxic texts are used.
+    There is a set without the texts of each ``fold`` and, last, one from all of them. Of more than
+    ``most_words`` those found in the most toxic texts are used.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
     stems = (F.transform(F.filter(words, lambda w, n=n: F.char_length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("-"))) for n in STEMS)
     forms = F.array_distinct(F.concat(words, *stems))
-    counted = (
-        sample.dropDuplicates(["text"]).select("toxic", F.explode(forms).alias("word"))
-        .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
-    )
-    chosen = counted.where((F.col("bad") >= least_texts) & (F.col("bad") > 0.9 * F.col("n"))).orderBy(F.desc("bad"), "word").limit(most_words)
-    return {r["word"]: log((r["bad"] + 0.5) / (r["n"] - r["bad"] + 0.5)) for r in chosen.collect()}
+    rows = labelled.dropDuplicates(["text"]).select("toxic", "fold", F.explode(forms).alias("word"))
+    taught = [F.col("fold") != fold for fold in range(folds)] + [F.lit(True)]
+    counted = rows.groupBy("word").agg(*(
+        c for i, own in enumerate(taught)
+        for c in (F.sum(F.when(own, F.col("toxic")).otherwise(0)).alias(f"bad{i}"), F.count_if(own).alias(f"n{i}"))
+    ))
+    counted = stored(counted.where(F.col(f"bad{folds}") >= least_texts), "toxic-words")
+    sets = []
+    for i in range(folds + 1):
+        bad, n = F.col(f"bad{i}"), F.col(f"n{i}")
+        chosen = counted.where((bad >= least_texts) & (bad > 0.9 * n)).select("word", bad.alias("bad"), n.alias("n"))
+        telling = {r["word"]: log((r["bad"] + 0.5) / (r["n"] - r["bad"] + 0.5)) for r in chosen.orderBy(F.desc("bad"), "word").limit(most_words).collect()}
+        sets.append((telling, frozenset(w[: STEMS[0]] for w in telling)))
+    return sets
 
 
 def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[list[float], list[float]]:
@@ -113,38 +128,35 @@ def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[list[float], list[
     return [b[0] for b in blocks], [float(r) for r in rates]
 
 
-@dataclass(frozen=True)
-class Judge:
-    """Telling words and boosted trees learned from labelled texts."""
-
-    telling: dict[str, float]
-    trees: GBTClassificationModel
-
-    @classmethod
-    def learn(cls, labelled: DataFrame) -> Judge:
-        telling = telling_words(labelled)
-        measured = with_features(labelled, telling).select("features", "toxic").repartition(4).persist()
-        trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=3).fit(measured)
-        measured.unpersist()
-        return cls(telling, trees)
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Rows with the trees' score ``raw``, which is not yet a probability."""
-        return self.trees.transform(with_features(rows, self.telling)).withColumn("raw", F.round(vector_to_array("probability")[1], 3))
-
-
-def with_features(rows: DataFrame, telling: dict[str, float]) -> DataFrame:
-    """Rows with the vector ``features`` of their ``text``, which is left out."""
-    openings = frozenset(w[: STEMS[0]] for w in telling)
+def with_features(rows: DataFrame, tellings: list[Telling]) -> DataFrame:
+    """Rows with the ``features`` of their ``text``, which is left out."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            found = [features(t, telling, openings) for t in batch.column("text").to_pylist()]
+            found = [features(t, tellings) for t in batch.column("text").to_pylist()]
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "features", pa.array(found, pa.list_(pa.float64())))
 
     layout = ", ".join("features array<double>" if f.name == "text" else f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(run, layout).withColumn("features", array_to_vector("features"))
+    return rows.mapInArrow(run, layout)
+
+
+def vector(telling: int = 0) -> Column:
+    """The features as a vector, with those of one set of telling words."""
+    own = F.slice("features", PLAIN_FEATURES + 1 + 2 * telling, 2)
+    return array_to_vector(F.concat(F.slice("features", 1, PLAIN_FEATURES), own))
+
+
+def grow_trees(labelled: DataFrame) -> GBTClassificationModel:
+    rows = labelled.select("features", "toxic").repartition(4).persist()
+    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=3).fit(rows)
+    rows.unpersist()
+    return trees
+
+
+def raw_scores(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+    """Rows with the trees' score ``raw``, which is not yet a probability."""
+    return trees.transform(rows).withColumn("raw", F.round(vector_to_array("probability")[1], 3))
 
 
 def score_toxicity(
@@ -176,15 +188,20 @@ def score_toxicity(
     if share in (None, 0.0, 1.0):
         return docs.select(key, F.lit(share or 0.0).alias("score"))
 
+    tellings = telling_words(labelled, folds)
+    measured = stored(with_features(labelled.select("text", "toxic", "fold"), tellings), "toxic-features")
     apart = []
     for fold in range(folds):
-        others = labelled.where(F.col("fold") != fold)
-        if {r["toxic"] for r in others.select("toxic").distinct().collect()} == {0, 1}:
-            apart.append(Judge.learn(others).score(labelled.where(F.col("fold") == fold)).select("raw", "toxic").toPandas())
-    judge = Judge.learn(labelled)
-    held = pd.concat(apart) if apart else judge.score(labelled).select("raw", "toxic").toPandas()
+        rows = measured.withColumn("features", vector(fold))
+        others = rows.where(F.col("fold") != fold)
+        if others.select("toxic").distinct().count() == 2:
+            apart.append(raw_scores(grow_trees(others), rows.where(F.col("fold") == fold)).select("raw", "toxic").toPandas())
+    whole = measured.withColumn("features", vector(folds))
+    trees = grow_trees(whole)
+    held = pd.concat(apart) if apart else raw_scores(trees, whole).select("raw", "toxic").toPandas()
     steps, rates = isotonic(held["raw"].to_numpy(), held["toxic"].to_numpy(dtype=float))
     score = F.lit(rates[0])
     for step, rate in zip(steps[1:], rates[1:]):
         score = F.when(F.col("raw") >= step, rate).otherwise(score)
-    return judge.score(docs.select(key, text)).select("doc_id", score.alias("score"))
+    every = with_features(docs.select(key, text), tellings[-1:]).withColumn("features", vector())
+    return raw_scores(trees, every).select("doc_id", score.alias("score"))
