@@ -12,6 +12,7 @@ outcomes come from later records.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -76,22 +77,29 @@ def order_features(clean: DataFrame, orders: DataFrame, cfg: Config) -> DataFram
     )
 
 
-def risk_pipeline(label: str) -> Pipeline:
+def risk_pipeline(label: str, more: Sequence[str] = ()) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC),
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + [*NUMERIC, *more],
                                 outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01,
                                standardization=True)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def _train_and_score(train: DataFrame, score: DataFrame, label: str, out: str) -> DataFrame:
-    fitted = risk_pipeline(label).fit(train.withColumn(label, F.col(label).cast("double")))
-    scored = fitted.transform(score)
-    return scored.select("order_id", F.to_date("first_created").alias("created_date_utc_min"),
-                         vector_to_array("probability")[1].alias(out))
+def train_and_score(train: DataFrame, score: DataFrame, label: str, out: str, more: Sequence[str] = ()) -> DataFrame:
+    """``score`` rows with the learned chance ``out``.
+
+    If all past orders ended alike, that is the chance; without any past order there is nothing
+    to go by and no row is returned.
+    """
+    train = train.withColumn(label, F.col(label).cast("double"))
+    rate = train.agg(F.avg(label)).first()[0]
+    columns = ["order_id", F.to_date("first_created").alias("created_date_utc_min")]
+    if rate in (None, 0.0, 1.0):
+        return score.where(F.lit(rate is not None)).select(*columns, F.lit(rate).cast("double").alias(out))
+    return risk_pipeline(label, more).fit(train).transform(score).select(*columns, vector_to_array("probability")[1].alias(out))
 
 
 def held_out_auc(data: DataFrame, label: str, seed: int = 11) -> float:
@@ -112,18 +120,38 @@ def failure_risk(clean: DataFrame, orders: DataFrame, cfg: Config) -> DataFrame:
     later = _settled(features, cfg) & ~F.col("failed_at_once")
     train = features.where(later).withColumn("label", F.col("failed").cast("int"))
     open_orders = features.where(~_settled(features, cfg) & ~F.col("failed"))
-    return _train_and_score(train, open_orders, "label", "failure_risk")
+    return train_and_score(train, open_orders, "label", "failure_risk")
+
+
+def _untracked_after(days: Column) -> Column:
+    """Whether no row with a tracking number was created within some days of an order's first row."""
+    return F.col("first_tracked").isNull() | (F.col("first_tracked") > F.col("first_created") + F.make_interval(days=days))
+
+
+def waiting_orders(features: DataFrame, cfg: Config) -> DataFrame:
+    """Past orders as they looked while they waited: a row for each day of the grace on which they were untracked.
+
+    ``age`` is the number of full days since the first row, ``label`` whether the order was
+    still untracked at the end of its grace.
+    """
+    days = features.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(cfg.shipwarning_days - 1, 0)))))
+    waiting = days.where(_untracked_after(F.col("age")))
+    return waiting.withColumn("label", _untracked_after(F.lit(cfg.shipwarning_days)).cast("int"))
 
 
 def unshipped_risk(clean: DataFrame, orders: DataFrame, cfg: Config) -> DataFrame:
-    """Chance that a recent untracked order is still untracked when its grace ends.
+    """Chance that a recent untracked order is still untracked ``shipwarning_days`` days after its first row.
 
-    Past label: no tracked row created within ``shipwarning_days`` days of the first row.
+    An order is compared with past ones that were untracked at the same age: most orders get
+    their tracking number at once and say nothing about those that wait. Orders whose grace has
+    already ended have chance 1.
     """
     features = order_features(clean, orders, cfg)
-    grace_end = F.col("first_created") + F.make_interval(days=F.lit(cfg.shipwarning_days))
-    untracked_late = F.col("first_tracked").isNull() | (F.col("first_tracked") > grace_end)
-    train = features.where(_settled(features, cfg)).withColumn("label", untracked_late.cast("int"))
+    train = waiting_orders(features.where(_settled(features, cfg)), cfg)
     recent = F.to_date("first_created") > F.lit(cfg.as_of - dt.timedelta(days=cfg.shipwarning_days + 3))
-    open_orders = features.where(recent & F.col("first_tracked").isNull())
-    return _train_and_score(train, open_orders, "label", "unshipped_risk")
+    age = F.floor(F.timestamp_diff("HOUR", F.col("first_created"), F.lit(cfg.as_of).cast("timestamp_ntz")) / 24).cast("int")
+    open_orders = features.where(recent & F.col("first_tracked").isNull()).withColumn("age", F.greatest(age, F.lit(0)))
+    ended = F.col("age") >= cfg.shipwarning_days
+    scored = train_and_score(train, open_orders.where(~ended), "label", "unshipped_risk", ["age"])
+    late = open_orders.where(ended).select("order_id", F.to_date("first_created").alias("created_date_utc_min"), F.lit(1.0).alias("unshipped_risk"))
+    return scored.unionByName(late)

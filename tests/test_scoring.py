@@ -6,8 +6,16 @@ from pyspark.sql import functions as F
 
 from parcelwatch.config import Config
 from parcelwatch.operators.clean import clean_fulfillments
-from parcelwatch.operators.scoring import held_out_auc, order_features
+from parcelwatch.operators.scoring import (
+    failure_risk,
+    held_out_auc,
+    order_features,
+    train_and_score,
+    unshipped_risk,
+    waiting_orders,
+)
 from parcelwatch.plans import reports
+from parcelwatch.plans.context import JobContext
 
 
 def test_planted_center_signal_is_learned(spark):
@@ -48,3 +56,21 @@ def test_unshipped_scores_are_probabilities(spark, tiny_dir):
     rows = reports.unshipped_risk_scoring(spark, tiny_dir).collect()
     assert all(0.0 <= r.unshipped_risk <= 1.0 for r in rows)
     assert len({r.order_id for r in rows}) == len(rows)
+
+
+def test_unshipped_scores_agree_with_what_happened(spark, data_root):
+    ctx = JobContext(spark, f"{data_root}/sf0.01", job="risk")
+    settled = order_features(ctx.clean, ctx.orders, ctx.cfg).where(F.to_date("first_created") < F.lit(ctx.cfg.lookback_start))
+    past = waiting_orders(settled, ctx.cfg)
+    held_out = F.abs(F.hash("order_id")) % 3 == 0
+    truth = past.where(held_out & (F.col("age") == 0))
+    scored = train_and_score(past.where(~held_out), truth, "label", "risk", ["age"])
+    rate, mean = truth.agg(F.avg("label")).first()[0], scored.agg(F.avg("risk")).first()[0]
+    assert 0 < rate < 1 and abs(mean - rate) < 0.2 * rate
+
+
+def test_a_young_shop_has_no_scores_yet(spark, tiny_dir):
+    ctx = JobContext(spark, tiny_dir, job="young")
+    young = ctx.clean.where(F.col("created_date_utc") >= F.lit(ctx.cfg.as_of - dt.timedelta(days=20)))
+    assert failure_risk(young, ctx.orders, ctx.cfg).collect() == []
+    assert all(r.unshipped_risk == 1.0 for r in unshipped_risk(young, ctx.orders, ctx.cfg).collect())
