@@ -92,7 +92,7 @@ def with_fingerprints(texts: DataFrame, prime: int, chunk_bytes: int) -> DataFra
     last = F.floor((F.col("bytes") - 1) / chunk_bytes).cast("int")
     cut = F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(F.col("content"), i * chunk_bytes + 1, F.lit(chunk_bytes)))
     chunks = (
-        described.where(F.col("bytes") > chunk_bytes)
+        described.where((F.col("stored_bytes") > chunk_bytes) & (F.col("bytes") > chunk_bytes))
         .withColumn("row", F.monotonically_increasing_id())
         .select(*columns, "row", F.posexplode(cut).alias("place", "content"))
         .repartition("row", "place")
@@ -157,7 +157,8 @@ def exact_copies(
     ``keep_id`` is its id. Of rows that also share the id exactly one stays; a row without an
     id stays only if no equal text has one. An empty table gives no rows.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), normalised(text_col).alias("content"))
+    # A text is never longer than it is stored, which tells without a look at its characters that most are not huge.
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.octet_length(F.col(text_col).cast("string")).alias("stored_bytes"), normalised(text_col).alias("content"))
     for prime in primes or random_primes():
         prints = with_fingerprints(texts, prime, chunk_bytes).withColumn("row", F.monotonically_increasing_id())
         prints = stored(prints, "text-fingerprints")
