@@ -30,7 +30,7 @@ def test_likelihood_and_counts_match_all_paths():
                 p *= model.move[a, b] * model.emit[b, symbol]
             paths[path] = float(p)
         assert abs(found - log(sum(paths.values()))) < 1e-4
-        first, _, moves, emissions, likelihood = expected_counts([text], model)
+        first, moves, emissions, likelihood = expected_counts([text], model)
         total = sum(paths.values())
         assert abs(likelihood - log(total)) < 1e-4
         for s in range(3):
@@ -39,6 +39,19 @@ def test_likelihood_and_counts_match_all_paths():
             assert abs(moves[s, 0] - sum(p * sum(x == s and y == 0 for x, y in zip(path, path[1:])) for path, p in paths.items()) / total) < 1e-4
 
 
+def test_long_texts_are_read_in_parts_without_loss(monkeypatch):
+    model, draw = small_model(), np.random.default_rng(3)
+    texts = [draw.integers(0, 9, n) for n in (1, 64, 700, 2500, 128, 129, 1024, 1025)]
+    found, (first, moves, emissions, likelihood) = log_likelihood(texts, model), expected_counts(texts, model)
+    monkeypatch.setattr(markov_lm, "SEGMENT", 10**6)
+    monkeypatch.setattr(markov_lm, "WINDOW", 10**6)
+    whole = expected_counts(texts, model)
+    assert np.allclose(found, log_likelihood(texts, model), rtol=1e-5)
+    assert np.allclose(moves.sum(), sum(len(t) - 1 for t in texts)) and np.allclose(emissions.sum(), sum(map(len, texts)))
+    assert np.allclose(first, whole[0], atol=1e-3) and np.allclose(moves, whole[1], rtol=1e-3)
+    assert np.allclose(emissions, whole[2], rtol=1e-3, atol=1e-3) and np.isclose(likelihood, whole[3], rtol=1e-5)
+
+
 def test_scores(spark, monkeypatch):
     docs = rows.mixed(spark, 90)
     found = score_texts(docs, docs.doc_id % 3 != 0).collect()
@@ -62,7 +75,9 @@ def test_without_training_rows(spark):
 
 
 def test_rounds_over_all_texts_go_on_until_the_likelihood_settles(spark, monkeypatch):
-    texts = rows.mixed(spark, 90).selectExpr("text", "doc_id / 100D AS draw")
+    docs = rows.mixed(spark, 90).selectExpr("text", "doc_id / 100D AS draw")
+    model, _ = markov_lm.word_statistics(docs)
+    texts = markov_lm.numbered(docs, model)
     found, one_round = [], markov_lm.baum_welch_round
 
     def noted(some, model):
@@ -72,6 +87,6 @@ def test_rounds_over_all_texts_go_on_until_the_likelihood_settles(spark, monkeyp
         return after, likelihood
 
     monkeypatch.setattr(markov_lm, "baum_welch_round", noted)
-    markov_lm.train(texts, sample_texts=5, warm_rounds=1)
+    markov_lm.train(texts, model, sample_texts=5, warm_rounds=1)
     gains = [(b - a) / abs(b) for a, b in zip(found, found[1:])]
     assert len(found) > 2 and all(g >= 0.002 for g in gains[:-1]) and (gains[-1] < 0.002 or len(found) == 20)
