@@ -3,9 +3,10 @@
 Finding the largest inner product is finding the nearest point once every vector gets one more
 component that brings all to the same length. Points are projected onto a few random normal
 directions; the squared projected distance of a pair is its true squared distance times a
-chi-square variable. Each block of vectors keeps its projections in a kd-tree. A query visits
-the tree's leaves by projected distance and compares the true vectors there, until the next
-leaf is so far that a nearer point behind it would be less likely than allowed.
+chi-square variable. Each block of vectors keeps its projections in a kd-tree. The leaf nearest
+to a query gives a first bound. Cells beyond it are left out, and the points of the others are
+compared one group after the other by projected distance, until the next point is so far that
+it is less likely than allowed to be a nearer one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.llm.batches import stored
 
-LEAF = 512
+LEAF = 256
 
 
 def chi_square_quantile(p: float, degrees: int) -> float:
@@ -43,32 +44,53 @@ def kd_leaves(points: np.ndarray) -> list[np.ndarray]:
 
 
 def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int, longest: float, p: float, dimensions: int):
-    """Yields (query position, ids, scores) of each query's nearest vectors in a block, best first."""
+    """Yields (query position, ids, scores, number of vectors compared) of each query's nearest vectors in a block, best first."""
     normal = np.random.default_rng(11).standard_normal((vectors.shape[1] + 1, dimensions))
     lift = np.sqrt(np.maximum(longest - (vectors**2).sum(axis=1), 0))
     points, asked = vectors @ normal[:-1] + lift[:, None] * normal[-1], queries @ normal[:-1]
     leaves = kd_leaves(points)
-    low, high = (np.array([f(points[leaf], axis=0) for leaf in leaves]) for f in (np.min, np.max))
-    inside = [np.ascontiguousarray(vectors[leaf]) for leaf in leaves]
+    sizes = np.array([len(leaf) for leaf in leaves])
+    ends = np.cumsum(sizes)
+    # Rows lie in the order of the leaves, so that a leaf is a slice.
+    order = np.concatenate(leaves)
+    vectors, ids, points = vectors[order], ids[order], points[order]
+    low, high = (f.reduceat(points, ends - sizes, axis=0) for f in (np.minimum, np.maximum))
+    points, heights = points.astype(np.float32), (points**2).sum(axis=1)
     stop = chi_square_quantile(p, dimensions)
     lengths = (queries**2).sum(axis=1)
     for i, query in enumerate(queries):
         away = (np.maximum(np.maximum(low - asked[i], asked[i] - high), 0) ** 2).sum(axis=1)
-        scores, places, kth = np.empty(0), np.empty(0, dtype=np.int64), -np.inf
-        for leaf in np.argsort(away, kind="stable"):
-            if away[leaf] > stop * (longest + lengths[i] - 2 * kth):
+        home = away.argmin()
+        places = np.arange(ends[home] - sizes[home], ends[home])
+        scores, compared = vectors[places] @ query, len(places)
+        scores[ids[places] == query_ids[i]] = -np.inf
+
+        def bound() -> tuple[float, float]:
+            """Score of the k-th best vector so far, and the projected distance up to which better ones are likely."""
+            kth = np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
+            return kth, stop * (longest + lengths[i] - 2 * kth)
+
+        kth, reach = bound()
+        inside = np.flatnonzero(np.repeat((away <= reach) & (np.arange(len(away)) != home), sizes))
+        far = heights[inside] - 2 * (points[inside] @ asked[i].astype(np.float32)) + asked[i] @ asked[i]
+        # Groups grow fourfold; each holds points that are no nearer than those of the group before.
+        cuts = [c for c in (LEAF * 4**n for n in range(16)) if c < len(inside)]
+        nearer = np.argpartition(far, cuts) if cuts else np.arange(len(inside))
+        for group in np.split(nearer, cuts):
+            group = group[far[group] <= reach]
+            if not len(group):
                 break
-            new = inside[leaf] @ query
-            hit = (new >= kth - 1e-9) & (ids[leaves[leaf]] != query_ids[i])
-            scores, places = np.append(scores, new[hit]), np.append(places, leaves[leaf][hit])
-            if len(scores) > k:
-                kth = np.partition(scores, -k)[-k]
-                near = scores >= kth - 1e-9
-                scores, places = scores[near], places[near]
+            new = vectors[inside[group]] @ query
+            compared += len(group)
+            hit = (new >= kth - 1e-9) & (ids[inside[group]] != query_ids[i])
+            scores, places = np.append(scores, new[hit]), np.append(places, inside[group][hit])
+            kth, reach = bound()
+        near = (scores >= kth - 1e-9) & (scores > -np.inf)
+        places = places[near]
         # Summed row by row, so that equal vectors have exactly equal scores.
         exact = (vectors[places] * query).sum(axis=1)
         best = np.lexsort((ids[places], -exact))[:k]
-        yield i, ids[places[best]], exact[best]
+        yield i, ids[places[best]], exact[best], compared
 
 
 def usable(vector: str | Column) -> Column:
@@ -80,7 +102,7 @@ def usable(vector: str | Column) -> Column:
 
 def nearest(
     vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-    p: float = 0.97, dimensions: int = 8, block_rows: int = 8192, query_rows: int = 8192,
+    p: float = 0.9, dimensions: int = 32, block_rows: int = 8192, query_rows: int = 8192,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` vectors nearest to every row that ``queries`` selects.
 
@@ -115,7 +137,7 @@ def nearest(
         found = []
         if own.num_rows and asking.num_rows:
             (v, ids), (q, query_ids) = matrix(own), matrix(asking)
-            found = [(np.full(len(near), query_ids[i]), near, scores) for i, near, scores in search_block(v, ids, q, query_ids, k, longest, p, dimensions)]
+            found = [(np.full(len(near), query_ids[i]), near, scores) for i, near, scores, _ in search_block(v, ids, q, query_ids, k, longest, p, dimensions)]
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
         return pa.table(dict(zip(["query_id", "vec_id", "score"], columns)))
 

@@ -1,6 +1,6 @@
 import numpy as np
 
-from parcelwatch.llm.neighbours import chi_square_quantile, nearest
+from parcelwatch.llm.neighbours import chi_square_quantile, nearest, search_block
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score double, block int"
 
@@ -37,6 +37,19 @@ def test_recall_against_brute_force(spark):
     assert np.mean(hits) >= 0.9
 
 
+def test_most_vectors_are_ruled_out_unseen():
+    draw = np.random.default_rng(4)
+    vectors = draw.standard_normal((200, 64))[draw.integers(0, 200, 8000)] + 0.8 * draw.standard_normal((8000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    ids, asked = np.arange(8000), np.arange(0, 8000, 80)
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(100), asked] = -np.inf
+    want = np.argsort(-scores, axis=1)[:, :20]
+    found = list(search_block(vectors, ids, vectors[asked], asked, 20, 1.0, 0.9, 32))
+    assert np.mean([len(set(near) & set(want[i])) / 20 for i, near, _, _ in found]) >= 0.9
+    assert np.mean([compared for *_, compared in found]) < 0.5 * 8000
+
+
 def test_ties_odd_vectors_and_few_candidates(spark):
     vectors = [(i, [1.0, 2.0, 0.5]) for i in range(900)] + [(i, [0.1, 0.2, float(i % 7)]) for i in range(900, 1000)]
     odd = [(2000, None), (2020, [0.0, 0.0, 0.0]), (2040, [1.0, None, 2.0]), (2060, [float("nan"), 1.0, 1.0]), (2080, [float("inf"), 1.0, 1.0]), (2100, []), (5, [1.0, 2.0, 0.5])]
