@@ -30,6 +30,8 @@ SYMBOLS = 155
 CLASSES = np.zeros(256, dtype=np.int32)
 CLASSES[97:123] = np.arange(1, 27)
 CLASSES[128:] = np.arange(27, SYMBOLS)
+#: Symbols whose bits are held at once.
+SLICE = 1 << 20
 
 
 def symbols(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,11 +73,18 @@ class ByteContexts:
     def code_lengths(self, texts: list[str | None]) -> np.ndarray:
         """Bits that each whole text takes under each language."""
         codes, starts = symbols(texts)
-        before = (codes[:-3] * SYMBOLS + codes[1:-2]) * SYMBOLS + codes[2:-1]
-        each = self.bits.reshape(-1, len(self.languages))[self.context[before] * SYMBOLS + codes[3:]]
         ends = np.r_[starts[1:] - len(SEPARATOR), len(codes) - 1] - 3
-        sums = np.add.reduceat(np.vstack([each, np.zeros((1, each.shape[1]), each.dtype)]), np.c_[starts - 3, ends].ravel(), axis=0, dtype=np.float64)[::2]
-        return np.where((ends > starts - 3)[:, None], sums, 0.0)
+        starts = starts - 3
+        table = self.bits.reshape(-1, len(self.languages))
+        sums = np.zeros((len(texts), len(self.languages)))
+        for at in range(0, len(codes) - 3, SLICE):
+            c = codes[at : at + SLICE + 3]
+            each = table[self.context[(c[:-3] * SYMBOLS + c[1:-2]) * SYMBOLS + c[2:-1]] * SYMBOLS + c[3:]]
+            here = np.flatnonzero((np.maximum(starts, at) < np.minimum(ends, at + len(each))))
+            if len(here):
+                edges = np.c_[np.maximum(starts[here], at), np.minimum(ends[here], at + len(each))].ravel() - at
+                sums[here] += np.add.reduceat(np.vstack([each, np.zeros_like(each[:1])]), edges, axis=0, dtype=np.float64)[::2]
+        return sums
 
 
 def shorter(counts: np.ndarray, below: np.ndarray) -> np.ndarray:
@@ -122,22 +131,26 @@ def freeze(grams: pd.DataFrame, most_contexts: int = 8192) -> ByteContexts:
 
 
 def train_language_model(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", train: Column | None = None, most_texts: int = 2000
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", train: Column | None = None, most_texts: int = 2000,
+    most_contexts: int = 8192,
 ) -> ByteContexts | None:
     """Count contexts on up to about ``most_texts`` labelled texts of each language.
 
     The sample is drawn by a hash of the row, so that it does not depend on partitions. Rows
     with a null language or text are not used; without any labelled row the model is None.
+    Every language that occurs is learned. ``most_contexts`` bounds the three-byte contexts
+    with statistics of their own; rarer ones use those of their last two bytes. The model takes
+    up to about 5 MB a language at the default, in proportion to that number.
     """
     labelled = docs.where(train) if train is not None else docs
     labelled = labelled.select(F.col(lang_col).cast("string").alias("language"), F.col(text_col).cast("string").alias("text"))
     labelled = labelled.where("language IS NOT NULL AND text IS NOT NULL")
-    sizes = {r["language"]: r["n"] for r in labelled.groupBy("language").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n")).limit(1000).collect()}
+    sizes = {r["language"]: r["n"] for r in labelled.groupBy("language").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return None
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, most_texts / n))]), F.col("language"))
-    return freeze(gram_counts(labelled.where(draw < share).distinct()))
+    return freeze(gram_counts(labelled.where(draw < share).distinct()), most_contexts)
 
 
 def identify_language(docs: DataFrame, model: ByteContexts | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,8 +1,11 @@
 import random
+from collections import Counter
+from math import log2
 
 import numpy as np
 import pandas as pd
 
+from parcelwatch.llm import language_id
 from parcelwatch.llm.language_id import SYMBOLS, freeze, identify_language, symbols, train_language_model
 from tests.llm import rows
 
@@ -24,6 +27,42 @@ def test_code_lengths_come_from_probabilities():
     assert together[0].argmin() == 0 and together[2].argmin() == 1 and (together[1] == 0).all()
 
 
+def plain_code_length(trained: list[int], text: list[int]) -> float:
+    """Bits of ``text`` after three gaps, symbol by symbol: escape to the next shorter context until one knows the symbol."""
+    after = {}
+    for i in range(3, len(trained)):
+        for n in range(4):
+            after.setdefault(tuple(trained[i - n : i]), Counter())[trained[i]] += 1
+
+    def share(context: tuple, symbol: int) -> float:
+        seen = after.get(context, Counter())
+        total, different = sum(seen.values()), len(seen)
+        if seen[symbol]:
+            return seen[symbol] / (total + different)
+        escape = different / (total + different) if total else 1.0
+        if not context:
+            return escape / (SYMBOLS - different)
+        return escape * share(context[1:], symbol) / (1 - sum(share(context[1:], s) for s in seen))
+
+    padded = [0, 0, 0, *text]
+    return sum(-log2(share(tuple(padded[i - 3 : i]), padded[i])) for i in range(3, len(padded)))
+
+
+def test_code_lengths_match_symbolwise_coding(monkeypatch):
+    trained = {"a": "abracadabra, abra cadabra; a bar", "b": "hocus pocus fidibus hocus"}
+    texts = ["abra", "", "a bus", "zebra é", "hocus pocus " * 9]
+    model = freeze(grams(trained))
+    found = model.code_lengths(texts)
+    for row, text in zip(found, texts):
+        codes, starts = symbols([text])
+        for bits, language in zip(row, model.languages):
+            want = plain_code_length(symbols([trained[language]])[0].tolist(), codes[starts[0] : -1].tolist())
+            assert abs(bits - want) < 1e-3 * max(1, want)
+    for size in (1, 7, 50):
+        monkeypatch.setattr(language_id, "SLICE", size)
+        assert np.allclose(model.code_lengths(texts), found)
+
+
 def test_languages_of_new_texts(spark):
     docs = rows.mixed(spark)
     model = train_language_model(docs, train=docs.doc_id % 2 == 0)
