@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,3 +96,52 @@ def change_alert_history(clean: DataFrame, cfg: Config, start: dt.date, end: dt.
         .select("as_of", "rule", "order_id")
         .distinct()
     )
+
+
+def grace_backtest(clean: DataFrame, cfg: Config, start: Column, end: Column, most_days: int = 7) -> DataFrame:
+    """What the unshipped rule would have reported from ``start`` to ``end`` with each grace period.
+
+    Returns (shipwarning_days, warned_orders, later_shipped, median_days_to_ship) for 0 to
+    ``most_days`` days. On day d the rule sees the clean rows changed before d. An order waits
+    until its first tracked row is known. Its first day moves only with a new change, and the
+    rule looks back ``lookback_days``, so an order is judged on few days however long the range is,
+    and once for all grace periods: a warning with a long grace period is also one with a
+    shorter one.
+    """
+    known = clean.where(F.col("order_id").isNotNull() & (F.to_date("updated_date_utc") < end))
+    changes = known.groupBy("order_id", F.date_add(F.to_date("updated_date_utc"), 1).alias("known_from")).agg(
+        F.count("tracking_number").alias("tracked"), F.min("created_date_utc").alias("first_created"),
+    )
+    by_day = Window.partitionBy("order_id").orderBy("known_from")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = changes.select(
+        "order_id", "known_from",
+        F.date_sub(F.lead("known_from").over(by_day), 1).alias("known_to"),
+        F.to_date(F.min("first_created").over(so_far)).alias("first_day"),
+        F.min(F.when(F.col("tracked") > 0, F.col("known_from"))).over(Window.partitionBy("order_id")).alias("shipped_on"),
+    )
+    waiting = states.where(F.col("first_day").isNotNull() & (F.col("shipped_on").isNull() | (F.col("known_from") < F.col("shipped_on"))))
+    spans = waiting.withColumn("judged_from", F.greatest("known_from", "first_day", start)).withColumn(
+        "judged_to", F.least("known_to", F.date_add("first_day", cfg.lookback_days), end)
+    )
+    days = spans.where(F.col("judged_from") <= F.col("judged_to")).select(
+        "order_id", "shipped_on", "first_day", F.explode(F.sequence("judged_from", "judged_to")).alias("day")
+    )
+    spare = F.date_diff("day", "first_day") - _grace_days(F.col("day"), replace(cfg, shipwarning_days=0))
+    warned = days.withColumn("spare", spare).groupBy("order_id", "shipped_on").agg(
+        F.array(*(F.min(F.when(F.col("spare") >= n, F.col("day"))) for n in range(most_days + 1))).alias("warned_on")
+    ).select("shipped_on", F.posexplode("warned_on").alias("shipwarning_days", "warned_on")).where(F.col("warned_on").isNotNull())
+
+    # One row for each grace period and number of days is left, so the medians need no sort of orders.
+    waits = warned.groupBy("shipwarning_days", F.date_diff("shipped_on", "warned_on").alias("days")).agg(F.count(F.lit(1)).alias("orders"))
+    shipped = F.when(F.col("days").isNotNull(), F.col("orders"))
+    each = Window.partitionBy("shipwarning_days")
+    counted = waits.withColumn("shipped", F.sum(shipped).over(each)).withColumn("shipped_by_then", F.sum(shipped).over(each.orderBy("days")))
+    found = counted.groupBy("shipwarning_days").agg(
+        F.sum("orders").alias("warned_orders"), F.max("shipped").alias("later_shipped"),
+        F.min(F.when(2 * F.col("shipped_by_then") >= F.col("shipped"), F.col("days"))).alias("median_days_to_ship"),
+    )
+    periods = clean.sparkSession.range(most_days + 1).select(F.col("id").cast("int").alias("shipwarning_days"))
+    return periods.join(found, "shipwarning_days", "left").select(
+        "shipwarning_days", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("warned_orders", "later_shipped")), "median_days_to_ship",
+    )

@@ -409,6 +409,26 @@ SELECT DISTINCT * FROM (
   JOIN state prev ON prev.order_id = cur.order_id AND prev.as_of = cur.as_of - 1
   WHERE cur.failed AND NOT prev.failed AND cur.first_day >= cur.as_of - 2)"""
 
+UNSHIPPED_GRACE_BACKTEST_SQL = _with(_RUN_DAY, _CLEAN) + """, days AS (
+  SELECT CAST(unnest(generate_series((SELECT CAST(min(created_date_utc) AS DATE) FROM fulfillments), as_of, INTERVAL 1 DAY)) AS DATE) AS d
+  FROM params),
+state AS (
+  SELECT d, order_id, count(tracking_number) AS n, CAST(min(created_date_utc) AS DATE) AS first_day
+  FROM days JOIN clean ON updated_date_utc < CAST(d AS TIMESTAMP) AND order_id IS NOT NULL GROUP BY ALL),
+periods AS (SELECT CAST(unnest(range(8)) AS INTEGER) AS shipwarning_days),
+warned AS (
+  SELECT shipwarning_days, order_id, min(d) AS warned_on FROM periods, state
+  WHERE n = 0 AND first_day >= d - 30 AND first_day <= d - (shipwarning_days + CASE isodow(d)
+    WHEN 1 THEN 2 WHEN 2 THEN 3 WHEN 3 THEN 0 WHEN 4 THEN 0 WHEN 5 THEN 0 END)
+  GROUP BY ALL),
+shipped AS (
+  SELECT shipwarning_days, order_id, min(d) - warned_on AS days
+  FROM warned JOIN state USING (order_id) WHERE d > warned_on AND n > 0 GROUP BY shipwarning_days, order_id, warned_on)
+SELECT shipwarning_days, count(warned.order_id) AS warned_orders, count(shipped.order_id) AS later_shipped,
+       CAST(quantile_disc(days, 0.5) AS INTEGER) AS median_days_to_ship
+FROM periods LEFT JOIN warned USING (shipwarning_days) LEFT JOIN shipped USING (shipwarning_days, order_id)
+GROUP BY shipwarning_days"""
+
 # -- streaming jobs (their final tables) --------------------------------------------------------
 STREAM_ORDER_ROLLUP_SQL = ORDER_ROLLUP_SQL
 STREAM_DEDUP_FULFILLMENTS_SQL = FULFILLMENT_EXACT_DEDUP_SQL
@@ -421,6 +441,8 @@ WHERE created_date_utc IS NOT NULL GROUP BY ALL"""
 STREAM_WATCHED_CENTER_ALERTS_SQL = _with(_CLEAN) + """SELECT order_id,
   min(created_date_utc) AS first_seen_created FROM clean
 WHERE order_id IS NOT NULL AND dc = 'SOSS inFlow' GROUP BY order_id"""
+STREAM_ADDRESS_ALERTS_SQL = f"""SELECT * FROM ({FULFILLMENT_ALERT_RUN_SQL})
+WHERE rule IN ('international_warning', 'po_box_warning') AND order_id IS NOT NULL"""
 
 TRACKING_LINK_CLUSTERS_SQL = """WITH RECURSIVE pairs AS (
   SELECT DISTINCT tracking_number, order_id FROM fulfillments

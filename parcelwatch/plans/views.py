@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwatch.operators import compare, rollup
+from parcelwatch.operators.analysts import analyst_orders
 from parcelwatch.plans import alerts
 from parcelwatch.plans.context import JobContext
 
@@ -67,3 +72,23 @@ def enriched_order_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current order row beside the values the previous run saved."""
     return alerts.comparison(JobContext(spark, data_dir, job="snapshot_comparison"))
+
+
+@cache
+def _passing_key() -> bytes:
+    """A random key that lasts as long as this process."""
+    return secrets.token_bytes(32)
+
+
+def analyst_order_export(spark: SparkSession, data_dir: str, key: str | None = None, job_folder: str | None = None) -> DataFrame:
+    """The per-order view for analysts, with a token in place of each buyer, published as ``analyst_orders``.
+
+    Tokens depend on ``key``, by default the text in the environment variable
+    ``PARCELWATCH_EXPORT_KEY``. An installation sets it once, so that a buyer keeps the same token in
+    every export. Without a key, tokens can only be compared within one process. An export in the
+    same ``job_folder`` replaces the last one.
+    """
+    given = key or os.environ.get("PARCELWATCH_EXPORT_KEY")
+    ctx = JobContext(spark, data_dir, job="analyst_order_export", run_folder=job_folder)
+    enriched = compare.enrich_with_orders(rollup.rollup_orders(ctx.clean), ctx.clean_orders)
+    return ctx.tables.publish("analyst_orders", analyst_orders(enriched, given.encode() if given else _passing_key()))

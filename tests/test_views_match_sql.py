@@ -33,6 +33,7 @@ CASES = {
     "latest_snapshot": (state.latest_snapshot, reference_sql.LATEST_SNAPSHOT_SQL),
     "unshipped_week_calendar": (history.unshipped_week_calendar, reference_sql.UNSHIPPED_WEEK_CALENDAR_SQL),
     "alert_backfill_replay": (history.alert_backfill_replay, reference_sql.ALERT_BACKFILL_REPLAY_SQL),
+    "unshipped_grace_backtest": (history.unshipped_grace_backtest, reference_sql.UNSHIPPED_GRACE_BACKTEST_SQL),
 }
 
 
