@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,30 +29,35 @@ NO_TOPIC = "none"
 GAP = r"[\x20\x09-\x0D]+"
 #: Classes into which words are hashed for topics.
 WORD_CLASSES = 1 << 13
+#: Texts that a task compares with the topics' centres.
+ROWS_A_TASK = 25_000
 #: Most entries of the array over all combinations of values; more are raked as a table.
 ARRAY_CELLS = 200_000
 
 
-def topic_model(texts: DataFrame, topics: int, sample: int, seed: int = 17) -> PipelineModel | None:
-    """Clusters of texts by their longer words, fitted on about ``sample`` rows; None if those have no such words.
+def topic_model(counted: DataFrame, topics: int, sample: int | None = None, seed: int = 17) -> PipelineModel | None:
+    """Clusters of texts by their longer words, fitted on all rows of ``counted``; None if there are none.
 
-    A word counts by how rare it is. The model adds ``cluster`` to any table with ``words``. Rows
-    are chosen by a hash of their text and read in one order, so that the same table gives the
-    same model. Languages share few words: a topic mostly stays within one.
+    ``counted`` has word ``counts`` and the text's hash as ``place``. A word counts by how rare it
+    is. The model adds ``cluster`` to any table with ``counts``. Rows are dealt out and sorted by
+    ``place``, so that the same texts give the same clusters in whatever files they arrive.
+    Languages share few words: a topic mostly stays within one. A ``sample`` fits on about that many rows only.
     """
-    share = sample / max(texts.count(), 1)
-    picked = texts.withColumn("place", F.xxhash64("text")).where(F.pmod("place", F.lit(1_000_003)) < share * 1_000_003)
-    # One task reads the bounded sample back.
-    rows = stored(picked.select("place", content_words("text").alias("words")).where(F.size("words") > 0), "mix-topic-sample")
-    if rows.isEmpty():
+    n = counted.count()
+    if sample is not None and n > sample:
+        counted = counted.where(F.pmod("place", F.lit(1_000_003)) < sample / n * 1_000_003)
+        n = counted.count()
+    if not n:
         return None
-    return Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_CLASSES),
-        IDF(inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        # Going by rows also works where the sample has fewer different texts than topics.
-        KMeans(k=topics, seed=seed, predictionCol="cluster", solver="row"),
-    ]).fit(rows.coalesce(1).sortWithinPartitions("place"))
+    # With an empty text among them, words that all texts share keep some weight, and no text is left without direction.
+    empty = counted.sparkSession.createDataFrame([(Vectors.sparse(WORD_CLASSES, []),)], ["counts"])
+    weights = Pipeline(stages=[IDF(inputCol="counts", outputCol="weighted"), Normalizer(inputCol="weighted", outputCol="features")]).fit(
+        counted.select("counts").union(empty))
+    dealt = counted.select("place", "counts").repartition(-(-n // ROWS_A_TASK), "place").sortWithinPartitions("place")
+    # By angle, since by distance single odd texts end up as clusters of their own. Going by rows also
+    # works where there are fewer different texts than topics.
+    clusters = KMeans(k=topics, seed=seed, predictionCol="cluster", distanceMeasure="cosine", solver="row").fit(weights.transform(dealt))
+    return PipelineModel(stages=[*weights.stages, clusters])
 
 
 def content_words(text: str) -> Column:
@@ -59,14 +65,18 @@ def content_words(text: str) -> Column:
     return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]{5,}"), F.lit(0)), F.array().cast("array<string>"))
 
 
-def with_topics(texts: DataFrame, topics: int, sample: int) -> DataFrame:
+def with_topics(texts: DataFrame, topics: int, sample: int | None = None) -> DataFrame:
     """``texts`` with ``topic`` and ``n_tokens`` in place of ``text``."""
-    model = topic_model(texts, topics, sample)
-    words = texts.withColumn("words", content_words("text"))
-    found = words.withColumn("cluster", F.lit(0)) if model is None else model.transform(words)
-    topic = F.when((F.size("words") > 0) & F.lit(model is not None), F.concat(F.lit("topic"), "cluster")).otherwise(NO_TOPIC)
+    kept = [c for c in texts.columns if c != "text"]
+    words = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_CLASSES).transform(texts.withColumn("words", content_words("text")))
     tokens = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), GAP), "")).cast("long")
-    return found.select(*(c for c in texts.columns if c != "text"), topic.alias("topic"), tokens.alias("n_tokens"))
+    counted = stored(words.select(
+        *kept, tokens.alias("n_tokens"), F.xxhash64("text").alias("place"), (F.size("words") > 0).alias("has_words"), "counts",
+    ), "mix-counted")
+    model = topic_model(counted.where("has_words"), topics, sample)
+    found = counted.withColumn("cluster", F.lit(0)) if model is None else model.transform(counted)
+    topic = F.when(F.col("has_words"), F.concat(F.lit("topic"), "cluster")).otherwise(NO_TOPIC)
+    return found.select(*kept, topic.alias("topic"), "n_tokens")
 
 
 def rake(cells: np.ndarray, targets: list[np.ndarray], keep: float, rounds: int = 200) -> np.ndarray:
@@ -144,7 +154,7 @@ def rake_table(cells: DataFrame, keys: list[str], shares: list[DataFrame], keep:
 def mix_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang",
     targets: dict[str, dict[str, float]] | None = None, keep: float = 0.75, evenness: float = 0.3, seed: int = 17,
-    key_col: str | None = None, topics: int = 16, topic_sample: int = 10_000,
+    key_col: str | None = None, topics: int = 16, topic_sample: int | None = None,
 ) -> DataFrame:
     """(doc_id, source, lang, topic, n_tokens, probability, weight, sampled) of every row.
 
@@ -153,8 +163,8 @@ def mix_documents(
     ``targets`` gives token shares by value for ``source``, ``lang`` and ``topic``; a marginal
     without targets gets its present shares raised to the power ``1 - evenness``, which lifts
     small values and lowers large ones. Topics are ``topics`` clusters of texts with similar words,
-    fitted on about ``topic_sample`` rows and given to every row; a text without longer words
-    has the topic ``none``. Null values, and those without a target where others
+    fitted on all texts, or on about ``topic_sample`` of them if that is given; a text without
+    longer words has the topic ``none``. Null values, and those without a target where others
     have one, share what is left. ``weight`` is the inverse probability; a
     document is sampled by a hash of its id, so a repeated run draws the same ones. Texts
     without words belong to no marginal's tokens and are drawn with their cell's probability.
@@ -164,7 +174,7 @@ def mix_documents(
         F.col(id_col).alias("doc_id"), F.col(key_col or id_col).alias("key"), F.col(source_col).cast("string").alias("source"), F.col(lang_col).cast("string").alias("lang"),
         F.col(text_col).cast("string").alias("text"),
     )
-    measured = stored(with_topics(chosen, topics, topic_sample), "mix-measured")
+    measured = with_topics(chosen, topics, topic_sample)
 
     # The last marginal of a round fits exactly, so stated targets come after those that are only evened out.
     marginals, mapped = sorted(["source", "lang", "topic"], key=lambda name: bool((targets or {}).get(name))), measured

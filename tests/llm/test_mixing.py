@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from parcelwatch.llm import mixing
 from parcelwatch.llm.mixing import mix_documents, rake
@@ -44,6 +45,21 @@ def test_planted_topics_are_found(spark):
     assert len(found) == 1200 and len(pairs) == 4 and len({topic for _, topic in pairs}) == 4
 
 
+def test_topics_are_learned_from_every_text(spark):
+    """Made-up texts: 20,000 on one subject, and five others with a single text each."""
+    made = [(i, "planet orbit comet", "en", "planet") for i in range(20_000)]
+    made += [(20_000 + i, f"{name} {name}player {name}music", "en", name) for i, name in enumerate(("violin", "trumpet", "guitar", "piano", "cello"))]
+    pairs = {(r.source, r.topic) for r in mix_documents(rows.documents(spark, made), topics=6).select("source", "topic").distinct().collect()}
+    assert len(pairs) == 6 and len({topic for _, topic in pairs}) == 6
+
+
+def test_topics_do_not_depend_on_the_order_of_rows(spark):
+    made = [(i, f"subject{i % 7} subject{i % 5} words", "en", "one") for i in range(700)]
+    docs = rows.documents(spark, made)
+    first, second = ({r.doc_id: r.topic for r in mix_documents(d, topics=5).collect()} for d in (docs, docs.orderBy("text", F.desc("doc_id")).coalesce(1)))
+    assert first == second
+
+
 def test_sampled_weights_follow_the_targets(spark):
     made = [(i, f"subject{i % 4} and some more words here", "en" if i % 5 else "de", "big" if i % 4 else "small") for i in range(6000)]
     docs = rows.documents(spark, made)
