@@ -11,7 +11,7 @@ from parcelwatch import schemas
 from parcelwatch.operators import rules
 from parcelwatch.operators.clean import clean_fulfillments, clean_orders
 from parcelwatch.operators.compare import compare_to_snapshot, enrich_with_orders
-from parcelwatch.operators.rollup import rollup_orders
+from parcelwatch.operators.rollup import dated_entries, rollup_before, rollup_orders
 from parcelwatch.plans import alerts, history, state
 from parcelwatch.plans.context import JobContext, shared_folder
 from parcelwatch.sources import SnapshotExistsError, SnapshotStore, TableSink, VersionedTable
@@ -174,6 +174,34 @@ def test_consecutive_runs_continue_and_equal_the_replay(spark, odd_dir, tmp_fold
     assert "multitracks" not in {rule for day, rule, _ in together if day == start}
 
 
+def test_days_after_the_first_move_no_rows_to_compare(spark, tmp_folder, monkeypatch):
+    data_dir = golden.write_data_dir(spark, tmp_folder)
+    plans, publish = [], TableSink.publish_split
+
+    def watched(self, df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return publish(self, df, *args)
+
+    monkeypatch.setattr(TableSink, "publish_split", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        end = JobContext(spark, data_dir, job="days").cfg.as_of
+        alerts.consecutive_alert_runs(spark, data_dir, start=end - dt.timedelta(days=2), end=end)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 3 and not [p for p in plans[1:] if "Exchange" in p]
+
+
+def test_rollup_before_a_day_equals_that_of_the_rows_known_then(spark, odd_dir):
+    clean = clean_fulfillments(spark.read.parquet(os.path.join(odd_dir, "fulfillments.parquet")))
+    newest = clean.agg(F.max("updated_date_utc")).first()[0].date()
+    for day in (newest + dt.timedelta(days=1), newest - dt.timedelta(days=20)):
+        expected = rollup_orders(clean.where(F.col("updated_date_utc") < F.lit(day).cast("timestamp_ntz")))
+        found = rollup_before(dated_entries(clean), day)
+        assert found.columns == expected.columns and expected.count()
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
 NUMBERS = StructType([StructField("key", LongType()), StructField("n", LongType())])
 
 
