@@ -15,6 +15,7 @@ from math import prod
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
@@ -54,9 +55,12 @@ def topic_model(counted: DataFrame, topics: int, sample: int | None = None, seed
     weights = Pipeline(stages=[IDF(inputCol="counts", outputCol="weighted"), Normalizer(inputCol="weighted", outputCol="features")]).fit(
         counted.select("counts").union(empty))
     dealt = counted.select("place", "counts").repartition(-(-n // ROWS_A_TASK), "place").sortWithinPartitions("place")
+    # Fitting reads the vectors many times. Left to itself it sorts them twice in each task and then holds them all in memory.
+    vectors = weights.transform(dealt).select("features").persist(StorageLevel.DISK_ONLY)
     # By angle, since by distance single odd texts end up as clusters of their own. Going by rows also
     # works where there are fewer different texts than topics.
-    clusters = KMeans(k=topics, seed=seed, predictionCol="cluster", distanceMeasure="cosine", solver="row").fit(weights.transform(dealt))
+    clusters = KMeans(k=topics, seed=seed, predictionCol="cluster", distanceMeasure="cosine", solver="row").fit(vectors)
+    vectors.unpersist()
     return PipelineModel(stages=[*weights.stages, clusters])
 
 

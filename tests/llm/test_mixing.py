@@ -60,6 +60,21 @@ def test_topics_do_not_depend_on_the_order_of_rows(spark):
     assert first == second
 
 
+def test_topics_are_fitted_without_holding_all_texts_in_memory(spark, monkeypatch):
+    levels, fit, held = [], mixing.KMeans.fit, spark.sparkContext._jsc.getPersistentRDDs
+    before = held().size()
+
+    def noted(estimator, vectors):
+        levels.append(vectors.storageLevel)
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(mixing.KMeans, "fit", noted)
+    made = [(i, f"subject{i % 7} subject{i % 5} words", "en", "one") for i in range(100)]
+    assert mix_documents(rows.documents(spark, made), topics=3).count() == 100
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
+    assert held().size() <= before
+
+
 def test_sampled_weights_follow_the_targets(spark):
     made = [(i, f"subject{i % 4} and some more words here", "en" if i % 5 else "de", "big" if i % 4 else "small") for i in range(6000)]
     docs = rows.documents(spark, made)
